@@ -18,6 +18,11 @@ def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFr
     return rows.groupBy(*keys, F.hash(*keys).alias("_key_hash")).agg(*aggregates).drop("_key_hash")
 
 
+def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that occur, each once, for a semi or anti join."""
+    return per_key(rows, keys, F.count("*")).select(*keys)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
     """The whole first row of each key, nulls included, plus further aggregates. Rows combine before the shuffle."""
     return _one_per_key(F.min_by, rows, keys, order, aggregates)

@@ -14,6 +14,8 @@ HEATS = 4_096
 _NEIGHBOUR_BITS = 8
 _FINAL = -1
 
+CLASS_CHANCES = tuple(f"proba_{label}" for label in CLASSES)
+PLACE_CHANCES = CLASS_CHANCES[1:]
 COUNT_COLUMNS = tuple(f"{kind}_{label}" for label in CLASSES for kind in ("actual", "predicted", "right"))
 
 
@@ -88,3 +90,8 @@ def with_precision(counts: DataFrame) -> DataFrame:
 def race_precision(placed: DataFrame, race: Sequence[str]) -> DataFrame:
     """One row per race of rows with `actual` and `predicted`, holding its counts and `with_precision`."""
     return with_precision(placed.groupBy(*race).agg(*class_counts()))
+
+
+def season_score(precision_sum: Column, last_round: Column) -> Column:
+    """Summed race precisions over the highest round, so that a skipped round counts as 0; null without a round."""
+    return F.when(last_round >= 1, precision_sum / last_round)

@@ -25,30 +25,46 @@ SET_COLUMNS = (
     *NUMBERS,
     *SLOT_COLUMNS.values(),
 )
+# Stored beside the encoded columns, for models that carry their own encoding and for the correlation report.
+UNENCODED_COLUMNS = ("final_position", *SLOT_COLUMNS)
 
 
 @dataclass(frozen=True)
 class ModellingSets:
-    """The encoded feature table. A row's indicators are kept as the three slots that are 1, not as columns."""
+    """The labelled and split `features`, their `vocabulary`, and the whole encoded set as `rows`.
+
+    An encoded row holds the slots of its three indicators that are 1, not a column for every indicator.
+    """
 
     features: DataFrame
     vocabulary: DataFrame
+    rows: DataFrame
 
     @classmethod
     def encode(cls, features: DataFrame) -> "ModellingSets":
         """Label, split and encode a feature table, with the categories of all its seasons."""
         labelled = with_split_and_label(features)
-        return cls(labelled, learn_vocabulary(labelled))
+        vocabulary = learn_vocabulary(labelled)
+        return cls(labelled, vocabulary, with_slots(labelled, vocabulary))
 
     @classmethod
     def build(cls, spark: SparkSession, data_dir: str) -> "ModellingSets":
         """The sets for the tables of a data folder."""
         return cls.encode(feature_rows(Tables(spark, data_dir)))
 
-    @cached_property
-    def rows(self) -> DataFrame:
-        """The whole encoded set."""
-        return with_slots(self.features, self.vocabulary)
+    @classmethod
+    def read(cls, spark: SparkSession, output_dir: str) -> "ModellingSets":
+        """The sets that `write` left under `output_dir`."""
+        rows = spark.read.parquet(f"{output_dir}/sets")
+        return cls(rows, spark.read.parquet(f"{output_dir}/vocabulary"), rows)
+
+    def write(self, output_dir: str) -> DataFrame:
+        """Store `vocabulary`, `feature_names` and the rows as `sets`, a folder per split. Returns the stored rows."""
+        store(self.vocabulary, f"{output_dir}/vocabulary")
+        store(self.feature_names.orderBy("slot"), f"{output_dir}/feature_names")
+        rows = self.rows.select(*SET_COLUMNS, F.lit(self.feature_count).alias("feature_count"), *UNENCODED_COLUMNS)
+        writer(rows).mode("overwrite").partitionBy("split").parquet(f"{output_dir}/sets")
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{output_dir}/sets").select(*rows.columns)
 
     @property
     def train(self) -> DataFrame:
@@ -113,20 +129,12 @@ def with_slots(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return rows
 
 
-def write_sets(sets: ModellingSets, output_dir: str) -> DataFrame:
-    """Store the encoded rows as `sets`, one folder per split, and the numbered features as `feature_names`."""
-    store(sets.feature_names.orderBy("slot"), f"{output_dir}/feature_names")
-    rows = sets.rows.select(*SET_COLUMNS, F.lit(sets.feature_count).alias("feature_count"))
-    writer(rows).mode("overwrite").partitionBy("split").parquet(f"{output_dir}/sets")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{output_dir}/sets").select(*rows.columns)
-
-
 def modelling_sets(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Encode the feature table for learning and store it by split, along with the feature names in order.
 
     The features are twelve numbers, then one indicator per constructor, race name and weather description.
     """
-    return write_sets(ModellingSets.build(spark, data_dir), output_folder(spark, output_dir))
+    return ModellingSets.build(spark, data_dir).write(output_folder(spark, output_dir)).drop(*UNENCODED_COLUMNS)
 
 
 def one_hot_vocabulary(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

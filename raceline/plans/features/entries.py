@@ -1,6 +1,6 @@
 """Race entries: each result joined with its race, car, driver, qualifying laps and weather."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raceline.functions.cells import lap_millis, position, unmarked
@@ -28,37 +28,38 @@ def era_results(results: DataFrame, races: DataFrame) -> DataFrame:
     return results.join(in_era(races), "race_id")
 
 
-def entry_ordering(tables: Tables) -> Ordering:
-    """`ENTRY_ORDER`, cut so that the era's results are shared evenly."""
-    return Ordering.balanced(tables.race_results, ENTRY_ORDER, lambda probes: era_results(probes, tables.races))
+def entry_ordering(tables: Tables, races: DataFrame | None = None) -> Ordering:
+    """`ENTRY_ORDER`, cut so that the results of the given races, by default the era's, are shared evenly."""
+    races = in_era(tables.races) if races is None else races
+    return Ordering.balanced(tables.race_results, ENTRY_ORDER, lambda probes: probes.join(races, "race_id"))
 
 
-def lap_columns() -> list[Column]:
-    """A qualifying row's three laps in milliseconds, named `LAPS`."""
-    return [lap_millis(F.col(session)).alias(lap) for session, lap in zip(SESSIONS, LAPS, strict=True)]
+def timed_laps(qualifying: DataFrame) -> DataFrame:
+    """The qualifying rows with their `LAPS` in milliseconds. Works on streams too."""
+    laps = (lap_millis(F.col(session)).alias(lap) for session, lap in zip(SESSIONS, LAPS, strict=True))
+    return qualifying.select(*ENTRY_KEY, "qualify_id", *laps)
 
 
-def first_laps(qualifying: DataFrame) -> DataFrame:
-    """For each entry, `qualify_id` and `LAPS` of its first qualifying row.
-
-    Laps are parsed first and chosen column by column, which keeps this large aggregate hash-based and prunable.
-    """
-    timed = qualifying.select(*ENTRY_KEY, "qualify_id", *lap_columns())
+def first_timed(timed: DataFrame) -> DataFrame:
+    """Each entry's first row of `timed_laps`, chosen column by column to keep the aggregate hash-based and prunable."""
     laps = (F.min_by(lap, "qualify_id").alias(lap) for lap in LAPS)
     return per_key(timed, ENTRY_KEY, F.min("qualify_id").alias("qualify_id"), *laps)
 
 
-def join_entries(tables: Tables, laps: DataFrame, weather: DataFrame) -> DataFrame:
-    """One row per result of the era, given one row of `laps` per entry and one of `weather` per race.
+def first_laps(qualifying: DataFrame) -> DataFrame:
+    """For each entry, `qualify_id` and `LAPS` of its first qualifying row."""
+    return first_timed(timed_laps(qualifying))
+
+
+def join_entries(tables: Tables, races: DataFrame, laps: DataFrame, weather: DataFrame) -> DataFrame:
+    """One row per result of the `races`, given one row of `laps` per entry and one of `weather` per race.
 
     Weather is joined to the races before the results are, so the largest table is shuffled by race only once.
     """
-    races = tables.races.select("race_id", *RACE_COLUMNS).join(
-        weather.select("race_id", *WEATHER_VALUES), "race_id", "left"
-    )
-    results = tables.race_results.select("result_id", *ENTRY_KEY, "grid", "finish")
+    races = races.select("race_id", *RACE_COLUMNS).join(weather.select("race_id", *WEATHER_VALUES), "race_id", "left")
     return (
-        era_results(results, races)
+        tables.race_results.select("result_id", *ENTRY_KEY, "grid", "finish")
+        .join(races, "race_id")
         .join(laps, ENTRY_KEY, "left")
         .join(tables.drivers.select("driver_id", "driver_code", "dob"), "driver_id", "left")
         .join(tables.constructors, "constructor_id", "left")
@@ -75,7 +76,7 @@ def race_entry_table(spark: SparkSession, data_dir: str, *, output_dir: str | No
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     write_weather_table(tables.weather_files, tables.races, folder)
     laps = first_per_key(tables.qualifying.select(*ENTRY_KEY, "qualify_id", *SESSIONS), ENTRY_KEY, ["qualify_id"])
-    return join_entries(tables, laps, stored_weather_by_race(spark, folder)).select(
+    return join_entries(tables, in_era(tables.races), laps, stored_weather_by_race(spark, folder)).select(
         "result_id",
         *ENTRY_KEY,
         *RACE_COLUMNS,
@@ -92,7 +93,7 @@ def race_entry_table(spark: SparkSession, data_dir: str, *, output_dir: str | No
 def results_qualifying_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every result with all of its qualifying rows, laps in milliseconds. A result without any stays."""
     tables = Tables(spark, data_dir)
-    timed = tables.qualifying.select(*ENTRY_KEY, "qualify_id", *lap_columns())
+    timed = timed_laps(tables.qualifying)
     pairs = join_all_matches(tables.race_results.select("result_id", *ENTRY_KEY), timed, ENTRY_KEY, "qualify_id")
     return pairs.select("result_id", "qualify_id", *ENTRY_KEY, "matches", *LAPS)
 

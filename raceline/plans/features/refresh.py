@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from raceline.operators.keyed import distinct_keys
 from raceline.plans.features.entries import LAPS
 from raceline.plans.features.table import FEATURE_TABLE_COLUMNS, feature_rows
 from raceline.plans.ingest.calendar import in_era
@@ -52,7 +53,7 @@ def refresh(table: KeyedTable, tables: Tables, since: datetime, version: int) ->
         *(F.max(F.when(~F.col(mark), season)) for mark in ("position_filled", "lap_filled"))
     )
     races = tables.races.where(season >= min(anchor or FIRST_SEASON for anchor in anchors.first()))
-    recent = tables.replacing(races=races, qualifying=tables.qualifying.join(races, "race_id", "left_semi"))
+    recent = tables.replacing(qualifying=tables.qualifying.join(races, "race_id", "left_semi"))
 
     def whole(columns) -> Column:
         return F.struct(*columns)
@@ -62,7 +63,7 @@ def refresh(table: KeyedTable, tables: Tables, since: datetime, version: int) ->
     # A row whose fill marks alone differ is stored, but has no change to report.
     kind = F.when(F.isnull("before"), "insert").when(published_before != whole(FEATURE_TABLE_COLUMNS), "update")
     changes = materialize(
-        feature_rows(recent)
+        feature_rows(recent, races)
         .where(season >= touched)
         .join(before, "result_id", "left")
         .where(~F.col("before").eqNullSafe(whole(stored.columns)))
@@ -102,6 +103,6 @@ def _first_touched_season(tables: Tables, since: datetime) -> int | None:
     results, qualifying, files = (getattr(tables, name).where(_arrived(name, since)) for name in ARRIVAL_COLUMNS)
     races = dated(in_era(tables.races), "season")
     posted = results.select("race_id").union(qualifying.select("race_id")).distinct()
-    observed = flatten(files).select(*DATE_KEY).distinct()
+    observed = distinct_keys(flatten(files), DATE_KEY)
     touched = races.join(posted, "race_id", "left_semi").unionByName(races.join(observed, DATE_KEY, "left_semi"))
     return touched.agg(F.min("season")).first()[0]

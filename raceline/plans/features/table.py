@@ -7,6 +7,7 @@ from raceline.functions.cells import calendar_date, finite, position
 from raceline.functions.clock import age_in_years
 from raceline.plans.features.entries import ENTRY_KEY, LAPS, entry_ordering, first_laps, join_entries
 from raceline.plans.features.fills import fill_gaps
+from raceline.plans.ingest.calendar import in_era
 from raceline.plans.weather.matching import weather_by_race
 from raceline.sources.storage import output_folder, store
 from raceline.sources.tables import Tables
@@ -40,15 +41,16 @@ def clean_entries(entries: DataFrame) -> DataFrame:
     ).drop("finish", "dob", "race_date", "qualify_id")
 
 
-def feature_rows(tables: Tables, weather: DataFrame | None = None) -> DataFrame:
+def feature_rows(tables: Tables, races: DataFrame | None = None, weather: DataFrame | None = None) -> DataFrame:
     """`FEATURE_TABLE_COLUMNS` plus the marks of `fill_gaps`, backed by a stored table and so cheap to read again.
 
-    `weather` has one row per race; by default it is taken straight from the landed documents.
+    `races` are the era's by default. `weather` has one row per race; by default it comes from the landed documents.
     """
-    if weather is None:
-        weather = weather_by_race(tables.weather_files, tables.races)
-    entries = clean_entries(join_entries(tables, first_laps(tables.qualifying), weather))
-    return fill_gaps(entries, entry_ordering(tables)).select(*FEATURE_TABLE_COLUMNS, "position_filled", "lap_filled")
+    races = in_era(tables.races) if races is None else races
+    weather = weather_by_race(tables.weather_files, races) if weather is None else weather
+    entries = clean_entries(join_entries(tables, races, first_laps(tables.qualifying), weather))
+    filled = fill_gaps(entries, entry_ordering(tables, races))
+    return filled.select(*FEATURE_TABLE_COLUMNS, "position_filled", "lap_filled")
 
 
 def write_feature_table(features: DataFrame, output_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raceline.operators.bootstrap import bootstrap_mean
-from raceline.plans.scoring.scores import PLACE_CHANCES, distinct_forecasts, place_forecasts, scored_races, with_actual
+from raceline.operators.podium import PLACE_CHANCES
+from raceline.plans.scoring.scores import distinct_forecasts, place_forecasts, scored_races, with_actual
 from raceline.settings import CLASSES
 from raceline.sources.tables import Tables
 

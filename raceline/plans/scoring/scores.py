@@ -1,16 +1,14 @@
 """Placing stored forecasts and scoring them by race and by season."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raceline.functions.labels import podium_finish
-from raceline.operators.podium import assign_podium, race_precision
+from raceline.operators.podium import PLACE_CHANCES, assign_podium, race_precision, season_score
 from raceline.plans.ingest.calendar import SEASON_KEY, in_era, last_rounds
-from raceline.settings import PLACES
 from raceline.sources.tables import Tables
 
 CANDIDATE_RACE = ["candidate_id", "race_id"]
-PLACE_CHANCES = tuple(f"proba_{place}" for place in PLACES)
 
 
 def distinct_forecasts(forecasts: DataFrame) -> DataFrame:
@@ -35,11 +33,6 @@ def scored_races(tables: Tables) -> DataFrame:
     return race_precision(with_actual(place_forecasts(tables.forecasts), tables.race_results), CANDIDATE_RACE)
 
 
-def season_score(precision_sum: Column, last_round: Column) -> Column:
-    """Summed race precisions over the highest round, so that a skipped round counts as 0; null without a round."""
-    return F.when(last_round >= 1, precision_sum / last_round)
-
-
 def score_seasons(race_scores: DataFrame, rounds: DataFrame) -> DataFrame:
     """Sum race scores that know their series and season per candidate, given each season's `last_round`."""
     total, races = F.col("precision_sum"), F.col("scored_races")

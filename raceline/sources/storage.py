@@ -13,19 +13,19 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"raceline-{uuid.uuid4().hex}"
-_FALLBACK_LOCK = threading.Lock()
+_SETUP_LOCK = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    with _FALLBACK_LOCK:
-        return _local_fallback().name
+    context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
+    with _SETUP_LOCK:
+        if context.getCheckpointDir() is None:
+            if not configured and context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+            # MLlib cuts the lineage of its own iterations only if the context knows the folder.
+            context.setCheckpointDir(configured or _local_fallback().name)
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -75,6 +75,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """True if there is a folder at the location."""
+    file_system, path = _locate(spark, location)
+    return file_system.isDirectory(path)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True if a write to the folder has committed."""
     return exists(spark, f"{folder}/_SUCCESS")

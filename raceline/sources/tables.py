@@ -49,7 +49,7 @@ class Tables:
 
     def __init__(self, spark: SparkSession, data_dir: str, schemas: Mapping[str, str] = SCHEMAS, **frames: DataFrame):
         self.spark = spark
-        self._data_dir = data_dir
+        self.data_dir = data_dir
         self._schemas = schemas
         self._frames = frames
 
@@ -57,9 +57,9 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(f"there is no table named {name!r}")
         if name not in self._frames:
-            self._frames[name] = self.spark.read.schema(self._schemas[name]).parquet(table_path(self._data_dir, name))
+            self._frames[name] = self.spark.read.schema(self._schemas[name]).parquet(table_path(self.data_dir, name))
         return self._frames[name]
 
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same tables with some swapped, for example for filtered versions of themselves."""
-        return Tables(self.spark, self._data_dir, self._schemas, **{**self._frames, **frames})
+        return Tables(self.spark, self.data_dir, self._schemas, **{**self._frames, **frames})
