@@ -1,10 +1,16 @@
-"""What the models see of an entry: twelve numbers, then one indicator per category."""
+"""What the models see of an entry: twelve numbers, then one indicator per category, all standardized."""
 
+import sys
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Tasks receive this module's code with their closure, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NUMBERS = (
     "grid",
     "q1_ms",
@@ -21,6 +27,7 @@ NUMBERS = (
 )
 # The categorical columns, in the order of their indicators, and the columns that hold their slots.
 SLOT_COLUMNS = {"constructor_name": "constructor_slot", "race_name": "race_slot", "weather_desc": "weather_slot"}
+SLOTS = tuple(SLOT_COLUMNS.values())
 
 # A model keeps the name and weights of every feature in memory.
 MAX_INDICATORS = 1_000_000
@@ -55,6 +62,38 @@ class FeatureSpace:
         """The number of features."""
         return len(NUMBERS) + len(self.indicators)
 
-    def slots_of(self, source_column: str) -> list[int]:
+    def slots_of(self, source_column: str) -> range:
         """The consecutive slots of one column's indicators."""
-        return [slot for slot, (column, _) in enumerate(self.indicators, len(NUMBERS)) if column == source_column]
+        slots = [slot for slot, (column, _) in enumerate(self.indicators, len(NUMBERS)) if column == source_column]
+        return range(slots[0], slots[-1] + 1) if slots else range(0)
+
+
+@dataclass(frozen=True)
+class Scaling:
+    """A training set's rows per class, and each feature's mean and 1/std (0 if it is constant or never present)."""
+
+    class_rows: np.ndarray
+    means: np.ndarray
+    scales: np.ndarray
+
+    @classmethod
+    def of(cls, class_rows, number_means, number_stds, indicator_rows) -> "Scaling":
+        """Build it from the numbers' moments and the count of rows in which each indicator is 1."""
+        shares = np.asarray(indicator_rows) / np.sum(class_rows)
+        means = np.nan_to_num(np.array([*number_means, *shares], dtype=float))
+        stds = np.nan_to_num(np.array([*number_stds, *np.sqrt(shares * (1 - shares))], dtype=float))
+        return cls(np.asarray(class_rows), means, np.divide(1, stds, out=np.zeros_like(stds), where=stds > 0))
+
+    @property
+    def rows(self) -> int:
+        """The size of the training set."""
+        return int(self.class_rows.sum())
+
+    def scores(self, numbers: np.ndarray) -> np.ndarray:
+        """The standard scores of rows of numbers, 0 where one is missing."""
+        return np.nan_to_num((numbers - self.means[: len(NUMBERS)]) * self.scales[: len(NUMBERS)])
+
+    def score_sql(self) -> list[str]:
+        """The same scores as SQL expressions, one per number."""
+        moments = zip(NUMBERS, self.means.tolist(), self.scales.tolist(), strict=False)
+        return [f"coalesce(({name} - {mean}D) * {scale}D, 0D)" for name, mean, scale in moments]

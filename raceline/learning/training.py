@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raceline.functions.moments import moments
-from raceline.learning.features import NUMBERS, SLOT_COLUMNS, FeatureSpace
-from raceline.learning.newton import Scaling
+from raceline.learning.features import NUMBERS, SLOT_COLUMNS, SLOTS, FeatureSpace, Scaling
 from raceline.settings import CLASSES
+from raceline.sources.storage import cached
 
 MIN_TASK_ROWS = 6_000
 MAX_TASK_ROWS = 4_000_000
@@ -35,9 +35,10 @@ ALL_ROWS = Cohorts("0", {0: (0, 0)})
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached labelled rows, their feature space, and the scaling of each cohort that has rows."""
+    """Labelled rows cached in `tasks` partitions, their feature space, and the scaling of each cohort with rows."""
 
     rows: DataFrame
+    tasks: int
     space: FeatureSpace
     cohorts: Cohorts
     scalings: Mapping[int, Scaling]
@@ -56,18 +57,15 @@ def training_set(encoded: DataFrame, space: FeatureSpace, cohorts: Cohorts = ALL
     They are spread and sorted by result id, so every task gets an equal share and seeded learners repeat themselves.
     """
     labelled = encoded.where(F.col("label").isNotNull()).select(
-        "result_id", "label", F.expr(cohorts.key).alias("cohort_key"), *NUMBERS, *SLOT_COLUMNS, *SLOT_COLUMNS.values()
+        "result_id", "label", F.expr(cohorts.key).alias("cohort_key"), *NUMBERS, *SLOT_COLUMNS, *SLOTS
     )
     count = labelled.count()
     if not count:
         raise ValueError("there are no labelled rows to learn from")
     busy_tasks = min(encoded.sparkSession.sparkContext.defaultParallelism, count // MIN_TASK_ROWS)
     tasks = max(busy_tasks, math.ceil(count / MAX_TASK_ROWS))
-    rows = labelled.repartition(tasks, "result_id").sortWithinPartitions("result_id").persist()
-    try:
-        yield TrainingSet(rows, space, cohorts, _scalings(rows, space, cohorts))
-    finally:
-        rows.unpersist()
+    with cached(labelled.repartition(tasks, "result_id").sortWithinPartitions("result_id")) as rows:
+        yield TrainingSet(rows, tasks, space, cohorts, _scalings(rows, space, cohorts))
 
 
 def _scalings(rows: DataFrame, space: FeatureSpace, cohorts: Cohorts) -> dict[int, Scaling]:
@@ -77,7 +75,7 @@ def _scalings(rows: DataFrame, space: FeatureSpace, cohorts: Cohorts) -> dict[in
     summaries = members.groupBy("cohort").agg(class_rows, moments(NUMBERS)).collect()
 
     ones = {summary.cohort: np.zeros(space.size) for summary in summaries}
-    held = members.select("cohort", F.explode(F.array(*SLOT_COLUMNS.values())).alias("slot")).dropna()
+    held = members.select("cohort", F.explode(F.array(*SLOTS)).alias("slot")).dropna()
     for cohort, slot, count in held.groupBy("cohort", "slot").count().collect():
         ones[cohort][slot] = count
     return {

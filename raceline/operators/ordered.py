@@ -10,7 +10,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -27,7 +27,7 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Ordering:
-    """An ascending order on non-null integer or text columns that identify a row, and where to cut it.
+    """An ascending order on integer or text columns that identify a row, nulls first, and where to cut it.
 
     The cuts decide only how work is shared: any cuts give the same result.
     """
@@ -49,8 +49,8 @@ class Ordering:
         if slices < 2:
             return cls(columns)
         probes = add_keys(rows.sample(min(slices * PROBES_PER_SLICE / total, 1.0), seed=0))
-        keys = sorted(map(tuple, probes.select(*columns).collect()))
-        return cls(columns, sorted({keys[len(keys) * number // slices] for number in range(1, slices) if keys}))
+        keys = sorted(map(tuple, probes.select(*columns).collect()), key=_nulls_first)
+        return cls(columns, [keys[len(keys) * number // slices] for number in range(1, slices) if keys])
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice, the number of cuts at or before it, by an unrolled binary search."""
@@ -155,7 +155,11 @@ def scan_in_order(
     )
 
 
-def _inside_slice(ordering: Ordering, within: Sequence[str]):
+def _nulls_first(key: tuple) -> list[tuple]:
+    return [(value is not None, value) for value in key]
+
+
+def _inside_slice(ordering: Ordering, within: Sequence[str]) -> WindowSpec:
     if list(ordering.columns[: len(within)]) != list(within):
         raise ValueError(f"{list(within)} must be the leading columns of the order {list(ordering.columns)}")
     return Window.partitionBy(_SLICE, *within).orderBy(*ordering.columns[len(within) :])

@@ -58,6 +58,11 @@ def write_feature_table(features: DataFrame, output_dir: str) -> DataFrame:
     return store(features.select(*FEATURE_TABLE_COLUMNS), f"{output_dir}/features")
 
 
+def read_feature_table(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The table that `write_feature_table` left under `output_dir`."""
+    return spark.read.parquet(f"{output_dir}/features")
+
+
 def race_feature_table(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Build and store the feature table: laps in milliseconds, the driver's age, weather, and gaps filled in order.
 

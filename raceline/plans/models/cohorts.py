@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from raceline.functions.labels import TRAIN, VALIDATION
 from raceline.learning.evaluation import PLACING_COLUMNS, SCORING_COLUMNS, place, score
-from raceline.learning.logistic import fit_logistic, forecast_by_group
+from raceline.learning.features import NUMBERS, SLOTS
+from raceline.learning.logistic import MAX_NEWTON_FEATURES, fit_logistic, forecast_by_group
 from raceline.learning.newton import Recipe
 from raceline.learning.training import Cohorts, training_set
 from raceline.operators.keyed import per_key
@@ -17,12 +18,14 @@ from raceline.plans.models.validation import PREDICTION_COLUMNS
 from raceline.session import small_table
 from raceline.sources.storage import materialize
 
-# A series is fitted inside one task if its rows times the features come to no more than this.
+# A series is fitted inside one task if its rows times its features come to no more than this.
 TASK_CELLS = 16_000_000
 # How many larger series share the passes of one distributed fit.
 SERIES_PER_FIT = 128
 
-BACKTEST_SCHEMA = "season int, train_rows bigint, test_rows bigint, test_races bigint, no_podium_score double, score double"
+BACKTEST_SCHEMA = (
+    "season int, train_rows bigint, test_rows bigint, test_races bigint, no_podium_score double, score double"
+)
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, *, c: float = 0.05) -> DataFrame:
@@ -60,7 +63,9 @@ def forecast_per_series(sets: ModellingSets, recipe: Recipe, task_cells: int = T
     """
     learn = (F.col("split") == TRAIN) & F.col("label").isNotNull()
     used = sets.rows.where(learn | (F.col("split") == VALIDATION)).withColumn("learn", learn)
-    large = (F.count("*") * sets.space.size > task_cells).alias("large")
+    # An estimate is enough here: both ways of fitting find the same model.
+    features = len(NUMBERS) + sum(F.hll_sketch_estimate(F.hll_sketch_agg(slot)) for slot in SLOTS)
+    large = ((F.count("*") * features > task_cells) | (features > MAX_NEWTON_FEATURES)).alias("large")
     sizes = per_key(used, ["series_id"], F.count_if("learn").alias("train_rows"), large)
     series = materialize(sizes.where(F.col("train_rows") > 0), "series")
     rows, keep = used.join(series, "series_id"), [*PLACING_COLUMNS, "series_id", "train_rows"]
@@ -71,7 +76,7 @@ def forecast_per_series(sets: ModellingSets, recipe: Recipe, task_cells: int = T
         cohorts = Cohorts("series_id", {name: (name, name) for name in names})
         with training_set(own.where("learn"), sets.space, cohorts) as training:
             models = fit_logistic(training, [recipe])
-        forecasts.append(models.forecast(own.where(~F.col("learn")), keep).drop("recipe_no"))
+        forecasts.append(models.forecast(own.where(~F.col("learn")), keep).drop("model_no"))
     return reduce(DataFrame.unionByName, forecasts)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raceline.functions.labels import LATER
-from raceline.learning.classifiers import Multinomial, PodiumModel
+from raceline.learning.classifiers import Multinomial, PodiumModel, fit_classifiers
 from raceline.learning.evaluation import PLACING_COLUMNS, place
 from raceline.learning.training import training_set
 from raceline.operators.ordered import Ordering, number_rows
@@ -29,7 +29,7 @@ _NO_TIME = 100 * 60_000
 def fit_serving_model(sets: ModellingSets, rows: DataFrame) -> PodiumModel:
     """The model used for new races, fitted on the given encoded rows."""
     with training_set(rows, sets.space) as training:
-        return Multinomial().fit(training)
+        return fit_classifiers(training, [Multinomial()]).members[0]
 
 
 def publish_from_stored_model(model_dir: str, features: DataFrame, path: str) -> DataFrame:

@@ -12,6 +12,14 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# Settings that must be in place before the session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # The jobs build wide plans, and noting the Python call site of every column doubles the time that takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share most of their stages, so generated code is worth keeping from one to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -28,7 +36,7 @@ SQL_DEFAULTS = {
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with `SQL_DEFAULTS`, except where `config` or spark-submit says otherwise."""
-    conf = SparkConf().setAppName("raceline").set("spark.ui.enabled", "false").setAll(list((config or {}).items()))
+    conf = SparkConf().setAppName("raceline").setAll(list({**STARTUP_SETTINGS, **(config or {})}.items()))
     spark = SparkSession.builder.config(conf=conf.setMaster(master) if master else conf).getOrCreate()
     chosen = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():
@@ -44,8 +52,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], thread
         return [future.result() for future in running]
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows of settings or counts as a local relation, whose size the planner knows."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -3,10 +3,12 @@
 Intermediate tables go to the shared folder named by `spark.checkpoint.dir`, so they outlive any executor.
 """
 
+import contextlib
 import functools
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -33,6 +35,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextlib.contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder for tables that are needed only inside the block, deleted when it ends."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder a job stores under: the caller's, or else a new one."""
     return str(output_dir).rstrip("/") if output_dir else new_folder(spark, "output")
@@ -69,6 +82,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, purpose))
 
 
+@contextlib.contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold the rows on the executors until the block ends. Lost parts are computed again from their source."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """True if there is a file or folder at the location."""
     file_system, path = _locate(spark, location)
@@ -86,12 +108,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder, sorted; none if it does not exist."""
+def complete_children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the committed writes directly inside a folder; none if it does not exist."""
     file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    names = sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    return [name for name in names if is_complete(spark, f"{folder}/{name}")]
 
 
 @functools.cache
@@ -100,5 +123,5 @@ def _local_fallback() -> tempfile.TemporaryDirectory:
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from raceline.sources.storage import children, is_complete, writer
+from raceline.session import small_table
+from raceline.sources.storage import complete_children, writer
 
 _VERSION = "_version"
 
@@ -23,10 +24,7 @@ class BatchLog:
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._committed: dict[int, str] = {}
-        for name in children(spark, folder):
-            if is_complete(spark, f"{folder}/{name}"):
-                self._committed[int(name.partition("-")[0])] = f"{folder}/{name}"
+        self._committed = {int(name.partition("-")[0]): f"{folder}/{name}" for name in complete_children(spark, folder)}
 
     @property
     def versions(self) -> list[int]:
@@ -43,7 +41,7 @@ class BatchLog:
         """The rows of the given batches, by default of all."""
         paths = [self._committed[version] for version in (self.versions if versions is None else versions)]
         if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 

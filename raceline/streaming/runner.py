@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from raceline.operators.keyed import distinct_keys
+from raceline.session import small_table
 from raceline.sources.storage import is_complete, is_folder, writer
 from raceline.sources.tables import Tables, table_path
 from raceline.sources.versioned import BatchLog, KeyedTable
@@ -80,7 +81,7 @@ def recompute_groups(
     time: its range in the batch is pushed down to the log, which lets the scan skip older files.
     """
     spark = stream.sparkSession
-    log = BatchLog(spark, f"{job_dir}/arrivals", condense(spark.createDataFrame([], stream.schema)).schema)
+    log = BatchLog(spark, f"{job_dir}/arrivals", condense(small_table(spark, [], stream.schema)).schema)
     table = KeyedTable(spark, f"{job_dir}/table", schema, keys)
 
     def apply(batch: DataFrame, batch_no: int) -> None:

@@ -3,7 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from raceline.learning import training
+from raceline.operators import ordered
+from raceline.plans.features.encoding import ModellingSets
 from raceline.session import build_session
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -20,8 +25,12 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
+    session.sparkContext.setLogLevel("OFF")
+    with pytest.MonkeyPatch.context() as patch:
+        # Small tables are spread over several tasks, as large ones are on a cluster.
+        patch.setattr(ordered, "MIN_SLICE_ROWS", 150)
+        patch.setattr(training, "MIN_TASK_ROWS", 1_000)
+        yield session
     session.stop()
 
 
@@ -33,3 +42,28 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def small_sets(spark, small_dir, tmp_path_factory) -> ModellingSets:
+    return _stored_sets(spark, small_dir, str(tmp_path_factory.mktemp("small-sets")))
+
+
+@pytest.fixture(scope="session")
+def odd_sets(spark, odd_dir, tmp_path_factory) -> ModellingSets:
+    return _stored_sets(spark, odd_dir, str(tmp_path_factory.mktemp("odd-sets")))
+
+
+def _stored_sets(spark, data_dir: str, folder: str) -> ModellingSets:
+    ModellingSets.build(spark, data_dir).write(folder)
+    return ModellingSets.read(spark, folder)

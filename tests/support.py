@@ -1,18 +1,45 @@
-"""Helpers for comparing Spark results with DuckDB and for reading plans."""
+"""Helpers for writing tables, comparing Spark results with DuckDB and reading plans."""
 
 import contextlib
+import csv
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from raceline.catalog import sql_for
 from raceline.sources.tables import SCHEMAS
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "INTEGER[]": "array<int>"}
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+
+def write_table(path: Path, name: str, rows: Sequence[tuple]) -> None:
+    """Write rows of the named table as one Parquet file."""
+    schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(", ")))
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+
+
+def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
+    """Write a data folder, in which tables that are not given are empty."""
+    for name in SCHEMAS:
+        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
+    return str(folder)
 
 
 def database(data_dir: str, **filters: str) -> duckdb.DuckDBPyConnection:
@@ -20,7 +47,8 @@ def database(data_dir: str, **filters: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(data_dir) / f"{name}.parquet"
-        connection.execute(f"CREATE VIEW {name} AS FROM '{path}' WHERE {filters.get(name, 'true')}")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {name} AS FROM '{files}' WHERE {filters.get(name, 'true')}")
     return connection
 
 
@@ -28,11 +56,16 @@ def sql_frame(name: str, data_dir: str, **filters: str) -> pd.DataFrame:
     return database(data_dir, **filters).sql(sql_for(name)).df()
 
 
+def sql_rows(name: str, data_dir: str, **filters: str) -> list[dict]:
+    return database(data_dir, **filters).sql(sql_for(name)).to_arrow_table().to_pylist()
+
+
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str, **filters: str) -> None:
     connection = database(data_dir, **filters)
     expected = connection.sql(sql_for(name))
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types, strict=True))
+    columns = list(zip(expected.columns, types, strict=True))
+    assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_same_rows(result.collect(), expected.fetchall())
 
 
@@ -44,6 +77,20 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert got == wanted or all(_close(*pair) for pair in zip(got, wanted, strict=True)), f"{got} != {wanted}"
 
 
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The rows of all CSV files under a folder, in the order of their names."""
+    rows = []
+    for path in sorted(folder.rglob("part-*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The data files under a folder. Spark gives every write new names, so equal sets mean untouched files."""
+    return set(folder.rglob("part-*"))
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run the query and return the plan that adaptive execution ended up with."""
     rows.collect()
@@ -62,9 +109,24 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextlib.contextmanager
+def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[Hashable, Future]]:
+    """Start `run(case)` for the `case` of every selected test that uses the calling fixture.
+
+    A job on a few rows mostly waits for the planner, so several at a time take much less than one after another.
+    """
+    users = [item for item in request.session.items if item.module is request.module]
+    cases = dict.fromkeys(item.callspec.params["case"] for item in users if request.fixturename in item.fixturenames)
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {case: pool.submit(run, case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]
+    return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
 
 
 def _close(got, wanted) -> bool:
