@@ -33,22 +33,21 @@ def run_pass(
     tasks: int,
     models: int,
     measure: Callable[[pa.RecordBatch], Sums],
-    conclude: Callable[[int, np.ndarray], Any] = lambda model, total: total,
+    conclude: Callable[[int, np.ndarray], Any] | None = None,
 ) -> dict[int, Any]:
-    """Add up the arrays that `measure` gives each batch of rows, per model, and return `conclude` of every total.
+    """Add up the arrays that `measure` gives each batch of rows, and return each model's total, or `conclude` of it.
 
     The rows are read by at most `tasks` tasks. Their sums meet in a tree, so neither a task nor the result grows
-    with the number of rows.
+    with the number of rows. `conclude` runs in the task where a model's sums end up.
     """
     parts = rows.coalesce(tasks).mapInArrow(partial(_measure_all, measure), _PART_SCHEMA)
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)
         parts = parts.repartitionById(tasks, "task").mapInArrow(_merge, _PART_SCHEMA)
-    if tasks * models <= MAX_COLLECTED:
-        return {model: conclude(model, total) for model, total in _totals(_unpack(parts.toArrow().to_batches()))}
-    reducers = min(models, rows.sparkSession.sparkContext.defaultParallelism)
-    concluded = parts.repartitionById(reducers, "model").mapInArrow(partial(_conclude_all, conclude), _PART_SCHEMA)
-    return dict(_unpack(concluded.toArrow().to_batches()))
+    if conclude or tasks * models > MAX_COLLECTED:
+        by_model = parts.repartitionById(min(models, rows.sparkSession.sparkContext.defaultParallelism), "model")
+        parts = by_model.mapInArrow(partial(_conclude_all, conclude) if conclude else _merge, _PART_SCHEMA)
+    return dict(_totals(_unpack(parts.toArrow().to_batches())))
 
 
 def matrix(rows: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
