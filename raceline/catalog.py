@@ -21,9 +21,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+            found.update(inspect.getmembers(importlib.import_module(module.name), _is_job))
     return dict(sorted(found.items()))
 
 
@@ -49,3 +47,8 @@ def sql_for(name: str) -> str:
 
     gather(name)
     return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in texts.items()) + f"\nSELECT * FROM {name}"
+
+
+def _is_job(member: object) -> bool:
+    is_public = inspect.isfunction(member) and not member.__name__.startswith("_")
+    return is_public and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]

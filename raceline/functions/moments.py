@@ -10,9 +10,11 @@ def moments(columns: Sequence[str]) -> Column:
     """An aggregate giving, for each column, a struct of `feature`, `present`, `mean` and population `std`.
 
     A constant column has a `std` of exactly 0, where merging partial results could leave a rounding error.
+    Each column takes seven aggregation buffers, and Spark compiles a stage whole only up to a hundred.
     """
     described = (
-        f"named_struct('feature', '{name}', 'present', count({name}), 'mean', avg({name}), "
+        f"named_struct('feature', '{name}', 'present', count({name}), "
+        f"'mean', try_divide(sum(double({name})), count({name})), "
         f"'std', if(min({name}) = max({name}), 0D, stddev_pop({name})))"
         for name in columns
     )

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 DOCUMENT_SUFFIX = ".json"
 DOCUMENT_NAME_FORM = r"(?s)\A([0-9]{4})_(.+)\.json\z"
 
-# Where a report site may keep a race's report, in the order tried. Each takes the season and the slug.
+# Where a report site may keep a race's report, in the order tried. The gap takes `<season>-<slug>`.
 REPORT_PATH_TEMPLATES = (
-    "/race-results-%d-%s-grand-prix/",
-    "/race-results-%d-%s-gp/",
-    "/race-result-%d-%s-gp/",
-    "/%d-%s-grand-prix-race-results/",
-    "/%d-%s-grand-prix-results/",
+    "/race-results-{}-grand-prix/",
+    "/race-results-{}-gp/",
+    "/race-result-{}-gp/",
+    "/{}-grand-prix-race-results/",
+    "/{}-grand-prix-results/",
 )
 
 
@@ -50,7 +50,9 @@ def legacy_slug(race_name: Column) -> Column:
 
 def report_paths(season: Column, race_slug: Column) -> Column:
     """An array of the paths at which the race's report may be found."""
-    return F.array(*(F.format_string(template, season, race_slug) for template in REPORT_PATH_TEMPLATES))
+    race = F.concat(season.cast("string"), F.lit("-"), race_slug)
+    halves = (template.split("{}") for template in REPORT_PATH_TEMPLATES)
+    return F.array(*(F.concat(F.lit(before), race, F.lit(after)) for before, after in halves))
 
 
 def _place_words(race_name: Column) -> Column:

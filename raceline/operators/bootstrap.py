@@ -10,7 +10,13 @@ from raceline.sources.storage import materialize
 
 
 def bootstrap_mean(
-    rows: DataFrame, group: str, value: str, resamples: int = 1_000, level: float = 0.95, seed: int = 0, shards: int = 16
+    rows: DataFrame,
+    group: str,
+    value: str,
+    resamples: int = 1_000,
+    level: float = 0.95,
+    seed: int = 0,
+    shards: int = 16,
 ) -> DataFrame:
     """Per group: `size`, `mean` and `standard_error` of the values, and the percentile interval `low` to `high`.
 

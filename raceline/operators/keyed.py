@@ -1,23 +1,42 @@
-"""Per-key aggregates and joins that survive a hot key."""
+"""Per-key aggregates and joins that survive a hot key.
+
+Adaptive execution splits a hot join key only if both sides come straight from a shuffle and nothing after the join
+relies on its partitioning. A neighbouring aggregate or join on the same keys silently prevents that. So `per_key`
+and `join_apart` add the keys' hash to the keys, which changes no result but makes a partitioning of their own.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_LANE = 100_000
+# A key with more rows than this is hot: it is not left to a single task.
+HOT_ROWS = 100_000
+MAX_LISTED_KEYS = 10_000
 
 
-def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """`groupBy(keys).agg(...)` for a result that is then joined to a large table on those keys.
+def is_hot(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> Column:
+    """Count the rows of each value of a non-null key now, and return a test that is true for the hot ones.
 
-    Adaptive execution splits a hot join key only if both sides come straight from a shuffle, which is not so when
-    the join reuses the aggregate's partitioning. Grouping by the keys' hash as well leaves the groups as they are,
-    but gives the join its own shuffle of the aggregated side. A broadcast join pays nothing for it.
+    If those are too many to list, it is true for all rows. Where it is constant, Spark drops the unused branch.
     """
+    hot = rows.groupBy(key).count().where(F.col("count") > hot_rows).take(MAX_LISTED_KEYS + 1)
+    return F.lit(True) if len(hot) > MAX_LISTED_KEYS else F.col(key).isin([row[key] for row in hot])
+
+
+def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`groupBy(keys).agg(...)` for a result that is then joined to a large table on those keys."""
     return rows.groupBy(*keys, F.hash(*keys).alias("_key_hash")).agg(*aggregates).drop("_key_hash")
 
 
+def join_apart(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`left.join(right, keys, how)` for a join that stands next to another step on those keys."""
+    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
+        raise TypeError(f"{list(keys)} must have the same types on both sides, or equal keys would hash differently")
+    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (left, right))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur, each once, for a semi or anti join."""
     return per_key(rows, keys, F.count("*")).select(*keys)
@@ -34,7 +53,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *ag
 
 
 def join_all_matches(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], right_id: str, rows_per_lane: int = ROWS_PER_LANE
+    left: DataFrame, right: DataFrame, keys: Sequence[str], right_id: str, rows_per_lane: int = HOT_ROWS
 ) -> DataFrame:
     """Left join in which `matches` counts the right rows that each left row found.
 

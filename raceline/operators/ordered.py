@@ -180,7 +180,8 @@ def _handovers(closing: DataFrame, carried: list[str], counted: list[str], withi
         *(F.sum(name).over(so_far).alias(name) for name in counted),
     )
     return (
-        closing.withColumns({"_next": F.lead(_SLICE).over(Window.orderBy(_SLICE)), "_steps": F.sum("_step").over(so_far)})
+        closing.withColumn("_next", F.lead(_SLICE).over(Window.orderBy(_SLICE)))
+        .withColumn("_steps", F.sum("_step").over(so_far))
         .withColumn("_earlier", state)
         .select(F.col("_next").alias(_SLICE), *within, "_earlier")
     )

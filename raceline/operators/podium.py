@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from raceline.functions.cells import finite
 from raceline.settings import CLASSES, PLACES
 
-# A race is dealt into at most this many heats. Entries with neighbouring ids share a heat, so a race of
-# ordinary size stays in one or two.
+# A large race is dealt into at most this many heats. Entries with neighbouring ids share a heat.
 HEATS = 4_096
 _NEIGHBOUR_BITS = 8
 _FINAL = -1
@@ -20,40 +19,33 @@ COUNT_COLUMNS = tuple(f"{kind}_{label}" for label in CLASSES for kind in ("actua
 
 
 def assign_podium(
-    rows: DataFrame, race: Sequence[str], ties: Sequence[str] = ("result_id",), flag_ties: bool = False
+    rows: DataFrame,
+    race: Sequence[str],
+    ties: Sequence[str] = ("result_id",),
+    flag_ties: bool = False,
+    large: Column | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add `predicted`: in each race, places 1, 2 and 3 go in turn to the unplaced row likeliest to take them.
 
     Other rows get 0. The chances are `proba_1` to `proba_3`; null, NaN and infinite ones rank last. Equal chances
     go to the row that is first by `ties`, whose last column must be an integer id. With `flag_ties`, `tied` says
-    whether a placed row owes its place to that rule.
+    whether a placed row owes its place to that rule. With `drop_copies`, a race's rows of one id count once.
 
-    No task sees a whole race, however large. Place k can only go to one of the k likeliest rows, so each heat
-    sends just those to a final of bounded size, and all other rows stay in their heats.
+    No task sees the whole of a `large` race, and by default every race is taken to be one. Place k can only go to
+    one of the k likeliest rows, so each heat sends just those to a final of bounded size. A race that is known not
+    to be large goes straight to its final, in a single shuffle.
     """
-    chances = {place: finite(F.col(f"proba_{place}")) for place in PLACES}
-    heat = Window.partitionBy(*race, "_heat")
-    qualifies = F.lit(False)
-    for place, chance in chances.items():
-        # Seeing a tie takes the runner-up as well.
-        qualifies |= F.row_number().over(heat.orderBy(chance.desc_nulls_last(), *ties)) <= place + flag_ties
 
-    placed = (
-        rows.withColumn("_heat", F.pmod(F.hash(F.shiftright(ties[-1], _NEIGHBOUR_BITS)), F.lit(HEATS)))
-        .withColumn("_heat", F.when(qualifies, _FINAL).otherwise(F.col("_heat")))
-        .withColumns({"predicted": F.lit(0), "tied": F.lit(False)})
-    )
-    predicted = F.col("predicted")
-    for place, chance in chances.items():
-        unplaced_first = heat.orderBy(predicted, chance.desc_nulls_last(), *ties)
-        wins = (F.col("_heat") == _FINAL) & (predicted == 0) & (F.row_number().over(unplaced_first) == 1)
-        runner_up = F.lead(F.struct(predicted, chance.alias("chance"))).over(unplaced_first)
-        level = runner_up["predicted"].eqNullSafe(0) & runner_up["chance"].eqNullSafe(chance)
-        placed = placed.withColumns(
-            {"predicted": F.when(wins, place).otherwise(predicted)}
-            | ({"tied": F.col("tied") | (wins & level)} if flag_ties else {})
-        )
-    return placed.drop("_heat") if flag_ties else placed.drop("_heat", "tied")
+    def distinct(entries: DataFrame) -> DataFrame:
+        return entries.dropDuplicates([*race, ties[-1]]) if drop_copies else entries
+
+    seeded = _run_heats(distinct(rows if large is None else rows.where(large)), race, ties, flag_ties)
+    placed = _run_finals(seeded, [*race, "_heat"], F.col("_heat") == _FINAL, ties, flag_ties).drop("_heat")
+    if large is None:
+        return placed
+    ordinary = distinct(rows.where(~large).repartition(*race))
+    return placed.unionByName(_run_finals(ordinary, race, F.lit(True), ties, flag_ties))
 
 
 def class_counts() -> list[Column]:
@@ -95,3 +87,35 @@ def race_precision(placed: DataFrame, race: Sequence[str]) -> DataFrame:
 def season_score(precision_sum: Column, last_round: Column) -> Column:
     """Summed race precisions over the highest round, so that a skipped round counts as 0; null without a round."""
     return F.when(last_round >= 1, precision_sum / last_round)
+
+
+def _chance(place: int) -> Column:
+    return finite(F.col(f"proba_{place}"))
+
+
+def _run_heats(rows: DataFrame, race: Sequence[str], ties: Sequence[str], flag_ties: bool) -> DataFrame:
+    """Add `_heat`, which is `_FINAL` for the rows that could still take a place."""
+    heat, qualifies = Window.partitionBy(*race, "_heat"), F.lit(False)
+    for place in PLACES:
+        # Seeing a tie takes the runner-up as well.
+        qualifies |= F.row_number().over(heat.orderBy(_chance(place).desc_nulls_last(), *ties)) <= place + flag_ties
+    dealt = rows.withColumn("_heat", F.pmod(F.hash(F.shiftright(ties[-1], _NEIGHBOUR_BITS)), F.lit(HEATS)))
+    return dealt.withColumn("_heat", F.when(qualifies, _FINAL).otherwise(F.col("_heat")))
+
+
+def _run_finals(
+    rows: DataFrame, group: Sequence[str], is_final: Column, ties: Sequence[str], flag_ties: bool
+) -> DataFrame:
+    """Hand out the places within each group that is a final."""
+    predicted, placed = F.col("predicted"), rows.withColumns({"predicted": F.lit(0), "tied": F.lit(False)})
+    for place in PLACES:
+        chance = _chance(place)
+        unplaced_first = Window.partitionBy(*group).orderBy(predicted, chance.desc_nulls_last(), *ties)
+        wins = is_final & (predicted == 0) & (F.row_number().over(unplaced_first) == 1)
+        outcome = {"predicted": F.when(wins, place).otherwise(predicted)}
+        if flag_ties:
+            runner_up = F.lead(F.struct(predicted, chance.alias("chance"))).over(unplaced_first)
+            level = runner_up["predicted"].eqNullSafe(0) & runner_up["chance"].eqNullSafe(chance)
+            outcome["tied"] = F.col("tied") | (wins & level)
+        placed = placed.withColumns(outcome)
+    return placed if flag_ties else placed.drop("tied")

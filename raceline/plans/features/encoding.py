@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raceline.functions.labels import LATER, TRAIN, VALIDATION, podium_label, split_of
-from raceline.learning.features import NUMBERS, SLOT_COLUMNS, FeatureSpace, feature_name
+from raceline.learning.features import NUMBERS, SLOT_COLUMNS, SLOTS, FeatureSpace, feature_name
 from raceline.operators.ordered import Ordering, number_rows
-from raceline.plans.features.table import feature_rows
+from raceline.plans.features.table import category_rows, feature_rows
 from raceline.session import small_table
+from raceline.settings import VALIDATION_SEASON
 from raceline.sources.storage import materialize, output_folder, store, writer
 from raceline.sources.tables import Tables
 
@@ -23,11 +24,13 @@ SET_COLUMNS = (
     "split",
     "label",
     *NUMBERS,
-    *SLOT_COLUMNS.values(),
+    *SLOTS,
 )
 # Stored beside the encoded columns, for models that carry their own encoding and for the correlation report.
 UNENCODED_COLUMNS = ("final_position", *SLOT_COLUMNS)
 
+MAX_LISTED = 10_000
+
 
 @dataclass(frozen=True)
 class ModellingSets:
@@ -99,30 +102,44 @@ def with_split_and_label(features: DataFrame) -> DataFrame:
     return features.withColumns({"split": split_of(F.col("season")), "label": podium_label(F.col("final_position"))})
 
 
-def learn_vocabulary(rows: DataFrame, first_slot: int = len(NUMBERS)) -> DataFrame:
-    """Number the categories that occur in the rows, by column and then code point, and count their rows per split."""
-    held = [F.struct(F.lit(name).alias("source_column"), F.col(name).alias("category")) for name in SLOT_COLUMNS]
+def learn_vocabulary(rows: DataFrame, first_slot: int = len(NUMBERS), max_listed: int = MAX_LISTED) -> DataFrame:
+    """Number the categories that occur in the rows, by column and then code point, and count their rows per split.
+
+    Up to `max_listed` of them become a local table. More are numbered by the cluster and stored.
+    """
     uses = {"train_rows": TRAIN, "validation_rows": VALIDATION, "later_rows": LATER}
-    categories = materialize(
-        rows.select("split", F.posexplode(F.array(*held)).alias("column_no", "held"))
-        .where(F.col("held.category").isNotNull())
-        .groupBy("column_no", "held.source_column", "held.category")
-        .agg(*(F.count_if(F.col("split") == split).alias(name) for name, split in uses.items())),
-        "categories",
+    source_column = F.lit(list(SLOT_COLUMNS))[F.col("column_no")]
+    categories = (
+        rows.select(split_of(F.col("season")).alias("split"), F.posexplode(F.array(*SLOT_COLUMNS)))
+        .toDF("split", "column_no", "category")
+        .where(F.col("category").isNotNull())
+        .groupBy("column_no", "category")
+        .agg(*(F.count_if(F.col("split") == split).alias(name) for name, split in uses.items()))
     )
-    numbered = number_rows(categories, Ordering.balanced(categories, ["column_no", "category"])).select(
-        "source_column",
+    listed = sorted(categories.take(max_listed + 1))
+    if len(listed) <= max_listed:
+        in_order = [(*row, number) for number, row in enumerate(listed, start=1)]
+        numbered = small_table(rows.sparkSession, in_order, f"{categories.schema.toDDL()}, row_no bigint")
+    else:
+        stored = materialize(categories, "categories")
+        numbered = materialize(number_rows(stored, Ordering.balanced(stored, ["column_no", "category"])), "vocabulary")
+    return numbered.select(
+        source_column.alias("source_column"),
         "category",
-        feature_name(F.col("source_column"), F.col("category")).alias("feature"),
+        feature_name(source_column, F.col("category")).alias("feature"),
         (F.col("row_no") + (first_slot - 1)).cast("int").alias("slot"),
         *uses,
     )
-    return materialize(numbered, "vocabulary")
+
+
+def broadcast_if_listed(lookup: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Broadcast a table of a few rows per category if the vocabulary was small enough not to be stored."""
+    return lookup if vocabulary.inputFiles() else F.broadcast(lookup)
 
 
 def with_slots(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add the slot of each of the row's three categories; null for a null or unknown one."""
-    slots = vocabulary.select("feature", "slot")
+    slots = broadcast_if_listed(vocabulary.select("feature", "slot"), vocabulary)
     for column, slot_column in SLOT_COLUMNS.items():
         named = rows.withColumn("feature", feature_name(F.lit(column), F.col(column)))
         rows = named.join(slots, "feature", "left").select(*rows.columns, F.col("slot").alias(slot_column))
@@ -139,7 +156,8 @@ def modelling_sets(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
 def one_hot_vocabulary(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store every indicator with its use per split, which shows rare categories and those unseen in training."""
-    return store(ModellingSets.build(spark, data_dir).vocabulary, f"{output_folder(spark, output_dir)}/vocabulary")
+    vocabulary = learn_vocabulary(category_rows(Tables(spark, data_dir)))
+    return store(vocabulary, f"{output_folder(spark, output_dir)}/vocabulary")
 
 
 def one_hot_by_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,14 +165,14 @@ def one_hot_by_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `ones` lists a row's indicators that are 1, and `unseen` counts its values that training never met.
     """
-    rows = with_split_and_label(feature_rows(Tables(spark, data_dir)))
-    vocabulary = learn_vocabulary(rows.where(F.col("split") == TRAIN), first_slot=0)
+    rows = category_rows(Tables(spark, data_dir))
+    vocabulary = learn_vocabulary(rows.where(F.col("season") < VALIDATION_SEASON), first_slot=0)
     unseen = sum((F.col(column).isNotNull() & F.isnull(slot)).cast("int") for column, slot in SLOT_COLUMNS.items())
     return with_slots(rows, vocabulary).select(
         "result_id",
         "season",
         F.lit(vocabulary.count()).alias("width"),
-        F.array_compact(F.array(*SLOT_COLUMNS.values())).alias("ones"),
+        F.array_compact(F.array(*SLOTS)).alias("ones"),
         unseen.alias("unseen"),
     )
 

@@ -7,7 +7,7 @@ from raceline.functions.cells import lap_millis, position, unmarked
 from raceline.operators.keyed import first_per_key, join_all_matches, per_key
 from raceline.operators.ordered import Ordering, number_rows
 from raceline.plans.ingest.calendar import in_era
-from raceline.plans.weather.matching import stored_weather_by_race, weather_by_race, write_weather_table
+from raceline.plans.weather.matching import with_stored_weather, with_weather, write_weather_table
 from raceline.sources.csv_files import read_csv, write_csv
 from raceline.sources.storage import output_folder
 from raceline.sources.tables import Tables
@@ -51,15 +51,14 @@ def first_laps(qualifying: DataFrame) -> DataFrame:
     return first_timed(timed_laps(qualifying))
 
 
-def join_entries(tables: Tables, races: DataFrame, laps: DataFrame, weather: DataFrame) -> DataFrame:
-    """One row per result of the `races`, given one row of `laps` per entry and one of `weather` per race.
+def join_entries(tables: Tables, races: DataFrame, laps: DataFrame) -> DataFrame:
+    """One row per result of the `races`, given one row of `laps` per entry.
 
-    Weather is joined to the races before the results are, so the largest table is shuffled by race only once.
+    The races bring their weather along, so the largest table is shuffled by race only once.
     """
-    races = races.select("race_id", *RACE_COLUMNS).join(weather.select("race_id", *WEATHER_VALUES), "race_id", "left")
     return (
         tables.race_results.select("result_id", *ENTRY_KEY, "grid", "finish")
-        .join(races, "race_id")
+        .join(races.select("race_id", *RACE_COLUMNS, *WEATHER_VALUES), "race_id")
         .join(laps, ENTRY_KEY, "left")
         .join(tables.drivers.select("driver_id", "driver_code", "dob"), "driver_id", "left")
         .join(tables.constructors, "constructor_id", "left")
@@ -76,7 +75,7 @@ def race_entry_table(spark: SparkSession, data_dir: str, *, output_dir: str | No
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     write_weather_table(tables.weather_files, tables.races, folder)
     laps = first_per_key(tables.qualifying.select(*ENTRY_KEY, "qualify_id", *SESSIONS), ENTRY_KEY, ["qualify_id"])
-    return join_entries(tables, in_era(tables.races), laps, stored_weather_by_race(spark, folder)).select(
+    return join_entries(tables, with_stored_weather(in_era(tables.races), folder), laps).select(
         "result_id",
         *ENTRY_KEY,
         *RACE_COLUMNS,
@@ -117,11 +116,11 @@ def ordered_entry_export(
 def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per season the results that each lookup of the feature job misses or, unguarded, would multiply."""
     tables = Tables(spark, data_dir)
-    weather = weather_by_race(tables.weather_files, tables.races).select("race_id", "documents")
-    races = tables.races.select("race_id", "season").join(weather, "race_id", "left")
+    races = with_weather(tables.races, tables.weather_files)
     sessions, documents = F.coalesce("sessions", F.lit(0)), F.coalesce("documents", F.lit(0))
+    qualified = per_key(tables.qualifying, ENTRY_KEY, F.count("*").alias("sessions"))
     return (
-        tables.race_results.join(per_key(tables.qualifying, ENTRY_KEY, F.count("*").alias("sessions")), ENTRY_KEY, "left")
+        tables.race_results.join(qualified, ENTRY_KEY, "left")
         .join(tables.drivers.select("driver_id", F.lit(True).alias("has_driver")), "driver_id", "left")
         .join(tables.constructors.select("constructor_id", F.lit(True).alias("has_car")), "constructor_id", "left")
         .join(races, "race_id", "left")

@@ -70,7 +70,8 @@ def qualifying_time_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     entries = era_results(tables.race_results, tables.races).join(first_laps(tables.qualifying), ENTRY_KEY, "left")
-    scanned = scan_in_order(entries.select(*ENTRY_ORDER, *LAPS), entry_ordering(tables), {"source": _source_row("q1_ms")})
+    laps = entries.select(*ENTRY_ORDER, *LAPS)
+    scanned = scan_in_order(laps, entry_ordering(tables), {"source": _source_row("q1_ms")})
     return scanned.withColumns(_laps_from(F.col("source.q1_ms"))).select(
         "result_id",
         "race_id",

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raceline.operators.keyed import distinct_keys
+from raceline.operators.keyed import distinct_keys, join_apart
 from raceline.plans.features.entries import LAPS
 from raceline.plans.features.table import FEATURE_TABLE_COLUMNS, feature_rows
 from raceline.plans.ingest.calendar import in_era
@@ -53,7 +53,7 @@ def refresh(table: KeyedTable, tables: Tables, since: datetime, version: int) ->
         *(F.max(F.when(~F.col(mark), season)) for mark in ("position_filled", "lap_filled"))
     )
     races = tables.races.where(season >= min(anchor or FIRST_SEASON for anchor in anchors.first()))
-    recent = tables.replacing(qualifying=tables.qualifying.join(races, "race_id", "left_semi"))
+    recent = tables.replacing(qualifying=join_apart(tables.qualifying, races, ["race_id"], "left_semi"))
 
     def whole(columns) -> Column:
         return F.struct(*columns)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from raceline.functions.cells import calendar_date, finite, position
 from raceline.functions.clock import age_in_years
-from raceline.plans.features.entries import ENTRY_KEY, LAPS, entry_ordering, first_laps, join_entries
+from raceline.plans.features.entries import ENTRY_KEY, LAPS, entry_ordering, era_results, first_laps, join_entries
 from raceline.plans.features.fills import fill_gaps
 from raceline.plans.ingest.calendar import in_era
-from raceline.plans.weather.matching import weather_by_race
+from raceline.plans.weather.matching import with_stored_weather, with_weather
 from raceline.sources.storage import output_folder, store
 from raceline.sources.tables import Tables
 from raceline.sources.weather_json import MEASUREMENTS, WEATHER_VALUES
@@ -41,18 +41,27 @@ def clean_entries(entries: DataFrame) -> DataFrame:
     ).drop("finish", "dob", "race_date", "qualify_id")
 
 
-def feature_rows(tables: Tables, races: DataFrame | None = None, weather: DataFrame | None = None) -> DataFrame:
+def feature_rows(tables: Tables, races: DataFrame | None = None, weather_dir: str | None = None) -> DataFrame:
     """`FEATURE_TABLE_COLUMNS` plus the marks of `fill_gaps`, backed by a stored table and so cheap to read again.
 
-    `races` are the era's by default. `weather` has one row per race; by default it comes from the landed documents.
+    `races` are the era's by default. Weather comes from the table stored under `weather_dir`, or else the documents.
     """
     races = in_era(tables.races) if races is None else races
-    weather = weather_by_race(tables.weather_files, races) if weather is None else weather
-    entries = clean_entries(join_entries(tables, races, first_laps(tables.qualifying), weather))
+    observed = with_stored_weather(races, weather_dir) if weather_dir else with_weather(races, tables.weather_files)
+    entries = clean_entries(join_entries(tables, observed, first_laps(tables.qualifying)))
     filled = fill_gaps(entries, entry_ordering(tables, races))
     return filled.select(*FEATURE_TABLE_COLUMNS, "position_filled", "lap_filled")
 
 
+def category_rows(tables: Tables) -> DataFrame:
+    """`result_id`, `season` and the categories of `feature_rows`, which take neither laps nor fills."""
+    return (
+        era_results(tables.race_results, with_weather(tables.races, tables.weather_files))
+        .join(tables.constructors, "constructor_id", "left")
+        .select("result_id", "season", "constructor_name", "race_name", "weather_desc")
+    )
+
+
 def write_feature_table(features: DataFrame, output_dir: str) -> DataFrame:
     """Store the table as `features`. Its files follow the seasons, so a season filter skips most of them."""
     return store(features.select(*FEATURE_TABLE_COLUMNS), f"{output_dir}/features")
@@ -63,9 +72,13 @@ def read_feature_table(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(f"{output_dir}/features")
 
 
-def race_feature_table(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def race_feature_table(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, weather_dir: str | None = None
+) -> DataFrame:
     """Build and store the feature table: laps in milliseconds, the driver's age, weather, and gaps filled in order.
 
-    Fills run through all entries by season, race name, race and result, and so may cross races.
+    Fills run through all entries by season, race name, race and result, and so may cross races. Give the output
+    folder of `race_weather_table` as `weather_dir` to take its table instead of parsing the documents again.
     """
-    return write_feature_table(feature_rows(Tables(spark, data_dir)), output_folder(spark, output_dir))
+    features = feature_rows(Tables(spark, data_dir), weather_dir=weather_dir)
+    return write_feature_table(features, output_folder(spark, output_dir))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from raceline.functions.cells import calendar_date, position
 from raceline.functions.clock import age_in_years
 from raceline.functions.labels import podium_finish
-from raceline.operators.keyed import per_key
+from raceline.operators.keyed import join_apart, per_key
 from raceline.plans.features.entries import ENTRY_KEY, era_results, first_laps
-from raceline.plans.weather.matching import weather_by_race
+from raceline.plans.weather.matching import with_weather
 from raceline.settings import PLACES
 from raceline.sources.storage import materialize
 from raceline.sources.tables import Tables
@@ -17,10 +17,9 @@ from raceline.sources.tables import Tables
 def podium_rate_by_grid_and_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how starting place and weather bear on winning, reaching the podium and not finishing."""
     tables = Tables(spark, data_dir)
-    races = tables.races.join(weather_by_race(tables.weather_files, tables.races), "race_id", "left")
     place = F.col("position")
     return (
-        era_results(tables.race_results, races)
+        era_results(tables.race_results, with_weather(tables.races, tables.weather_files))
         .withColumn("position", position(F.col("finish")))
         .groupBy("grid", "weather_desc")
         .agg(
@@ -44,8 +43,7 @@ def podium_rate_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     born = tables.drivers.select("driver_id", calendar_date(F.col("dob")).alias("born"))
     podiums = F.count_if(podium_finish(F.col("finish")) > 0)
     return (
-        era_results(tables.race_results, tables.races)
-        .join(born, "driver_id", "left")
+        join_apart(era_results(tables.race_results, tables.races), born, ["driver_id"], "left")
         .groupBy(age_in_years(F.col("born"), F.col("race_date")).alias("age"))
         .agg(
             F.count("*").alias("entries"),

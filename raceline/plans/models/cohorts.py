@@ -12,15 +12,13 @@ from raceline.learning.features import NUMBERS, SLOTS
 from raceline.learning.logistic import MAX_NEWTON_FEATURES, fit_logistic, forecast_by_group
 from raceline.learning.newton import Recipe
 from raceline.learning.training import Cohorts, training_set
-from raceline.operators.keyed import per_key
+from raceline.operators.keyed import HOT_ROWS, join_apart, per_key
 from raceline.plans.features.encoding import ModellingSets
 from raceline.plans.models.validation import PREDICTION_COLUMNS
 from raceline.session import small_table
 from raceline.sources.storage import materialize
 
-# A series is fitted inside one task if its rows times its features come to no more than this.
-TASK_CELLS = 16_000_000
-# How many larger series share the passes of one distributed fit.
+# How many large series share the passes of one distributed fit.
 SERIES_PER_FIT = 128
 
 BACKTEST_SCHEMA = (
@@ -56,7 +54,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, *, c: float = 0.05
     return baseline.join(scores.select("season", "score"), "season")
 
 
-def forecast_per_series(sets: ModellingSets, recipe: Recipe, task_cells: int = TASK_CELLS) -> DataFrame:
+def forecast_per_series(sets: ModellingSets, recipe: Recipe, hot_rows: int = HOT_ROWS) -> DataFrame:
     """The class probabilities that each series' own model gives its validation rows.
 
     The many ordinary series are each solved in a task. Any too large for that are fitted across the cluster.
@@ -65,15 +63,16 @@ def forecast_per_series(sets: ModellingSets, recipe: Recipe, task_cells: int = T
     used = sets.rows.where(learn | (F.col("split") == VALIDATION)).withColumn("learn", learn)
     # An estimate is enough here: both ways of fitting find the same model.
     features = len(NUMBERS) + sum(F.hll_sketch_estimate(F.hll_sketch_agg(slot)) for slot in SLOTS)
-    large = ((F.count("*") * features > task_cells) | (features > MAX_NEWTON_FEATURES)).alias("large")
+    large = ((F.count("*") > hot_rows) | (features > MAX_NEWTON_FEATURES)).alias("large")
     sizes = per_key(used, ["series_id"], F.count_if("learn").alias("train_rows"), large)
     series = materialize(sizes.where(F.col("train_rows") > 0), "series")
-    rows, keep = used.join(series, "series_id"), [*PLACING_COLUMNS, "series_id", "train_rows"]
+    keep = [*PLACING_COLUMNS, "series_id", "train_rows"]
 
-    forecasts = [forecast_by_group(rows.where(~F.col("large")), "series_id", recipe, keep)]
-    for names in batched((row.series_id for row in series.where("large").toLocalIterator()), SERIES_PER_FIT):
-        own = rows.where(F.col("series_id").isin(*names))
-        cohorts = Cohorts("series_id", {name: (name, name) for name in names})
+    ordinary = join_apart(used, series.where(~F.col("large")), ["series_id"])
+    forecasts = [forecast_by_group(ordinary, "series_id", recipe, keep)]
+    for some in batched(series.where("large").toLocalIterator(), SERIES_PER_FIT):
+        own = used.join(F.broadcast(small_table(used.sparkSession, some, series.schema)), "series_id")
+        cohorts = Cohorts("series_id", {row.series_id: (row.series_id, row.series_id) for row in some})
         with training_set(own.where("learn"), sets.space, cohorts) as training:
             models = fit_logistic(training, [recipe])
         forecasts.append(models.forecast(own.where(~F.col("learn")), keep).drop("model_no"))

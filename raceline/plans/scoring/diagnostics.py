@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from raceline.operators.bootstrap import bootstrap_mean
 from raceline.operators.podium import PLACE_CHANCES
-from raceline.plans.scoring.scores import distinct_forecasts, place_forecasts, scored_races, with_actual
+from raceline.plans.scoring.scores import place_forecasts, scored_races, with_actual
 from raceline.settings import CLASSES
 from raceline.sources.tables import Tables
 
@@ -60,7 +60,7 @@ def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     chance = F.col("chance")
     outcome = (F.col("actual") == F.col("place")).cast("int")
     return (
-        with_actual(distinct_forecasts(tables.forecasts), tables.race_results)
+        with_actual(tables.forecasts.dropDuplicates(["candidate_id", "result_id"]), tables.race_results)
         .select("candidate_id", "actual", F.posexplode(F.array(*PLACE_CHANCES)).alias("index", "chance"))
         .where(chance.between(0, 1))
         .withColumns(

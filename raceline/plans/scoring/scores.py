@@ -4,23 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raceline.functions.labels import podium_finish
+from raceline.operators.keyed import is_hot
 from raceline.operators.podium import PLACE_CHANCES, assign_podium, race_precision, season_score
 from raceline.plans.ingest.calendar import SEASON_KEY, in_era, last_rounds
 from raceline.sources.tables import Tables
 
-CANDIDATE_RACE = ["candidate_id", "race_id"]
-
-
-def distinct_forecasts(forecasts: DataFrame) -> DataFrame:
-    """One row per candidate and entry. Rows that agree in both are copies, so any one of them will do."""
-    return forecasts.select("candidate_id", "result_id", "race_id", *PLACE_CHANCES).dropDuplicates(
-        ["candidate_id", "result_id"]
-    )
+# The race comes first because a sort is fastest when its first column tells most rows apart.
+CANDIDATE_RACE = ["race_id", "candidate_id"]
 
 
 def place_forecasts(forecasts: DataFrame, flag_ties: bool = False) -> DataFrame:
-    """The distinct forecasts with the place that each candidate gives each entry."""
-    return assign_podium(distinct_forecasts(forecasts), CANDIDATE_RACE, flag_ties=flag_ties)
+    """One row per candidate and entry, with the place given. Rows that agree in both are copies."""
+    rows = forecasts.select("candidate_id", "result_id", "race_id", *PLACE_CHANCES)
+    return assign_podium(rows, CANDIDATE_RACE, flag_ties=flag_ties, large=is_hot(rows, "race_id"), drop_copies=True)
 
 
 def with_actual(rows: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
@@ -60,12 +56,13 @@ def scored_seasons(tables: Tables) -> DataFrame:
 
 def greedy_podium_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each candidate's class probabilities into a podium, giving every place to exactly one car per race."""
-    return place_forecasts(Tables(spark, data_dir).forecasts).select("candidate_id", "result_id", "race_id", "predicted")
+    return place_forecasts(Tables(spark, data_dir).forecasts).drop(*PLACE_CHANCES)
 
 
 def race_weighted_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each candidate's podium in each race by precision, weighted over the four classes by their true size."""
-    return scored_races(Tables(spark, data_dir)).select(*CANDIDATE_RACE, "entries", "exact_hits", "weighted_precision")
+    scores = scored_races(Tables(spark, data_dir))
+    return scores.select("candidate_id", "race_id", "entries", "exact_hits", "weighted_precision")
 
 
 def season_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +82,9 @@ def grid_order_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
         podium_finish(F.col("finish")).alias("actual"),
         *(chance.alias(name) for name in PLACE_CHANCES),
     )
+    placed = assign_podium(entries, ["race_id"], ["driver_id", "result_id"], large=is_hot(entries, "race_id"))
     return (
-        race_precision(assign_podium(entries, ["race_id"], ["driver_id", "result_id"]), ["race_id"])
+        race_precision(placed, ["race_id"])
         .join(in_era(tables.races), "race_id")
         .groupBy(*SEASON_KEY)
         .agg(

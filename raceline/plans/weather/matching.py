@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raceline.functions.clock import unix_seconds
 from raceline.functions.names import document_name
 from raceline.functions.pages import celsius
-from raceline.operators.keyed import first_per_key, join_all_matches, per_key
+from raceline.operators.keyed import first_per_key, join_all_matches, join_apart, per_key
 from raceline.operators.nearest import join_nearest
 from raceline.plans.ingest.calendar import in_era
 from raceline.plans.reports.pages import reported_weather
@@ -36,14 +36,14 @@ def dated(races: DataFrame, *columns: str) -> DataFrame:
     return races.select("series_id", F.col("race_date").alias("obs_date"), "race_id", *columns)
 
 
-def weather_by_race(files: DataFrame, races: DataFrame) -> DataFrame:
-    """For each race with weather on its date: the values of the first such file, and how many `documents` match.
+def with_weather(races: DataFrame, files: DataFrame) -> DataFrame:
+    """Give each race the values of its series' first file of that date, and the number of such `documents`.
 
     Files are reduced per date before they meet the races, so repeated files and races never multiply.
     """
     observed = flatten(files).select(*DATE_KEY, "file_id", *WEATHER_VALUES)
     per_date = first_per_key(observed, DATE_KEY, ["file_id"], F.count("*").alias("documents"))
-    return dated(races).join(per_date, DATE_KEY).drop(*DATE_KEY)
+    return races.join(per_date.withColumnRenamed("obs_date", "race_date"), ["series_id", "race_date"], "left")
 
 
 def write_weather_table(files: DataFrame, races: DataFrame, output_dir: str, single_file: bool = False) -> None:
@@ -66,10 +66,10 @@ def read_weather_table(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_csv(spark, f"{output_dir}/weather", WEATHER_TABLE_SCHEMA)
 
 
-def stored_weather_by_race(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Each race's first row of the stored weather table."""
-    matched = read_weather_table(spark, output_dir).where(F.col("race_id").isNotNull())
-    return first_per_key(matched.select("race_id", "file_id", *WEATHER_VALUES), ["race_id"], ["file_id"])
+def with_stored_weather(races: DataFrame, output_dir: str) -> DataFrame:
+    """Give each race the values of its first row in the stored weather table."""
+    stored = read_weather_table(races.sparkSession, output_dir).select("race_id", "file_id", *WEATHER_VALUES)
+    return join_apart(races, first_per_key(stored, ["race_id"], ["file_id"]), ["race_id"], "left")
 
 
 def race_weather_table(
@@ -145,13 +145,13 @@ def race_weather_with_fallback(spark: SparkSession, data_dir: str, *, run_date:
         "temp": (celsius(F.col("air_temp")), F.col("temp") - ZERO_CELSIUS),
     }
 
-    def origin(name: str):
+    def origin(name: str) -> Column:
         page, service = sources[name]
         return F.when(page.isNotNull(), "page").when(service.isNotNull(), "service").otherwise("none")
 
     return (
         reported_weather(past, tables.report_pages)
-        .join(weather_by_race(tables.weather_files, past), "race_id", "left")
+        .join(with_weather(past, tables.weather_files), "race_id")
         .select(
             "race_id",
             F.coalesce(*sources["description"]).alias("description"),

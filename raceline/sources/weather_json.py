@@ -31,15 +31,14 @@ def parse_documents(files: DataFrame) -> DataFrame:
     # Spark's parser stops after the first value. Inside a list, followed by a mark, trailing rubbish is noticed.
     listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
     is_whole = F.try_variant_get("_listed", "$[1]", "string") == _END_MARK
+    parsed = F.when(is_whole, F.try_variant_get("_listed", "$[0]", DOCUMENT_SCHEMA))
     document = F.col("_document")
     first = F.get(document["data"], 0)
     return (
         files.where(is_document(F.col("file_name")))
         .withColumn("_listed", listed)
         # A generator keeps later filters from being pushed below the parse, where each would repeat it.
-        .withColumn(
-            "_document", F.explode_outer(F.array(F.when(is_whole, F.try_variant_get("_listed", "$[0]", DOCUMENT_SCHEMA))))
-        )
+        .withColumn("_document", F.explode_outer(F.array(parsed)))
         .withColumns(
             {
                 "well_formed": document.isNotNull(),

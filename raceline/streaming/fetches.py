@@ -8,7 +8,7 @@ from raceline.plans.reports.pages import ADDRESS_KEY, FETCH_ORDER, extract_value
 from raceline.sources.storage import output_folder
 from raceline.sources.tables import Tables
 from raceline.sources.weather_service import OK, REQUEST_KEY, THROTTLED
-from raceline.streaming.runner import open_stream, recompute_groups, upsert_aggregate
+from raceline.streaming.runner import open_stream, recompute_groups, upsert_aggregate, without_copies
 
 REQUEST_STATUS_SCHEMA = (
     "lat double, lon double, dt bigint, attempts bigint, first_success_id bigint, failures_before bigint, "
@@ -47,10 +47,9 @@ def stream_daily_fetch_counts(spark: SparkSession, data_dir: str, *, output_dir:
     """Count weather service calls per day by outcome, to watch the quota and spot outages. Late replies count too."""
     job_dir = f"{output_folder(spark, output_dir)}/daily_fetch_counts"
     status = F.col("http_status")
+    replies = open_stream(Tables(spark, data_dir), "weather_replies", job_dir)
     counts = (
-        open_stream(Tables(spark, data_dir), "weather_replies", job_dir)
-        .select("reply_id", F.col("received_at").cast("date").alias("fetch_day"), status)
-        .dropDuplicates(["reply_id"])
+        without_copies(replies.selectExpr("reply_id", "date(received_at) AS fetch_day", "http_status"), "reply_id")
         .groupBy("fetch_day")
         .agg(
             F.count("*").alias("calls"),
@@ -68,8 +67,7 @@ def stream_latest_report_pages(spark: SparkSession, data_dir: str, *, output_dir
     job_dir = f"{output_folder(spark, output_dir)}/latest_report_pages"
     latest = F.max_by(F.struct("fetch_id", "http_status", "weather", "air_temp"), F.struct(*FETCH_ORDER))
     pages = (
-        extract_values(open_stream(Tables(spark, data_dir), "report_pages", job_dir))
-        .dropDuplicates(["fetch_id"])
+        without_copies(extract_values(open_stream(Tables(spark, data_dir), "report_pages", job_dir)), "fetch_id")
         .groupBy(*ADDRESS_KEY)
         .agg(F.count("*").alias("fetches"), latest.alias("latest"))
         .select(*ADDRESS_KEY, "fetches", "latest.*")

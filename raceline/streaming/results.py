@@ -80,7 +80,8 @@ def stream_season_scores(spark: SparkSession, data_dir: str, *, output_dir: str
 
     def rescore(tallies: DataFrame) -> DataFrame:
         counts = tallies.where(F.isnull("last_round")).groupBy(*race).agg(*(F.sum(n).alias(n) for n in COUNT_COLUMNS))
-        return score_seasons(with_precision(counts), per_key(tallies, SEASON_KEY, F.max("last_round").alias("last_round")))
+        rounds = per_key(tallies, SEASON_KEY, F.max("last_round").alias("last_round"))
+        return score_seasons(with_precision(counts), rounds)
 
     results = open_stream(tables, "race_results", job_dir).select("result_id", "race_id", "finish")
     keys = ["candidate_id", *SEASON_KEY]

@@ -5,8 +5,10 @@ No job sets a watermark: results and documents come months late, and none may be
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -46,6 +48,18 @@ def watch(backlog: DataFrame, folder: str) -> DataFrame:
     return reader.option("maxFilesPerTrigger", batch_files).parquet(folder)
 
 
+def without_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one of the rows that share a key, also across batches, given that such rows are copies.
+
+    A stream's `dropDuplicates` sends every copy to one task, so each task first thins out its own.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1]) for batch in batches)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 def drain(sink: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived since the checkpoint, then stop."""
     sink.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()

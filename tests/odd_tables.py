@@ -121,7 +121,9 @@ def _qualifying(chance: random.Random, races: list[tuple], results: list[tuple])
     chance.shuffle(entries)
 
     def lap() -> str | None:
-        return chance.choice(ODD_LAPS) if chance.random() < 0.35 else f"1:3{chance.randint(0, 4)}.{chance.randint(1, 9)}00"
+        if chance.random() < 0.35:
+            return chance.choice(ODD_LAPS)
+        return f"1:3{chance.randint(0, 4)}.{chance.randint(1, 9)}00"
 
     return [(number, *entry, lap(), lap(), lap(), _moment(chance)) for number, entry in enumerate(entries, start=1)]
 

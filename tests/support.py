@@ -93,7 +93,7 @@ def data_files(folder: Path) -> set[Path]:
 
 def executed_plan(rows: DataFrame) -> str:
     """Run the query and return the plan that adaptive execution ended up with."""
-    rows.collect()
+    rows.toArrow()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
