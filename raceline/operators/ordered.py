@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from raceline.session import small_table
 from raceline.sources.storage import materialize
 
 MIN_SLICE_ROWS = 5_000
@@ -138,7 +139,9 @@ def scan_in_order(
     def with_earlier(name: str) -> Column:
         return F.col(name) + F.coalesce(F.col("_earlier")[name], F.lit(0))
 
-    handovers = _handovers(local.where("_closes_slice"), list(carry), list(count), within)
+    # Worked out once, or else every reader of the result would search the stored rows for them again.
+    summaries = _handovers(local.where("_closes_slice"), list(carry), list(count), within)
+    handovers = small_table(rows.sparkSession, summaries.collect(), summaries.schema)
     return (
         local.join(F.broadcast(handovers), [_SLICE, *within], "left")
         .withColumns(
