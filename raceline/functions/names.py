@@ -39,13 +39,13 @@ def leading_season(file_name: Column) -> Column:
 
 def slug(race_name: Column) -> Column:
     """The race's place as it appears in an address: 'Port Zev Grand Prix' gives 'port-zev'."""
-    return F.lower(F.array_join(_place_words(race_name), "-"))
+    return _lower(F.array_join(_place_words(race_name), "-"))
 
 
 def legacy_slug(race_name: Column) -> Column:
     """The older spelling, which keeps spaces and hyphenates only two-letter places: 'port zev', 'q-x'."""
     place = F.array_join(_place_words(race_name), " ")
-    return F.lower(F.regexp_replace(place, r"(?s)\A(.)(.)\z", "$1-$2"))
+    return _lower(F.regexp_replace(place, r"(?s)\A(.)(.)\z", "$1-$2"))
 
 
 def report_paths(season: Column, race_slug: Column) -> Column:
@@ -58,3 +58,8 @@ def report_paths(season: Column, race_slug: Column) -> Column:
 def _place_words(race_name: Column) -> Column:
     words = F.split(race_name, " ")
     return F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(1)))
+
+
+def _lower(text: Column) -> Column:
+    """Lower case by Unicode's own rules. Plain `lower` follows the machine's locale, and Turkish has another 'i'."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")

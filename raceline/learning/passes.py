@@ -20,8 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # No task adds up the sums of more than this many others.
 FAN_IN = 64
-# Up to this many partial sums, each the size of one model's, are collected without a last shuffle.
-MAX_COLLECTED = 48
+# Partial sums that come to no more than this many numbers are collected without a last shuffle.
+MAX_COLLECTED = 8_000_000
 
 Sums = Iterable[tuple[int, np.ndarray]]
 
@@ -34,17 +34,19 @@ def run_pass(
     models: int,
     measure: Callable[[pa.RecordBatch], Sums],
     conclude: Callable[[int, np.ndarray], Any] | None = None,
+    cells: float = math.inf,
 ) -> dict[int, Any]:
     """Add up the arrays that `measure` gives each batch of rows, and return each model's total, or `conclude` of it.
 
     The rows are read by at most `tasks` tasks. Their sums meet in a tree, so neither a task nor the result grows
-    with the number of rows. `conclude` runs in the task where a model's sums end up.
+    with the number of rows. `conclude` runs in the task where a model's sums end up. `cells` is a bound on the size
+    of one array, if the caller knows any.
     """
     parts = rows.coalesce(tasks).mapInArrow(partial(_measure_all, measure), _PART_SCHEMA)
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)
         parts = parts.repartitionById(tasks, "task").mapInArrow(_merge, _PART_SCHEMA)
-    if conclude or tasks * models > MAX_COLLECTED:
+    if conclude or tasks * models * cells > MAX_COLLECTED:
         by_model = parts.repartitionById(min(models, rows.sparkSession.sparkContext.defaultParallelism), "model")
         parts = by_model.mapInArrow(partial(_conclude_all, conclude) if conclude else _merge, _PART_SCHEMA)
     return dict(_totals(_unpack(parts.toArrow().to_batches())))

@@ -1,5 +1,8 @@
 """Race reports: where they may be found and what they say about the weather."""
 
+from datetime import date
+from http import HTTPStatus
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from raceline.functions.names import legacy_slug, report_paths, slug
 from raceline.functions.pages import AIR_TEMP_LABEL, WEATHER_LABEL, answered, celsius, labelled_value
 from raceline.operators.keyed import last_per_key, per_key
 from raceline.plans.ingest.calendar import in_era
+from raceline.settings import SNAPSHOT_DATE
 from raceline.sources.tables import Tables
 
 ADDRESS_KEY = ["series_id", "url_path"]
@@ -77,3 +81,24 @@ def report_weather_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     return reported_weather(in_era(tables.races), tables.report_pages)
+
+
+def report_fetch_worklist(spark: SparkSession, data_dir: str, *, run_date: date = SNAPSHOT_DATE) -> DataFrame:
+    """List the report addresses still worth fetching: those of past races that were never tried or failed in passing.
+
+    An address whose latest fetch was refused or not found is left alone. One shared by several races appears once.
+    """
+    tables, status = Tables(spark, data_dir), F.col("http_status")
+    paths = candidate_paths(in_era(tables.races).where(F.col("race_date") < run_date))
+    reason = (
+        F.when(F.isnull("fetch_id"), "never_fetched")
+        .when(status.isNull(), "timed_out")
+        .when(status == HTTPStatus.TOO_MANY_REQUESTS.value, "throttled")
+        .when(status >= HTTPStatus.INTERNAL_SERVER_ERROR.value, "server_error")
+    )
+    return (
+        per_key(paths, ADDRESS_KEY, F.min("race_id").alias("race_id"))
+        .join(last_per_key(tables.report_pages.drop("html"), ADDRESS_KEY, FETCH_ORDER), ADDRESS_KEY, "left")
+        .select(*ADDRESS_KEY, "race_id", F.col("fetch_id").alias("last_fetch_id"), reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )

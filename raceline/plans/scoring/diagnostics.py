@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raceline.operators.bootstrap import bootstrap_mean
+from raceline.operators.keyed import distinct_keys, join_apart
 from raceline.operators.podium import PLACE_CHANCES
-from raceline.plans.scoring.scores import place_forecasts, scored_races, with_actual
+from raceline.plans.scoring.scores import grid_order_races, place_forecasts, scored_races, with_actual
+from raceline.plans.scoring.selection import SCORE_TOLERANCE
 from raceline.settings import CLASSES
 from raceline.sources.tables import Tables
 
@@ -83,3 +85,25 @@ def score_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a 95% bootstrap interval on each candidate's mean race precision, to see which differences mean anything."""
     intervals = bootstrap_mean(scored_races(Tables(spark, data_dir)), "candidate_id", "weighted_precision")
     return intervals.withColumnsRenamed({"size": "scored_races", "mean": "mean_precision"})
+
+
+def candidate_gain_over_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each candidate with the starting order race by race, to see whether it knows more than the grid does.
+
+    Pairing the scores of one race takes out how hard that race was, so smaller gains show than in separate means.
+    """
+    tables, gain = Tables(spark, data_dir), F.col("weighted_precision") - F.col("grid_precision")
+    forecast = join_apart(tables.race_results, distinct_keys(tables.forecasts, ["race_id"]), ["race_id"], "left_semi")
+    by_grid = grid_order_races(forecast).select("race_id", F.col("weighted_precision").alias("grid_precision"))
+    return (
+        scored_races(tables)
+        .join(by_grid, "race_id")
+        .groupBy("candidate_id")
+        .agg(
+            F.count("*").alias("races"),
+            F.count_if(gain > SCORE_TOLERANCE).alias("better_races"),
+            F.count_if(gain < -SCORE_TOLERANCE).alias("worse_races"),
+            F.avg(gain).alias("mean_gain"),
+            (F.stddev_pop(gain) / F.sqrt(F.count("*"))).alias("standard_error"),
+        )
+    )

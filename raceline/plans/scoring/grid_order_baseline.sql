@@ -1,19 +1,7 @@
--- uses: ordered_results
-WITH lined_up AS (
-    SELECT *, row_number() OVER (
-        PARTITION BY race_id ORDER BY CASE WHEN grid >= 1 THEN grid END NULLS LAST, driver_id, result_id) AS place
-    FROM ordered_results
-), classes AS (
-    SELECT race_id, if(place <= 3, place, 0) AS class, avg((actual = if(place <= 3, place, 0))::INT) AS share_right
-    FROM lined_up
-    GROUP BY ALL
-), scored AS (
-    SELECT series_id, season, round_no, e.race_id, avg(coalesce(share_right, 0)) AS weighted_precision
-    FROM lined_up e
-    LEFT JOIN classes c ON c.race_id = e.race_id AND c.class = e.actual
-    GROUP BY ALL
-)
+-- uses: grid_order_races
 SELECT series_id, season, count(*) AS scored_races, max(round_no) AS last_round,
-       CASE WHEN max(round_no) >= 1 THEN sum(weighted_precision) / max(round_no) END AS score
-FROM scored
+       CASE WHEN max(round_no) >= 1 THEN sum(grid_precision) / max(round_no) END AS score
+FROM grid_order_races
+JOIN races USING (race_id)
+WHERE season >= 2006
 GROUP BY series_id, season

@@ -29,6 +29,21 @@ def scored_races(tables: Tables) -> DataFrame:
     return race_precision(with_actual(place_forecasts(tables.forecasts), tables.race_results), CANDIDATE_RACE)
 
 
+def grid_order_races(results: DataFrame) -> DataFrame:
+    """The counts and weighted precision in every race of the rule that cars finish as they start."""
+    # The further forward, the likelier every place. A pit-lane start has no chance and so ranks last.
+    chance = F.when(F.col("grid") >= 1, -F.col("grid"))
+    entries = results.select(
+        "race_id",
+        "driver_id",
+        "result_id",
+        podium_finish(F.col("finish")).alias("actual"),
+        *(chance.alias(name) for name in PLACE_CHANCES),
+    )
+    placed = assign_podium(entries, ["race_id"], ["driver_id", "result_id"], large=is_hot(entries, "race_id"))
+    return race_precision(placed, ["race_id"])
+
+
 def score_seasons(race_scores: DataFrame, rounds: DataFrame) -> DataFrame:
     """Sum race scores that know their series and season per candidate, given each season's `last_round`."""
     total, races = F.col("precision_sum"), F.col("scored_races")
@@ -73,18 +88,8 @@ def season_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_order_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the rule that the first three on the grid finish in that order: the mark that every model must beat."""
     tables = Tables(spark, data_dir)
-    # The further forward, the likelier every place. A pit-lane start has no chance and so ranks last.
-    chance = F.when(F.col("grid") >= 1, -F.col("grid"))
-    entries = tables.race_results.select(
-        "race_id",
-        "driver_id",
-        "result_id",
-        podium_finish(F.col("finish")).alias("actual"),
-        *(chance.alias(name) for name in PLACE_CHANCES),
-    )
-    placed = assign_podium(entries, ["race_id"], ["driver_id", "result_id"], large=is_hot(entries, "race_id"))
     return (
-        race_precision(placed, ["race_id"])
+        grid_order_races(tables.race_results)
         .join(in_era(tables.races), "race_id")
         .groupBy(*SEASON_KEY)
         .agg(

@@ -69,6 +69,16 @@ def test_slugs_in_both_spellings(check):
     check(names.legacy_slug, "name string", dict(zip(race_names, legacy, strict=True)))
 
 
+def test_slugs_ignore_the_locale(spark, check):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        check(names.slug, "name string", {"ÉVORA ISLAND Grand Prix": "évora-island"})
+    finally:
+        locale.setDefault(usual)
+
+
 def test_a_document_name_gives_back_its_key(check):
     keys = {"2020_A_b.json.json": (2020, "A_b.json"), "2020_.json": (None, None), "2020_A.JSON": (None, None)}
     check(lambda name: F.struct(*names.document_key(name)), "name string", keys)

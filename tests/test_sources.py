@@ -17,7 +17,8 @@ from raceline.sources.versioned import KeyedTable
 from tests.support import assert_same_rows, data_files
 
 # Made up for the tests: text that CSV dialects tend to mangle.
-AWKWARD_TEXT = [None, "", " ", " a ", '"', '""', 'a,"b"', "\\", "\\N", '\\"', "#", "a\nb", "é\U0001f3c1", "null"]
+AWKWARD_TEXT = [None, "", " ", " a ", '"', '""', 'a,"b"', "\\", "\\N", '\\"', "#", "é\U0001f3c1", "null"]
+AWKWARD_TEXT += ["a\nb", "a\rb", "a\r\nb", "\n", "\ta\0b", "\ufeffa"]
 
 
 def test_csv_keeps_every_text_and_digit(spark, tmp_path):
