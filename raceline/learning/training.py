@@ -15,7 +15,8 @@ from raceline.settings import CLASSES
 from raceline.sources.storage import cached
 
 MIN_TASK_ROWS = 6_000
-MAX_TASK_ROWS = 4_000_000
+# The tree learners hold several hundred bytes per row.
+MAX_TASK_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from raceline.plans.features.fills import RACE_ORDER, fill_positions
 from raceline.plans.ingest.calendar import SEASON_KEY, last_rounds
 from raceline.plans.models.serving import fit_serving_model
 from raceline.plans.scoring.scores import CANDIDATE_RACE, place_forecasts, score_seasons, with_actual
-from raceline.sources.storage import is_complete, materialize, output_folder
+from raceline.sources.storage import is_complete, output_folder, store
 from raceline.sources.tables import Tables
 from raceline.streaming.runner import fill_inbox, open_stream, recompute_groups, watch
 
@@ -67,12 +67,14 @@ def stream_race_classification(spark: SparkSession, data_dir: str, *, output_dir
 def stream_season_scores(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep every candidate's season score current as results come in. A late result revises its race's precision.
 
-    Places are settled once, beforehand. A batch is logged only as counts per race and the last round per season.
+    The first run settles all places. A batch is logged only as counts per race and the last round per season.
     """
     tables, job_dir = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/season_scores"
     race = [*CANDIDATE_RACE, *SEASON_KEY]
-    placed = place_forecasts(tables.forecasts).join(tables.races, "race_id")
-    places = materialize(placed.select(*race, "result_id", "predicted"), "places")
+    if not is_complete(spark, f"{job_dir}/places"):
+        placed = place_forecasts(tables.forecasts).join(tables.races, "race_id")
+        store(placed.select(*race, "result_id", "predicted"), f"{job_dir}/places")
+    places = spark.read.parquet(f"{job_dir}/places")
 
     def tally(results: DataFrame) -> DataFrame:
         counts = with_actual(places, results).groupBy(*race).agg(*class_counts())

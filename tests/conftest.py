@@ -18,8 +18,6 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
-            # Jobs on a few rows end before the optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that any result that leans on the session's zone comes out wrong.
             "spark.sql.session.timeZone": "Pacific/Auckland",

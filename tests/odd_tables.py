@@ -9,6 +9,10 @@ import random
 from datetime import date, datetime, timedelta, timezone
 
 HOT_RACE = 1
+# First in the order of all entries and without positions or laps, so that the fills begin with nothing to carry.
+BLANK_RACE = 121
+UPCOMING_RACE = 122
+UNKNOWN_RACE = 999
 
 RACE_NAMES = [
     "Port Zev Grand Prix",
@@ -99,23 +103,27 @@ def _races(chance: random.Random) -> list[tuple]:
         day = date(season, *chance.choice([(5, 1), (5, 1), (5, 2), (7, 1), (7, 2), (9, chance.randint(1, 30))]))
         calendar = (chance.randint(1, 3), season, chance.randint(0, 6), chance.randint(1, 5))
         rows.append((race_id, *calendar, chance.choice(RACE_NAMES), day, chance.choice(CLOCKS)))
-    # First in the order of all entries, so that the fills begin with nothing to carry.
-    return [*rows, (121, 4, 2006, 0, 1, "AAA", date(2006, 1, 1), None)]
+    rows.append((BLANK_RACE, 4, 2006, 0, 1, "AAA", date(2006, 1, 1), None))
+    return [*rows, (UPCOMING_RACE, 1, 2023, 7, 2, "Newly Built Grand Prix", date(2023, 7, 2), None)]
 
 
 def _results(chance: random.Random, races: list[tuple]) -> list[tuple]:
-    cars = {race[0]: chance.choice([0, 0, 1, 2, 5, 7, 9]) for race in races} | {HOT_RACE: 220, 121: 3, 999: 4}
+    cars = {race[0]: chance.choice([0, 0, 1, 2, 5, 7, 9]) for race in races}
+    cars |= {HOT_RACE: 220, BLANK_RACE: 3, UPCOMING_RACE: 0, UNKNOWN_RACE: 4}
     rows = []
     for race_id, count in cars.items():
         for place in range(1, count + 1):
-            finish = None if race_id == 121 else chance.choice(ODD_FINISHES) if chance.random() < 0.3 else str(place)
+            finish = chance.choice(ODD_FINISHES) if chance.random() < 0.3 else str(place)
+            finish = None if race_id == BLANK_RACE else finish
             entry = (race_id, chance.randint(1, 22), chance.randint(1, 6), max(place + chance.randint(-2, 1), 0))
             rows.append((37 * len(rows) - 500, *entry, finish, 50, "\\N", "1:30.000", _moment(chance)))
     return rows
 
 
 def _qualifying(chance: random.Random, races: list[tuple], results: list[tuple]) -> list[tuple]:
-    entries = [result[1:4] for result in results if result[1] != 121 for _ in range(chance.choice([0, 1, 1, 1, 2]))]
+    timed = [result[1:4] for result in results if result[1] != BLANK_RACE]
+    timed += [(UPCOMING_RACE, driver_id, 1) for driver_id in range(1, 23)]
+    entries = [entry for entry in timed for _ in range(chance.choice([0, 1, 1, 1, 2]))]
     entries += [results[0][1:4]] * 150
     entries += [(race[0], chance.randint(1, 6), 1) for race in races if race[2] == 2023 for _ in range(5)]
     chance.shuffle(entries)

@@ -10,6 +10,9 @@ from raceline.learning.classifiers import Forest, Multinomial, PodiumModel, fit_
 from raceline.learning.evaluation import FAIR_TIES
 from raceline.learning.training import training_set
 from raceline.operators.podium import CLASS_CHANCES, PLACE_CHANCES
+from raceline.plans.models.serving import upcoming_features
+from raceline.settings import SNAPSHOT_DATE
+from raceline.sources.tables import Tables
 from tests import brute_force
 from tests.support import assert_same_rows, csv_rows, database, side_by_side, sql_frame
 
@@ -115,6 +118,13 @@ def test_upcoming_races_start_in_qualifying_order(outputs, small_dir, case):
     assert placed.query("predicted > 0")["grid"].mean() < placed.query("predicted == 0")["grid"].mean()
 
 
+def test_cars_without_a_readable_lap_start_last(spark, odd_dir):
+    expected = database(odd_dir).sql(UPCOMING_GRID_SQL).fetchall()
+    assert len(expected) > 10
+    features = upcoming_features(Tables(spark, odd_dir), SNAPSHOT_DATE)
+    assert_same_rows(features.select("result_id", "grid").collect(), expected)
+
+
 def test_the_candidates_are_numbered_with_the_setting_varying_fastest():
     grid = {each.grid_no: (each.model_family, each.variant, each.setting) for each in full_grid()}
     assert list(grid) == list(range(1, 102))

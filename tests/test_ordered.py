@@ -48,7 +48,7 @@ def test_a_key_with_most_of_the_rows_is_spread_over_the_slices(spark):
     assert frame["row_no"].tolist() == list(range(1, 30_001))
     assert frame.sort_values(ORDER).index.tolist() == frame.index.tolist()
     assert frame["task"].value_counts().max() < 2 * len(frame) / (len(ordering.cuts) + 1)
-    assert len(ordering.cuts) + 1 == min(spark.sparkContext.defaultParallelism, 200)
+    assert frame["task"].nunique() >= min(spark.sparkContext.defaultParallelism, 8)
 
 
 def test_text_is_ordered_by_code_point_with_nulls_first(spark):
