@@ -14,7 +14,7 @@ WITH padding AS (
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE padded)))
     UNION ALL SELECT 'race_results', * FROM (SELECT COLUMNS(*)::TEXT FROM race_results UNION ALL BY NAME FROM padding)
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE padded)))
-), judged AS (
+), checked AS (
     SELECT table_name, column_name,
            CASE WHEN padded IS NULL THEN cell IS NULL OR cell IN ('', '\N') END AS missing,
            CASE
@@ -30,5 +30,5 @@ SELECT table_name, column_name, count(missing) AS row_count,
        count(*) FILTER (missing) AS missing_cells,
        count(*) FILTER (NOT missing AND NOT valid) AS invalid_cells,
        count(*) FILTER (NOT missing AND valid) AS stored_values
-FROM judged
+FROM checked
 GROUP BY table_name, column_name

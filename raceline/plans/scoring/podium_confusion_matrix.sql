@@ -1,11 +1,11 @@
--- uses: judged_forecasts
+-- uses: forecasts_with_actual
 WITH cells AS (
     SELECT *, unnest([0, 1, 2, 3]) AS predicted
-    FROM (SELECT candidate_id, unnest([0, 1, 2, 3]) AS actual FROM judged_forecasts GROUP BY candidate_id)
+    FROM (SELECT candidate_id, unnest([0, 1, 2, 3]) AS actual FROM forecasts_with_actual GROUP BY candidate_id)
 ), counted AS (
     SELECT candidate_id, actual, predicted, count(result_id) AS entries
     FROM cells
-    LEFT JOIN judged_forecasts USING (candidate_id, actual, predicted)
+    LEFT JOIN forecasts_with_actual USING (candidate_id, actual, predicted)
     GROUP BY ALL
 )
 SELECT *,

@@ -1,7 +1,7 @@
--- uses: best_score_per_family, judged_forecasts, finite_forecasts
+-- uses: best_score_per_family, forecasts_with_actual, finite_forecasts
 SELECT result_id, candidate_id, series_id, season, round_no, nullif(nullif(driver_code, ''), '\N') AS driver_code,
        actual, predicted, proba_1, proba_2, proba_3
-FROM judged_forecasts
+FROM forecasts_with_actual
 JOIN finite_forecasts USING (candidate_id, result_id, race_id)
 JOIN races USING (race_id)
 LEFT JOIN drivers USING (driver_id)

@@ -15,7 +15,7 @@ T = TypeVar("T")
 # Settings that must be in place before the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # The jobs build wide plans, and noting the Python call site of every column doubles the time that takes.
+    # The jobs build wide plans, and noting the Python call site of every column slows that down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs share most of their stages, so generated code is worth keeping from one to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",

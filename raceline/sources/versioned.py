@@ -7,13 +7,16 @@ invisible, a repeated one takes the place of its twin, and no stored file is eve
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from raceline.session import small_table
 from raceline.sources.storage import complete_children, writer
 
+# A lookup in a sorted log asks for at most this many ranges of values.
+MAX_RANGES = 32
+
 _VERSION = "_version"
 
 
@@ -31,6 +34,11 @@ class BatchLog:
         """The committed batch numbers, ascending."""
         return sorted(self._committed)
 
+    def between(self, after: Sequence[int], last: int) -> list[int]:
+        """The committed batch numbers above all of `after`, up to and including `last`."""
+        floor = max(after, default=-1)
+        return [number for number in self.versions if floor < number <= last]
+
     def append(self, rows: DataFrame, version: int) -> None:
         """Store the rows as batch `version`."""
         path = f"{self.folder}/{version:010d}-{uuid.uuid4().hex[:12]}"
@@ -45,6 +53,46 @@ class BatchLog:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
+class SortedLog:
+    """An append-only table in which earlier rows are found by an integer column without reading them all.
+
+    Files are sorted by that column, so Parquet's statistics skip the parts that a lookup does not ask for. Every
+    `merge_every` batches are merged into one segment, which keeps the files few and their ranges apart.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, column: str, merge_every: int = 32):
+        self.column = column
+        self._merge_every = merge_every
+        self._batches = BatchLog(spark, f"{folder}/batches", schema)
+        self._segments = BatchLog(spark, f"{folder}/segments", schema)
+
+    def append(self, rows: DataFrame, version: int) -> DataFrame:
+        """Store the rows as batch `version`, and return them as stored. Repeating a version changes nothing."""
+        self._batches.append(rows.sortWithinPartitions(self.column), version)
+        unmerged = self._batches.between(self._segments.versions, version)
+        if len(unmerged) >= self._merge_every:
+            merged = self._batches.read(unmerged)
+            # The hash lets the sort spread a hot value over several tasks.
+            self._segments.append(merged.orderBy(self.column, F.xxhash64(*merged.columns)), version)
+        return self._batches.read([version])
+
+    def near(self, rows: DataFrame, last: int) -> DataFrame:
+        """The rows of the batches up to `last` that share a value of the column with `rows`, and some neighbours."""
+        segments = self._segments.between([], last)
+        logged = self._segments.read(segments).unionByName(self._batches.read(self._batches.between(segments, last)))
+        return logged.where(self._ranges_of(rows))
+
+    def _ranges_of(self, rows: DataFrame) -> Column:
+        """Several narrow ranges rather than one, so that a straggler does not pull in everything since its time."""
+        value, span = F.col(self.column), (F.min(self.column), F.max(self.column))
+        low, high = rows.agg(*span).first()
+        if low is None:
+            return F.lit(False)
+        part = F.floor((value.cast("double") - low) / (high - low + 1) * MAX_RANGES)
+        ranges = rows.where(value.isNotNull()).groupBy(part).agg(*span).collect()
+        return F.expr(" OR ".join(f"{self.column} BETWEEN {start} AND {end}" for _, start, end in ranges))
+
+
 class KeyedTable:
     """A table with one row per key, changed by upserts that cost only as much as the rows they bring.
 
@@ -71,14 +119,14 @@ class KeyedTable:
         """Insert or replace rows, at most one per key. Repeating a version changes nothing."""
         stamp = F.lit(version).cast("bigint")
         self._changes.append(rows.withColumn(_VERSION, stamp), version)
-        if len(self._since(self._snapshots.versions[-1:], version)) >= self._snapshot_every:
+        if len(self._changes.between(self._snapshots.versions, version)) >= self._snapshot_every:
             self._snapshots.append(self.read(version).withColumn(_VERSION, stamp), version)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it stood after upsert `version`, by default as it stands now."""
         newest = max(self.versions, default=0) if version is None else version
-        snapshot = [number for number in self._snapshots.versions if number <= newest][-1:]
-        changes = self._since(snapshot, newest)
+        snapshot = self._snapshots.between([], newest)[-1:]
+        changes = self._changes.between(snapshot, newest)
         rows = self._changes.read(changes)
         if snapshot:
             rows = rows.unionByName(self._snapshots.read(snapshot))
@@ -86,6 +134,3 @@ class KeyedTable:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
         return rows.drop(_VERSION, "_age")
-
-    def _since(self, snapshot: Sequence[int], newest: int) -> list[int]:
-        return [number for number in self.versions if max(snapshot, default=-1) < number <= newest]

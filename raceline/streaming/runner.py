@@ -10,14 +10,13 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from raceline.operators.keyed import distinct_keys
 from raceline.session import small_table
 from raceline.sources.storage import is_complete, is_folder, writer
 from raceline.sources.tables import Tables, table_path
-from raceline.sources.versioned import BatchLog, KeyedTable
+from raceline.sources.versioned import KeyedTable, SortedLog
 
 # A backlog is worked off in at least this many batches, none of them larger than `MAX_BATCH_FILES`.
 BACKLOG_BATCHES = 3
@@ -91,19 +90,17 @@ def recompute_groups(
 
     This is for results that depend on a group's whole history. Holding that in a state store would put a hot group
     in one task, so each batch is logged instead, after `condense`, and `compute` runs as an ordinary batch plan
-    over the logged rows of just the groups that the batch touched. The first `group` column should grow with
-    time: its range in the batch is pushed down to the log, which lets the scan skip older files.
+    over the logged rows of just the groups that the batch touched. They are looked up by the first `group`
+    column, which must be an integer and should grow with time.
     """
     spark = stream.sparkSession
-    log = BatchLog(spark, f"{job_dir}/arrivals", condense(small_table(spark, [], stream.schema)).schema)
+    log = SortedLog(spark, f"{job_dir}/arrivals", condense(small_table(spark, [], stream.schema)).schema, group[0])
     table = KeyedTable(spark, f"{job_dir}/table", schema, keys)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        log.append(condense(batch), batch_no)
-        rows = log.read([batch_no])
-        if earlier := [number for number in log.versions if number < batch_no]:
-            span = rows.agg(F.min(group[0]), F.max(group[0])).first()
-            history = log.read(earlier).where(F.col(group[0]).between(*span))
+        rows = log.append(condense(batch), batch_no)
+        if batch_no > 0:
+            history = log.near(rows, batch_no - 1)
             rows = rows.unionByName(history.join(distinct_keys(rows, group), list(group), "left_semi"))
         table.upsert(compute(rows), batch_no)
 

@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
+            # Keeps the working directory off the workers' path, so that they run without a copy of the package.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that any result that leans on the session's zone comes out wrong.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from raceline.learning import boosting
 from raceline.learning.boosting import Boosting, fit_boosted
 from raceline.learning.features import NUMBERS
+from raceline.learning.passes import run_pass
 from raceline.learning.training import training_set
 from raceline.operators.podium import CLASS_CHANCES
 from tests import brute_force
@@ -59,10 +60,17 @@ def test_trees_grown_one_after_another_are_the_greedy_ones(small_sets, monkeypat
             np.testing.assert_allclose(chances(models, training.rows, number), brute_force.softmax(margins), atol=1e-4)
 
 
-def test_the_model_does_not_depend_on_how_the_rows_are_spread(odd_sets):
+def test_neither_the_spread_of_the_rows_nor_losing_cached_ones_changes_the_model(spark, odd_sets, monkeypatch):
+    def pass_after_losing_the_cache(*arguments, **options):
+        for cached in spark._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return run_pass(*arguments, **options)
+
+    settings = [Boosting(trees=5, depth=3)]
     with training_set(odd_sets.train, odd_sets.space) as training:
-        spread = replace(training, rows=training.rows.repartition(5, "result_id"), tasks=5)
-        one, other = (fit_boosted(each, [Boosting(trees=5, depth=3)]) for each in (training, spread))
+        one = fit_boosted(training, settings)
+        monkeypatch.setattr(boosting, "run_pass", pass_after_losing_the_cache)
+        other = fit_boosted(replace(training, rows=training.rows.repartition(5, "result_id"), tasks=5), settings)
     assert [len(tree.levels) for tree in one.ensembles[0].finished] == [3] * 5
     np.testing.assert_array_equal(chances(one, odd_sets.rows), chances(other, odd_sets.rows))
 

@@ -13,8 +13,8 @@ from raceline.sources.csv_files import HeaderError, read_csv, read_csv_text, wri
 from raceline.sources.landing import LANDED_SCHEMA, LandingStore
 from raceline.sources.storage import materialize, scratch_folder, shared_folder, store
 from raceline.sources.tables import Tables
-from raceline.sources.versioned import KeyedTable
-from tests.support import assert_same_rows, data_files
+from raceline.sources.versioned import KeyedTable, SortedLog
+from tests.support import assert_same_rows, data_files, executed_plan
 
 # Made up for the tests: text that CSV dialects tend to mangle.
 AWKWARD_TEXT = [None, "", " ", " a ", '"', '""', 'a,"b"', "\\", "\\N", '\\"', "#", "é\U0001f3c1", "null"]
@@ -82,6 +82,20 @@ def test_a_keyed_table_survives_replays_and_reopening(spark, tmp_path):
     assert not any("changes/0000000001" in path for path in opened().read().inputFiles())
 
 
+def test_a_sorted_log_finds_a_straggler_without_everything_since(spark, tmp_path):
+    def opened() -> SortedLog:
+        return SortedLog(spark, str(tmp_path), "id bigint", "id", merge_every=2)
+
+    for version in (0, 1, 1, 2, 3, 4):
+        opened().append(spark.range(100 * version, 100 * version + 100), version)
+    wanted = small_table(spark, [(3,), (None,), (250,), (399,), (401,)], "id bigint")
+    assert sorted(opened().near(wanted, 4).collect()) == [(3,), (250,), (399,), (400,), (401,)]
+    assert sorted(opened().near(wanted, 2).collect()) == [(3,), (250,)]
+    assert opened().near(wanted.limit(0), 4).isEmpty()
+    assert "PushedFilters: [Or(" in executed_plan(opened().near(wanted, 4))
+    assert not any("batches/0000000003" in path for path in opened().near(wanted, 4).inputFiles())
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = [Path(urlparse(file).path) for file in materialize(spark.range(3), "example").inputFiles()]
     assert files
