@@ -16,12 +16,16 @@ MAX_LISTED_KEYS = 10_000
 
 
 def is_hot(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> Column:
-    """Count the rows of each value of a non-null key now, and return a test that is true for the hot ones.
+    """Count the rows of each value of a key now, and return a test that is true for the hot ones, else false.
 
     If those are too many to list, it is true for all rows. Where it is constant, Spark drops the unused branch.
     """
     hot = rows.groupBy(key).count().where(F.col("count") > hot_rows).take(MAX_LISTED_KEYS + 1)
-    return F.lit(True) if len(hot) > MAX_LISTED_KEYS else F.col(key).isin([row[key] for row in hot])
+    if len(hot) > MAX_LISTED_KEYS:
+        return F.lit(True)
+    values = [row[key] for row in hot]
+    listed = F.col(key).isin([value for value in values if value is not None])
+    return F.isnull(key) | listed if None in values else F.isnotnull(key) & listed
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

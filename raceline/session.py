@@ -19,6 +19,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs share most of their stages, so generated code is worth keeping from one to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars to its session, and a class loader per session slows down compiling that code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -35,7 +37,7 @@ SQL_DEFAULTS = {
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with `SQL_DEFAULTS`, except where `config` or spark-submit says otherwise."""
+    """Start a session with the settings above. `config` overrides any of them, and spark-submit the SQL ones."""
     conf = SparkConf().setAppName("raceline").setAll(list({**STARTUP_SETTINGS, **(config or {})}.items()))
     spark = SparkSession.builder.config(conf=conf.setMaster(master) if master else conf).getOrCreate()
     chosen = spark.sparkContext.getConf()
