@@ -6,23 +6,34 @@ from pyspark.sql import functions as F
 from raceline.sources.storage import materialize
 
 
+def undirected(pairs: DataFrame, first: str, second: str) -> DataFrame:
+    """Each pair as edges (`node`, `neighbour`) in both directions."""
+    directions = [(first, second), (second, first)]
+    edges = [F.struct(F.col(start).alias("node"), F.col(end).alias("neighbour")) for start, end in directions]
+    return pairs.select(F.inline(F.array(*edges)))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges (`node`, `neighbour`), listed in both directions, give each node its `component`'s least node.
 
-    Every step a node takes the least label among its neighbours and the node its own label points to. That
-    shortcut lets labels run down a long chain in far fewer steps than its length.
+    Every step a node takes the least label among its neighbours and the node its own label points to, and a node
+    that was given up as a label learns what took its place. With both shortcuts, the number of steps for a chain
+    grows with the logarithm of its length.
     """
-    labels = edges.groupBy("node").agg(F.least(F.col("node"), F.min("neighbour")).alias("component"))
+    least = F.least(F.col("node"), F.min("neighbour"))
+    labels = edges.groupBy("node").agg(least.alias("component"), least.alias("was"))
     while True:
-        asked = edges.select("node", "neighbour", F.lit(False).alias("own")).unionByName(
-            labels.select("node", F.col("component").alias("neighbour"), F.lit(True).alias("own"))
+        changed = labels.where(F.col("component") != F.col("was"))
+        asked = (
+            edges.select("node", "neighbour", F.lit(False).alias("own"))
+            .union(labels.select("node", "component", F.lit(True)))
+            .union(changed.select("was", "component", F.lit(False)))
         )
-        step = materialize(
-            asked.join(labels.withColumnRenamed("node", "neighbour"), "neighbour")
+        labels = materialize(
+            asked.join(labels.select(F.col("node").alias("neighbour"), "component"), "neighbour")
             .groupBy("node")
             .agg(F.min("component").alias("component"), F.min(F.when(F.col("own"), F.col("neighbour"))).alias("was")),
             "components",
         )
-        labels = step.drop("was")
-        if step.where(F.col("component") != F.col("was")).isEmpty():
-            return labels
+        if labels.where(F.col("component") != F.col("was")).isEmpty():
+            return labels.drop("was")
