@@ -3,41 +3,98 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from raceline.llm.chat import expand_conversations
 from raceline.llm.decontamination import contamination_report
 from raceline.llm.jaccard import jaccard_groups
 from raceline.llm.language_model import score_texts
+from raceline.llm.licences import scan_licences
 from raceline.llm.lines import dedup_lines
+from raceline.llm.neighbours import PivotIndex, quantize
+from raceline.llm.pieces import encode_texts, load_model
+from raceline.llm.pii import BASE_KINDS, find_personal_data
+from raceline.llm.quality import QualityModel, fit_quality_model, score_quality
 from raceline.llm.tables import in_fold, read_table
 
+HELD_OUT_FOLD = 2
+QUALITY_FOLDS = 4
+LANGUAGE_MODEL_FOLDS = 7
+
+
+def chat_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make a training example of every assistant turn, with the turns before it as context."""
+    return expand_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of every document, with a quarter of the labels held out to judge the classifier by."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_quality(docs, fit_without_held_out(docs, read_table(spark, data_dir, "labels")))
+    return scored.select("doc_id", in_fold(HELD_OUT_FOLD, QUALITY_FOLDS).alias("held_out"), "score", "predicted")
+
+
+def fit_without_held_out(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """The quality classifier, learned from the documents and labels outside the held-out fold."""
+    trains = ~in_fold(HELD_OUT_FOLD, QUALITY_FOLDS)
+    return fit_quality_model(docs.where(trains), labels.where(trains))
+
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
     return jaccard_groups(read_table(spark, data_dir, "documents"))
 
 
+def sentence_piece_ids(spark: SparkSession, data_dir: str, *, model_file: str | None = None) -> DataFrame:
+    """Encode every document as SentencePiece ids, and check that decoding them gives its text back."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_texts(docs, load_model(model_file), verify=True)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, *, k: int = 10, query_step: int = 100) -> DataFrame:
+    """Find the exact top k by inner product among all vectors, for each vector whose id is a multiple of the step."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"))
+    return PivotIndex.build(vectors).search(vectors.where(F.col("vec_id") % query_step == 0), k)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's words that lie in a run of ten words from a benchmark item, and name those items."""
+    """Count each document's words that lie in a run of ten words from a benchmark item, and digest those items' ids."""
     report = contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return report.select(
         "doc_id",
         "n_words",
         "n_hit",
         F.size("item_ids").cast("long").alias("n_items"),
-        _digest(F.sort_array(F.col("item_ids").cast("array<string>"))).alias("items_sha256"),
+        F.sha2(listed, 256).alias("items_sha256"),
         "contaminated",
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's personal data as kind:start:end, and count and digest the spans of the four base kinds."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(_spelled(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, BASE_KINDS), digest, _spelled(F.col("spans")).alias("spans"))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with byte and word models learned from six sevenths of the corpus."""
-    return score_texts(read_table(spark, data_dir, "documents"), held_out=in_fold(2, folds=7))
+    return score_texts(read_table(spark, data_dir, "documents"), in_fold(HELD_OUT_FOLD, LANGUAGE_MODEL_FOLDS))
 
 
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's text without the lines that occurred, in like form, earlier in the corpus."""
-    docs = read_table(spark, data_dir, "documents")
-    return dedup_lines(docs.select("doc_id", "text"))
+    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licences that every document states, and what they allow."""
+    return scan_licences(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
 
 
-def _digest(parts: Column) -> Column:
-    return F.sha2(F.array_join(parts, ","), 256)
+def _spelled(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")

@@ -37,14 +37,14 @@ class LineMatching:
             raise ValueError("block_bits must be a multiple of 8 up to 64, and percent from 0 to 100")
 
 
-def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
-    """Remove from `text` every line that has an alike line earlier in the corpus, and count them in `n_removed`.
+def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching(), count_column: str = "n_removed") -> DataFrame:
+    """Remove from `text` every line that has an alike line earlier in the corpus, and count them in a new column.
 
     Lines end at a line feed. Earlier means a lower `doc_id`, with missing ids last, and then a lower position.
     Between different texts under one id, a hash of the text decides. Rows with the same id and text are one document
     and all get its result. Lines without words always stay, and lines of any length are compared whole.
 
-    Every row comes back with its other columns untouched, except that an earlier `n_removed` is replaced. A null text
+    Every row comes back with its other columns untouched, except one named like `count_column`. A null text
     stays null, a text that loses all lines becomes empty, and an empty table gives an empty result.
     """
     texts = keyed_texts(docs)
@@ -65,7 +65,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     return marked.withColumns(
         {
             "text": F.when(removed.isNull(), text).otherwise(_without_lines(text, removed)),
-            "n_removed": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
+            count_column: F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
         }
     ).drop(key, positions)
 
