@@ -65,7 +65,8 @@ class QualityModel(NamedTuple):
 
         def chance(texts: pa.Array) -> pa.Array:
             parts = [text_statistics(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})])]
-            ridge_scores = [self.features(statistics) @ self.weights for statistics in parts]
+            # Rounded so that equal texts tie exactly, wherever they stand in a batch.
+            ridge_scores = [np.round(self.features(statistics) @ self.weights, 9) for statistics in parts]
             return pa.array(np.interp(np.concatenate([[], *ridge_scores]), self.knots, self.chances))
 
         return F.arrow_udf(chance, "double")(text)
