@@ -13,8 +13,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from raceline.catalog import sql_for
+from raceline.learning.features import SLOTS
+from raceline.plans.features.encoding import ModellingSets
 from raceline.sources.tables import SCHEMAS
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "INTEGER[]": "array<int>"}
@@ -42,6 +45,12 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     return str(folder)
 
 
+def with_many_constructors(sets: ModellingSets, count: int = 600) -> ModellingSets:
+    """The same entries dealt among made-up constructors, for models that are unusually wide."""
+    names = F.expr(f"concat('Make ', pmod(hash(result_id), {count}))")
+    return ModellingSets.encode(sets.features.drop(*SLOTS).withColumn("constructor_name", names))
+
+
 def database(data_dir: str, **filters: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view per table, optionally filtered."""
     connection = duckdb.connect()

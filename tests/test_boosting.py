@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from raceline.learning import boosting
-from raceline.learning.boosting import Boosting, fit_boosted
+from raceline.learning.boosting import Boosting, choose_bins, fit_boosted
 from raceline.learning.features import NUMBERS
 from raceline.learning.passes import run_pass
 from raceline.learning.training import training_set
 from raceline.operators.podium import CLASS_CHANCES
 from tests import brute_force
+from tests.support import with_many_constructors
 
 
 def greedy_margins(bins: np.ndarray, labels: np.ndarray, settings: Boosting) -> np.ndarray:
@@ -49,9 +50,8 @@ def chances(models, rows, model_no: int = 0) -> np.ndarray:
     return forecasts.toPandas().sort_values("result_id")[list(CLASS_CHANCES)].to_numpy()
 
 
-def test_trees_grown_one_after_another_are_the_greedy_ones(small_sets, monkeypatch):
-    monkeypatch.setattr(boosting, "PASSES_PER_STORE", 4)
-    settings = [Boosting(0.5, trees=3, depth=2, staggered=False), Boosting(0.3, trees=2, depth=3, staggered=False)]
+def test_the_trees_are_the_greedy_ones(small_sets):
+    settings = [Boosting(0.5, trees=5, depth=2), Boosting(0.3, trees=2, depth=3)]
     with training_set(small_sets.train, small_sets.space) as training:
         models = fit_boosted(training, settings)
         (rows,) = training.rows.toArrow().sort_by("result_id").combine_chunks().to_batches()
@@ -71,11 +71,11 @@ def test_neither_the_spread_of_the_rows_nor_losing_cached_ones_changes_the_model
         one = fit_boosted(training, settings)
         monkeypatch.setattr(boosting, "run_pass", pass_after_losing_the_cache)
         other = fit_boosted(replace(training, rows=training.rows.repartition(5, "result_id"), tasks=5), settings)
-    assert [len(tree.levels) for tree in one.ensembles[0].finished] == [3] * 5
+    assert [len(tree.levels) for tree in one.ensembles[0]] == [3] * 5
     np.testing.assert_array_equal(chances(one, odd_sets.rows), chances(other, odd_sets.rows))
 
 
-def test_staggered_trees_learn_an_interaction_on_held_out_rows(small_sets):
+def test_trees_learn_an_interaction_on_held_out_rows(small_sets):
     busiest = small_sets.rows.groupBy("constructor_slot").count().orderBy(F.desc("count")).first().constructor_slot
     # A made-up label that no single feature reveals.
     label = F.expr(f"int(constructor_slot <=> {busiest}) * 2 + int((grid <= 4) != (constructor_slot <=> {busiest}))")
@@ -84,3 +84,25 @@ def test_staggered_trees_learn_an_interaction_on_held_out_rows(small_sets):
         models = fit_boosted(training, [Boosting(trees=8, depth=3)])
     truth = rows.where(held_out).orderBy("result_id").toPandas()["label"]
     assert np.mean(chances(models, rows.where(held_out)).argmax(axis=1) == truth) == pytest.approx(1, abs=0.01)
+
+
+def test_an_outlier_leaves_the_other_rows_in_their_bins(small_sets):
+    def pressure_bins(rows) -> np.ndarray:
+        with training_set(rows, small_sets.space) as training:
+            (batch,) = training.rows.dropna(subset="pressure").toArrow().sort_by("result_id").to_batches()
+            return choose_bins(training).apply(batch)[NUMBERS.index("pressure")]
+
+    highest = small_sets.train.dropna(subset="label").orderBy(F.desc_nulls_last("pressure")).first().result_id
+    spoilt = small_sets.train.withColumn("pressure", F.expr(f"if(result_id = {highest}, 1e7, pressure)"))
+    before, after = pressure_bins(small_sets.train), pressure_bins(spoilt)
+    assert len(set(before)) > 15 and (before != after).sum() <= 1
+
+
+def test_histograms_spread_over_several_passes_give_the_same_trees(small_sets, monkeypatch):
+    wide, settings = with_many_constructors(small_sets), [Boosting(trees=2, depth=3)]
+    # A made-up label that the very last bins help with.
+    with training_set(wide.train.withColumn("label", F.expr("nvl(weather_slot % 4, label)")), wide.space) as training:
+        at_once = fit_boosted(training, settings)
+        monkeypatch.setattr(boosting, "PASS_CELLS", 1)
+        spread = fit_boosted(training, settings)
+    np.testing.assert_array_equal(chances(at_once, wide.rows), chances(spread, wide.rows))
