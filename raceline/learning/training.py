@@ -14,6 +14,7 @@ from raceline.learning.features import NUMBERS, SLOT_COLUMNS, SLOTS, FeatureSpac
 from raceline.settings import CLASSES
 from raceline.sources.storage import cached
 
+# Up to this many rows take one task. Beyond that, the number of tasks and the rows of each grow alike.
 MIN_TASK_ROWS = 6_000
 # The tree learners hold several hundred bytes per row.
 MAX_TASK_ROWS = 1_000_000
@@ -24,14 +25,19 @@ class Cohorts:
     """Parts of a training set that each get their own scaling and models.
 
     Cohort n learns from the rows whose `key`, an SQL expression, lies in the inclusive range `learns_from[n]`, and
-    forecasts the rows whose key is n. Ranges may overlap without any row being copied.
+    forecasts the rows whose key is n. Ranges may overlap without any row being copied. Without ranges, every key
+    that occurs is a cohort of its own.
     """
 
     key: str
-    learns_from: Mapping[int, tuple[int, int]]
+    learns_from: Mapping[int, tuple[int, int]] | None = None
 
+    def span(self, cohort: int) -> tuple[int, int]:
+        """The lowest and highest key that a cohort learns from."""
+        return (cohort, cohort) if self.learns_from is None else self.learns_from[cohort]
 
-ALL_ROWS = Cohorts("0", {0: (0, 0)})
+
+ALL_ROWS = Cohorts("0")
 
 
 @dataclass(frozen=True)
@@ -55,7 +61,8 @@ class TrainingSet:
 def training_set(encoded: DataFrame, space: FeatureSpace, cohorts: Cohorts = ALL_ROWS) -> Iterator[TrainingSet]:
     """Cache the labelled ones of the encoded rows for as long as models are being fitted.
 
-    They are spread and sorted by result id, so every task gets an equal share and seeded learners repeat themselves.
+    They are spread and sorted by result id over a number of tasks that depends on their count alone. So every task
+    gets an equal share, and seeded learners give the same model on any cluster.
     """
     labelled = encoded.where(F.col("label").isNotNull()).select(
         "result_id", "label", F.expr(cohorts.key).alias("cohort_key"), *NUMBERS, *SLOT_COLUMNS, *SLOTS
@@ -63,15 +70,21 @@ def training_set(encoded: DataFrame, space: FeatureSpace, cohorts: Cohorts = ALL
     count = labelled.count()
     if not count:
         raise ValueError("there are no labelled rows to learn from")
-    busy_tasks = min(encoded.sparkSession.sparkContext.defaultParallelism, count // MIN_TASK_ROWS)
-    tasks = max(busy_tasks, math.ceil(count / MAX_TASK_ROWS))
-    with cached(labelled.repartition(tasks, "result_id").sortWithinPartitions("result_id")) as rows:
+    tasks = math.ceil(max(math.sqrt(count / MIN_TASK_ROWS), count / MAX_TASK_ROWS))
+    with cached(labelled.repartition(tasks, "result_id").sortWithinPartitions("cohort_key", "result_id")) as rows:
         yield TrainingSet(rows, tasks, space, cohorts, _scalings(rows, space, cohorts))
 
 
+def scaling_of(encoded: DataFrame, space: FeatureSpace) -> Scaling | None:
+    """The statistics of any encoded rows, labelled or not; None if there are no rows."""
+    return _scalings(encoded.withColumns({"cohort_key": F.lit(0), "label": F.lit(0)}), space, ALL_ROWS).get(0)
+
+
 def _scalings(rows: DataFrame, space: FeatureSpace, cohorts: Cohorts) -> dict[int, Scaling]:
-    memberships = [F.when(F.col("cohort_key").between(*span), name) for name, span in cohorts.learns_from.items()]
-    members = rows.withColumn("cohort", F.explode(F.array(*memberships))).where(F.col("cohort").isNotNull())
+    members = rows.withColumn("cohort", F.col("cohort_key"))
+    if cohorts.learns_from is not None:
+        memberships = [F.when(F.col("cohort_key").between(*span), name) for name, span in cohorts.learns_from.items()]
+        members = rows.withColumn("cohort", F.explode(F.array(*memberships))).where(F.col("cohort").isNotNull())
     class_rows = F.array(*(F.count_if(F.col("label") == label) for label in CLASSES))
     summaries = members.groupBy("cohort").agg(class_rows, moments(NUMBERS)).collect()
 
@@ -81,5 +94,5 @@ def _scalings(rows: DataFrame, space: FeatureSpace, cohorts: Cohorts) -> dict[in
         ones[cohort][slot] = count
     return {
         cohort: Scaling.of(classes, [n.mean for n in numbers], [n.std for n in numbers], ones[cohort][len(NUMBERS) :])
-        for cohort, classes, numbers in summaries
+        for cohort, classes, numbers in sorted(summaries)
     }

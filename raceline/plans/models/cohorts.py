@@ -1,15 +1,11 @@
 """A model per season and a model per series."""
 
-from functools import reduce
-from itertools import batched
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from raceline.functions.labels import TRAIN, VALIDATION
 from raceline.learning.evaluation import PLACING_COLUMNS, SCORING_COLUMNS, place, score
-from raceline.learning.features import NUMBERS, SLOTS
-from raceline.learning.logistic import MAX_NEWTON_FEATURES, fit_logistic, forecast_by_group
+from raceline.learning.logistic import fit_logistic, forecast_by_group
 from raceline.learning.newton import Recipe
 from raceline.learning.training import Cohorts, training_set
 from raceline.operators.keyed import HOT_ROWS, join_apart, per_key
@@ -18,9 +14,6 @@ from raceline.plans.models.validation import PREDICTION_COLUMNS
 from raceline.session import small_table
 from raceline.sources.storage import materialize
 
-# How many large series share the passes of one distributed fit.
-SERIES_PER_FIT = 128
-
 BACKTEST_SCHEMA = (
     "season int, train_rows bigint, test_rows bigint, test_races bigint, no_podium_score double, score double"
 )
@@ -57,26 +50,24 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, *, c: float = 0.05
 def forecast_per_series(sets: ModellingSets, recipe: Recipe, hot_rows: int = HOT_ROWS) -> DataFrame:
     """The class probabilities that each series' own model gives its validation rows.
 
-    The many ordinary series are each solved in a task. Any too large for that are fitted across the cluster.
+    The many ordinary series are each solved in a task. Those too large for that are fitted across the cluster,
+    all in the same passes.
     """
     learn = (F.col("split") == TRAIN) & F.col("label").isNotNull()
     used = sets.rows.where(learn | (F.col("split") == VALIDATION)).withColumn("learn", learn)
-    # An estimate is enough here: both ways of fitting find the same model.
-    features = len(NUMBERS) + sum(F.hll_sketch_estimate(F.hll_sketch_agg(slot)) for slot in SLOTS)
-    large = ((F.count("*") > hot_rows) | (features > MAX_NEWTON_FEATURES)).alias("large")
+    large = (F.count("*") > hot_rows).alias("large")
     sizes = per_key(used, ["series_id"], F.count_if("learn").alias("train_rows"), large)
     series = materialize(sizes.where(F.col("train_rows") > 0), "series")
     keep = [*PLACING_COLUMNS, "series_id", "train_rows"]
 
     ordinary = join_apart(used, series.where(~F.col("large")), ["series_id"])
-    forecasts = [forecast_by_group(ordinary, "series_id", recipe, keep)]
-    for some in batched(series.where("large").toLocalIterator(), SERIES_PER_FIT):
-        own = used.join(F.broadcast(small_table(used.sparkSession, some, series.schema)), "series_id")
-        cohorts = Cohorts("series_id", {row.series_id: (row.series_id, row.series_id) for row in some})
-        with training_set(own.where("learn"), sets.space, cohorts) as training:
-            models = fit_logistic(training, [recipe])
-        forecasts.append(models.forecast(own.where(~F.col("learn")), keep).drop("model_no"))
-    return reduce(DataFrame.unionByName, forecasts)
+    forecasts = forecast_by_group(ordinary, "series_id", recipe, keep)
+    if series.where("large").isEmpty():
+        return forecasts
+    shared = join_apart(used, series.where("large"), ["series_id"])
+    with training_set(shared.where("learn"), sets.space, Cohorts("series_id")) as training:
+        models = fit_logistic(training, [recipe])
+    return forecasts.unionByName(models.forecast(shared.where(~F.col("learn")), keep).drop("model_no"))
 
 
 def per_series_podium_models(spark: SparkSession, data_dir: str, *, c: float = 0.05) -> DataFrame:

@@ -166,9 +166,11 @@ def test_a_stored_model_gives_the_same_chances_also_for_unseen_categories(odd_se
     assert PodiumModel.load(str(tmp_path / "model")).forecast(rows, ["result_id"]).collect() == before
 
 
-def test_a_forest_repeats_itself_whatever_order_the_rows_come_in(odd_sets):
+def test_a_forest_repeats_itself_whatever_the_order_of_the_rows_and_the_size_of_the_cluster(odd_sets, monkeypatch):
+    monkeypatch.setattr("raceline.learning.training.MIN_TASK_ROWS", 20)
     forecasts = []
-    for rows in (odd_sets.train, odd_sets.train.repartition(3, "driver_id")):
+    for rows, cores in ((odd_sets.train, 2), (odd_sets.train.repartition(3, "driver_id"), 4)):
+        monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", cores)
         with training_set(rows, odd_sets.space) as training:
             models = fit_classifiers(training, [Forest(features_per_split="sqrt", trees=5, depth=3)])
         forecasts.append(models.forecast(odd_sets.validation, ["result_id"]).collect())
