@@ -1,6 +1,11 @@
-"""Keeping a stored feature table current as results, qualifying rows and weather arrive."""
+"""Keeping a stored feature table current as results, qualifying rows and weather arrive.
 
-from datetime import datetime
+Every version of the table is stored with a manifest: a digest of its input rows for each table and day of arrival.
+Comparing manifests shows what is new, whatever time it is stamped with, and tells a repeated refresh from a later one.
+"""
+
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +19,12 @@ from raceline.plans.weather.matching import DATE_KEY, dated
 from raceline.settings import FIRST_SEASON
 from raceline.sources.storage import materialize, output_folder
 from raceline.sources.tables import Tables
-from raceline.sources.versioned import KeyedTable
+from raceline.sources.versioned import BatchLog, KeyedTable
 
 DEFAULT_CUTOFF = datetime(2022, 7, 1)
 ARRIVAL_COLUMNS = {"race_results": "posted_at", "qualifying": "posted_at", "weather_files": "landed_at"}
 
+MANIFEST_SCHEMA = "table_name string, day date, row_count bigint, digest bigint"
 STORED_SCHEMA = (
     "result_id bigint, race_id bigint, driver_id bigint, constructor_id bigint, series_id bigint, season int, "
     "round_no int, race_name string, constructor_name string, driver_code string, grid int, final_position int, "
@@ -37,16 +43,17 @@ def known_before(tables: Tables, cutoff: datetime) -> Tables:
     return tables.replacing(**{name: getattr(tables, name).where(~_arrived(name, cutoff)) for name in ARRIVAL_COLUMNS})
 
 
-def refresh(table: KeyedTable, tables: Tables, since: datetime, version: int) -> DataFrame:
-    """Merge what arrived from `since` on into the table as `version`, and return those rows with `change_kind`.
+def refresh(table: KeyedTable, tables: Tables, days: DataFrame, version: int) -> DataFrame:
+    """Merge the arrivals of some `days` of a manifest into the table as `version`, and return the `change_kind`s.
 
     Fills only run forward, so seasons before the first one touched cannot change. Work starts at the nearest
     earlier season that has both a position and a lap of its own, which is all the fills need to know of the past.
     The comparison is with the table before `version`, so repeating a stopped refresh gives the same outcome.
     """
     stored = table.read(version - 1)
-    touched = _first_touched_season(tables, since)
+    touched = _first_touched_season(tables, days)
     if touched is None:
+        table.upsert(stored.limit(0), version)
         return stored.limit(0).withColumn("change_kind", F.lit("update"))
     season = F.col("season")
     anchors = stored.where(season < touched).agg(
@@ -75,32 +82,51 @@ def refresh(table: KeyedTable, tables: Tables, since: datetime, version: int) ->
 
 
 def feature_table_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    cutoff: datetime = DEFAULT_CUTOFF,
-    version: int = 1,
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Merge the rows that arrived from the cutoff on into the stored feature table, and list inserts and updates.
+    """Merge all that has arrived since the last refresh into the stored feature table, and list inserts and updates.
 
     If no table is stored yet, it is first built from the rows before the cutoff. Updates include old rows whose
-    filled values move because a late row now precedes them. Give each later refresh the next `version`.
+    filled values move because a late row now precedes them. Run again on the same input, it repeats its last report
+    and leaves the table's rows as they are.
     """
-    tables, table = Tables(spark, data_dir), current_features(spark, output_folder(spark, output_dir))
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    table, manifests = current_features(spark, folder), BatchLog(spark, f"{folder}/arrival_manifests", MANIFEST_SCHEMA)
     if not table.versions:
+        manifests.append(_manifest(known_before(tables, cutoff)), 0)
         table.upsert(feature_rows(known_before(tables, cutoff)), 0)
-    return refresh(table, tables, cutoff, version).select(
+    manifest, last = materialize(_manifest(tables), "manifest"), table.versions[-1]
+    version = last if last and manifest.subtract(manifests.read([last])).isEmpty() else last + 1
+    # The manifest goes first: it counts only once its version of the table has been committed too.
+    manifests.append(manifest, version)
+    return refresh(table, tables, manifest.subtract(manifests.read([version - 1])), version).select(
         "result_id", "change_kind", "race_id", "season", "final_position", *LAPS, "temp", "weather_desc"
     )
 
 
+def _manifest(tables: Tables) -> DataFrame:
+    def by_day(name: str) -> DataFrame:
+        rows = getattr(tables, name)
+        days = rows.groupBy(F.lit(name).alias("table_name"), _arrival_day(name).alias("day"))
+        return days.agg(F.count("*").alias("row_count"), F.bit_xor(F.xxhash64(*rows.columns)).alias("digest"))
+
+    return reduce(DataFrame.union, map(by_day, ARRIVAL_COLUMNS))
+
+
+def _arrival_day(table_name: str) -> Column:
+    return F.coalesce(F.col(ARRIVAL_COLUMNS[table_name]).cast("date"), F.lit(date(1970, 1, 1)))
+
+
 def _arrived(table_name: str, since: datetime) -> Column:
     return F.col(ARRIVAL_COLUMNS[table_name]) >= F.lit(since.isoformat()).cast("timestamp_ntz")
 
 
-def _first_touched_season(tables: Tables, since: datetime) -> int | None:
-    results, qualifying, files = (getattr(tables, name).where(_arrived(name, since)) for name in ARRIVAL_COLUMNS)
+def _first_touched_season(tables: Tables, days: DataFrame) -> int | None:
+    def arrivals(name: str) -> DataFrame:
+        own = days.where(F.col("table_name") == name)
+        return getattr(tables, name).join(own, _arrival_day(name) == own["day"], "left_semi")
+
+    results, qualifying, files = map(arrivals, ARRIVAL_COLUMNS)
     races = dated(in_era(tables.races), "season")
     posted = results.select("race_id").union(qualifying.select("race_id")).distinct()
     observed = distinct_keys(flatten(files), DATE_KEY)

@@ -1,7 +1,7 @@
 """Parquet tables that grow by numbered batches, for jobs that may be stopped and replayed at any point.
 
 Every write goes to a folder of its own and counts once Spark has committed it. A stopped write is therefore
-invisible, a repeated one takes the place of its twin, and no stored file is ever changed.
+invisible, a repeated one takes the place of the earlier attempt, and no stored file is ever changed.
 """
 
 import uuid
@@ -20,6 +20,20 @@ MAX_RANGES = 32
 _VERSION = "_version"
 
 
+def near_values_of(rows: DataFrame, column: str) -> Column:
+    """A filter for the rows' values of an integer column and some neighbours, which lets a sorted table skip files.
+
+    It has several narrow ranges rather than one, so that a straggler does not pull in everything since its time.
+    """
+    value, span = F.col(column), (F.min(column), F.max(column))
+    low, high = rows.agg(*span).first()
+    if low is None:
+        return F.lit(False)
+    part = F.floor((value.cast("double") - low) / (high - low + 1) * MAX_RANGES)
+    ranges = rows.where(value.isNotNull()).groupBy(part).agg(*span).collect()
+    return F.expr(" OR ".join(f"{column} BETWEEN {start} AND {end}" for _, start, end in ranges))
+
+
 class BatchLog:
     """An append-only table in which each batch number is stored once."""
 
@@ -40,8 +54,11 @@ class BatchLog:
         return [number for number in self.versions if floor < number <= last]
 
     def append(self, rows: DataFrame, version: int) -> None:
-        """Store the rows as batch `version`."""
-        path = f"{self.folder}/{version:010d}-{uuid.uuid4().hex[:12]}"
+        """Store the rows as batch `version`, in place of any stored under that number."""
+        earlier = self._committed.get(version)
+        attempt = int(earlier.split("-")[-2]) + 1 if earlier else 0
+        # Names sort by version and attempt. The random end keeps clear of what a stopped write has left.
+        path = f"{self.folder}/{version:010d}-{attempt:06d}-{uuid.uuid4().hex[:12]}"
         writer(rows.select(*self.schema.names)).parquet(path)
         self._committed[version] = path
 
@@ -67,9 +84,9 @@ class SortedLog:
         self._segments = BatchLog(spark, f"{folder}/segments", schema)
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:
-        """Store the rows as batch `version`, and return them as stored. Repeating a version changes nothing."""
+        """Store the rows as batch `version`, and return them as stored. The newest version may be repeated."""
         self._batches.append(rows.sortWithinPartitions(self.column), version)
-        unmerged = self._batches.between(self._segments.versions, version)
+        unmerged = self._batches.between(self._segments.between([], version - 1), version)
         if len(unmerged) >= self._merge_every:
             merged = self._batches.read(unmerged)
             # The hash lets the sort spread a hot value over several tasks.
@@ -80,17 +97,7 @@ class SortedLog:
         """The rows of the batches up to `last` that share a value of the column with `rows`, and some neighbours."""
         segments = self._segments.between([], last)
         logged = self._segments.read(segments).unionByName(self._batches.read(self._batches.between(segments, last)))
-        return logged.where(self._ranges_of(rows))
-
-    def _ranges_of(self, rows: DataFrame) -> Column:
-        """Several narrow ranges rather than one, so that a straggler does not pull in everything since its time."""
-        value, span = F.col(self.column), (F.min(self.column), F.max(self.column))
-        low, high = rows.agg(*span).first()
-        if low is None:
-            return F.lit(False)
-        part = F.floor((value.cast("double") - low) / (high - low + 1) * MAX_RANGES)
-        ranges = rows.where(value.isNotNull()).groupBy(part).agg(*span).collect()
-        return F.expr(" OR ".join(f"{self.column} BETWEEN {start} AND {end}" for _, start, end in ranges))
+        return logged.where(near_values_of(rows, self.column))
 
 
 class KeyedTable:
@@ -116,16 +123,19 @@ class KeyedTable:
         return self._changes.versions
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert or replace rows, at most one per key. Repeating a version changes nothing."""
+        """Insert or replace rows, at most one per key. Repeating the newest version replaces its rows."""
         stamp = F.lit(version).cast("bigint")
         self._changes.append(rows.withColumn(_VERSION, stamp), version)
-        if len(self._changes.between(self._snapshots.versions, version)) >= self._snapshot_every:
-            self._snapshots.append(self.read(version).withColumn(_VERSION, stamp), version)
+        snapshot = self._snapshots.between([], version - 1)[-1:]
+        if len(self._changes.between(snapshot, version)) >= self._snapshot_every:
+            self._snapshots.append(self._merge(snapshot, version).withColumn(_VERSION, stamp), version)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it stood after upsert `version`, by default as it stands now."""
         newest = max(self.versions, default=0) if version is None else version
-        snapshot = self._snapshots.between([], newest)[-1:]
+        return self._merge(self._snapshots.between([], newest)[-1:], newest)
+
+    def _merge(self, snapshot: Sequence[int], newest: int) -> DataFrame:
         changes = self._changes.between(snapshot, newest)
         rows = self._changes.read(changes)
         if snapshot:
