@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from raceline.sources.storage import partition_writer, writer
@@ -17,6 +18,8 @@ _DIALECT = {
 # Null is written as an empty cell and empty text as "". The reader tells them apart only if its
 # word for null is something else, so it gets a word that no cell holds.
 _READING = {**_DIALECT, "nullValue": "\ufffenull\ufffe", "enforceSchema": False, "mode": "FAILFAST"}
+# If more files than this have line breaks inside cells, all files are read as if they had.
+MAX_LISTED_FILES = 10_000
 
 
 class HeaderError(ValueError):
@@ -34,18 +37,31 @@ def write_csv_folders(rows: DataFrame, path: str, by: Sequence[str], keep_others
     (folders if keep_others else folders.option("partitionOverwriteMode", "static")).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read files whose headers match the schema; any other header, or a broken line, fails the read.
 
-    Cells may hold line breaks, at the price of one task per file. Turn `line_breaks` off to split huge files.
+    Files are split over many tasks. Only one with a line break inside a cell must be read by a single task, and a
+    quick look at the lines finds those: the cell leaves an odd number of quotes on its first line.
     """
-    return spark.read.schema(schema).options(**_READING, multiLine=line_breaks).csv(path)
 
+    def read(line_breaks: bool) -> DataFrame:
+        return spark.read.schema(schema).options(**_READING, multiLine=line_breaks).csv(path)
 
-def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    file, line = F.col("_metadata.file_path"), F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    # The parser would also drop a byte order mark from a cell that happens to open a split.
+    unsplittable = (quotes % 2 == 1) | line.startswith("\ufeff")
+    broken = spark.read.text(path).where(unsplittable).select(file).distinct().take(MAX_LISTED_FILES + 1)
+    if not 0 < len(broken) <= MAX_LISTED_FILES:
+        return read(line_breaks=bool(broken))
+    is_broken = file.isin([name for (name,) in broken])
+    return read(line_breaks=False).where(~is_broken).union(read(line_breaks=True).where(is_broken))
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read every column that the header names, as unparsed text."""
     header = spark.read.options(**_DIALECT).csv(path).columns
-    return read_csv(spark, path, StructType([StructField(name, StringType()) for name in header]), line_breaks)
+    return read_csv(spark, path, StructType([StructField(name, StringType()) for name in header]))
 
 
 def require_columns(cells: DataFrame, columns: Sequence[str], source: str) -> DataFrame:

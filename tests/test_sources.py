@@ -14,7 +14,7 @@ from raceline.sources.landing import LANDED_SCHEMA, LandingStore
 from raceline.sources.storage import materialize, scratch_folder, shared_folder, store
 from raceline.sources.tables import Tables
 from raceline.sources.versioned import KeyedTable, SortedLog
-from tests.support import assert_same_rows, data_files, executed_plan
+from tests.support import assert_same_rows, configured, data_files, executed_plan
 
 # Made up for the tests: text that CSV dialects tend to mangle.
 AWKWARD_TEXT = [None, "", " ", " a ", '"', '""', 'a,"b"', "\\", "\\N", '\\"', "#", "é\U0001f3c1", "null"]
@@ -29,6 +29,19 @@ def test_csv_keeps_every_text_and_digit(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "table"), table.schema).collect(), rows)
 
 
+def test_a_large_file_is_split_unless_it_has_line_breaks_in_cells(spark, tmp_path):
+    plain = [text for text in AWKWARD_TEXT if not set("\n\r\ufeff") & set(text or "")]
+    parts = [[(text, n) for n, text in enumerate(texts)] for texts in (plain * 300, ["a\nb"] * 3_000, ["\ufeffa"] * 3_000)]
+    files = [small_table(spark, rows, "text string, number int").coalesce(1) for rows in parts]
+    for name, file in zip("abc", files):
+        write_csv(file, str(tmp_path / f"part={name}"))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        read = read_csv(spark, str(tmp_path), files[0].schema).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert_same_rows([row[:2] for row in read], sum(parts, []))
+    split, *whole = (len({row.task for row in read if row.part == name}) for name in "abc")
+    assert split > 4 and whole == [1, 1]
+
+
 def test_a_header_that_lacks_a_column_fails_the_load(spark, tmp_path):
     (tmp_path / "drivers.csv").write_text("driver_id,driver_code,full_name\n1,ABC,A\n")
     with pytest.raises(HeaderError, match="lacks dob"):
@@ -82,6 +95,16 @@ def test_a_keyed_table_survives_replays_and_reopening(spark, tmp_path):
     assert not any("changes/0000000001" in path for path in opened().read().inputFiles())
 
 
+def test_the_later_write_of_a_version_counts_also_in_its_snapshot(spark, tmp_path):
+    def opened() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], snapshot_every=2)
+
+    for version in (0, 1):
+        for attempt in range(5):
+            opened().upsert(small_table(spark, [(version, attempt)], "key int, value int"), version)
+            assert dict(opened().read().collect()) == {0: 4} | {version: attempt}
+
+
 def test_a_sorted_log_finds_a_straggler_without_everything_since(spark, tmp_path):
     def opened() -> SortedLog:
         return SortedLog(spark, str(tmp_path), "id bigint", "id", merge_every=2)
