@@ -19,7 +19,7 @@ DOCUMENT_SCHEMA = """struct<
     >>
 >"""
 
-_END_MARK = "end of body"
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
@@ -27,10 +27,16 @@ def parse_documents(files: DataFrame) -> DataFrame:
 
     Whatever is absent or wrongly typed gives null, and no body can fail the job. `well_formed` says whether the
     body is one whole JSON object and `observations` is the length of its list. Works on streams too.
+
+    JSON allows a key to be repeated, and then the last value counts. Spark accepts that only by a setting of the
+    session, which is therefore turned on.
     """
+    files.sparkSession.conf.set(REPEATED_KEYS_SETTING, "true")
     # Spark's parser stops after the first value. Inside a list, followed by a mark, trailing rubbish is noticed.
-    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get("_listed", "$[1]", "string") == _END_MARK
+    # The mark is the body's own hash, which the body cannot contain.
+    mark = F.md5("body")
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), mark, F.lit('"]')))
+    is_whole = F.try_variant_get("_listed", "$[1]", "string") == mark
     parsed = F.when(is_whole, F.try_variant_get("_listed", "$[0]", DOCUMENT_SCHEMA))
     document = F.col("_document")
     first = F.get(document["data"], 0)

@@ -27,6 +27,15 @@ def test_only_the_first_observation_counts_and_only_if_well_typed(spark, tmp_pat
     assert_same_rows(flat.collect(), [observed, (1, 1, *[None] * 11)])
 
 
+def test_repeated_keys_are_json_but_text_after_the_object_is_not(spark, tmp_path):
+    # Made-up documents; the last three try to pass off what follows the object as the end of a list.
+    bodies = ['{"lat": 1, "tz": "a", "tz": "a"}', '{"lat": 1, "lat": 2}', '{"lat": 1},"end of body"']
+    bodies += ['{"lat": 1},"end of body"] and more', '{"lat": 1}]']
+    files = [(n, 1, f"{n}.json", datetime(2020, 1, 1), body) for n, body in enumerate(bodies)]
+    flat = weather_documents_flat(spark.newSession(), write_tables(tmp_path, {"weather_files": files}))
+    assert [row.lat for row in flat.orderBy("file_id").collect()] == [1.0, 2.0, None, None, None]
+
+
 def test_without_a_run_date_races_before_today_are_pending(spark, tmp_path):
     races = [(days, 1, 2020, 1, 1, f"Race {days}", today() + timedelta(days), "12:00:00") for days in (-1, 0, 1)]
     tables = Tables(spark, write_tables(tmp_path, {"races": races}))
@@ -52,7 +61,7 @@ def test_live_requests_are_retried_only_while_they_may_pass(spark, tmp_path):
         query = {name: value for name, (value,) in parse_qs(urlparse(url).query).items()}
         assert (query["appid"], query["dt"]) == ("made-up-key", "1577880000")
         calls[url] = calls.get(url, 0) + 1
-        status = {"1.0": [200], "2.0": [429, None, 200], "3.0": [401], "4.0": [500] * 3}[query["lat"]][calls[url] - 1]
+        status = {"1.0": [200], "2.0": [429, None, 200], "3.0": [404], "4.0": [500] * 3}[query["lat"]][calls[url] - 1]
         return status, f'{{"lat": {query["lat"]}}}'
 
     # The address and key are made up for the test, and nothing is sent.
@@ -63,12 +72,36 @@ def test_live_requests_are_retried_only_while_they_may_pass(spark, tmp_path):
     }
     landing = LandingStore(spark, str(tmp_path))
     outcomes = fetch_live(Tables(spark, write_tables(tmp_path / "tables", rows)), landing, service)
-    expected = [("landed", 1, 200), ("landed", 3, 200), ("failed", 1, 401), ("failed", 3, 500), ("unsendable", 0, None)]
+    expected = [("landed", 1, 200), ("landed", 3, 200), ("failed", 1, 404), ("failed", 3, 500), ("unsendable", 0, None)]
     assert outcomes.orderBy("race_id").select("outcome", "replies", "http_status").collect() == expected
     assert sorted(row.body for row in landing.read().collect()) == ['{"lat": 1.0}', '{"lat": 2.0}']
     assert "made-up-key" not in repr(service)
 
 
+def test_a_refused_key_ends_the_fetch_and_what_has_landed_is_not_asked_for_again(spark, tmp_path):
+    calls = tmp_path / "calls"
+
+    def service(allowed: int) -> WeatherService:
+        def get(url: str, timeout: float) -> tuple:
+            with calls.open("a") as log:
+                log.write(".")
+            return (200, "{}") if calls.stat().st_size <= allowed else (401, None)
+
+        # The address and key are made up for the test, and nothing is sent.
+        return WeatherService("https://weather.invalid", "made-up-key", connections=1, chunk_requests=4, get=get)
+
+    rows = {
+        "circuits": [(n, "Ring", float(n), 0.0) for n in range(12)],
+        "races": [(n, 1, 2020, n, n, f"Race {n}", date(2020, 1, 1), "12:00:00") for n in range(12)],
+    }
+    tables, landing = Tables(spark, write_tables(tmp_path / "tables", rows)), LandingStore(spark, str(tmp_path))
+    with pytest.raises(PermissionError, match="refused"):
+        fetch_live(tables, landing, service(allowed=7))
+    assert (landing.read().count(), calls.stat().st_size) == (7, 8)
+    fetch_live(tables, landing, service(allowed=100))
+    assert (landing.read().count(), calls.stat().st_size) == (12, 13)
+
+
 def test_without_a_key_the_live_fetch_is_a_dry_run(spark, odd_dir, tmp_path, monkeypatch):
     for variable in (ENDPOINT_VARIABLE, KEY_VARIABLE):
         monkeypatch.delenv(variable, raising=False)
