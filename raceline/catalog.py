@@ -7,6 +7,7 @@ import pkgutil
 import re
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,10 +22,15 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            found.update(inspect.getmembers(importlib.import_module(module.name), _is_job))
+            found.update(jobs_in(importlib.import_module(module.name)))
     return dict(sorted(found.items()))
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of one module by name."""
+    return dict(inspect.getmembers(module, _is_job))
+
+
 @functools.cache
 def sql_files() -> dict[str, Path]:
     """The `.sql` files that stand beside the jobs, by the name of what they compute."""

@@ -4,58 +4,65 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from raceline.catalog import jobs
 from raceline.functions.clock import today
+from raceline.plans.from_export import predict_from_export
 from raceline.plans.ingest.single_series import import_series
 from raceline.session import build_session
 from raceline.sources.storage import release_run_folder
 
-IMPORT_COMMAND = "import_series"
+# What the folders that commands take in order are for.
+FOLDERS = {
+    "data_dir": "the folder of the tables",
+    "export_dir": "the folder of the six CSV files",
+    "output_dir": "the folder to store the outputs under",
+}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A subcommand per job, whose options are the job's keyword parameters."""
-    parser = argparse.ArgumentParser(prog="raceline", description="Run a race analytics job on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    for name, job in jobs().items():
-        command = _add_command(commands, name, job)
-        command.add_argument("data_dir", help="the folder of the input tables")
-        command.add_argument("--save", metavar="PATH", help="store the result as Parquet at a new path")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
-        for parameter in inspect.signature(job).parameters.values():
+def commands() -> dict[str, Callable]:
+    """Every job, and the two commands that start from a user's own export."""
+    return jobs() | {function.__name__: function for function in (import_series, predict_from_export)}
+
+
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A subcommand per function. Its parameters after the session are arguments, its keyword parameters options."""
+    parser = argparse.ArgumentParser(prog="raceline", description="Run a job on Spark.")
+    subcommands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, function in (offered or commands()).items():
+        command = _add_command(subcommands, name, function)
+        command.set_defaults(function=function)
+        signature = inspect.signature(function)
+        for parameter in list(signature.parameters.values())[1:]:
             if parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter)
-
-    command = _add_command(commands, IMPORT_COMMAND, import_series)
-    command.add_argument("export_dir", help="the folder of the six CSV files")
-    command.add_argument("data_dir", help="the folder to store the tables in")
-    command.add_argument("--weather-dir", help="the folder of the landed weather documents")
+            else:
+                command.add_argument(parameter.name, help=FOLDERS[parameter.name])
+        if signature.return_annotation is DataFrame:
+            command.add_argument("--save", metavar="PATH", help="store the result as Parquet at a new path")
+            command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
     return parser
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Carry out a parsed command."""
     options = vars(arguments).copy()
-    command = options.pop("command")
-    if command == IMPORT_COMMAND:
-        import_series(spark, **options)
-        return
-    save, show = options.pop("save"), options.pop("show")
-    result = jobs()[command](spark, **options)
+    function, save, show = options.pop("function"), options.pop("save", None), options.pop("show", 0)
+    result = function(spark, **options)
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)
-    result.show(show, truncate=40)
+    if show:
+        result.show(show, truncate=40)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
     """Parse the command line, run it in a session of its own and clear away that session's intermediate tables."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(offered).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("raceline").setLevel(logging.INFO)
     with build_session() as spark:
@@ -65,16 +72,16 @@ def main(argv: Sequence[str] | None = None) -> None:
             release_run_folder(spark)
 
 
-def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
+def _add_command(parsers, name: str, function: Callable) -> argparse.ArgumentParser:
     description = inspect.getdoc(function)
-    return commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+    return parsers.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = f"--{parameter.name.replace('_', '-')}"
     kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
     if parameter.name == "output_dir":
-        command.add_argument(flag, required=True, help="the folder to store the job's outputs under")
+        command.add_argument(flag, required=True, help=FOLDERS[parameter.name])
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     else:
