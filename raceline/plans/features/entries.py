@@ -54,14 +54,15 @@ def first_laps(qualifying: DataFrame) -> DataFrame:
 def join_entries(tables: Tables, races: DataFrame, laps: DataFrame) -> DataFrame:
     """One row per result of the `races`, given one row of `laps` per entry.
 
-    The races bring their weather along, so the largest table is shuffled by race only once.
+    The races bring their weather along, so the largest table is shuffled by race only once. They come last, so that
+    the other joins move narrow rows.
     """
     return (
         tables.race_results.select("result_id", *ENTRY_KEY, "grid", "finish")
-        .join(races.select("race_id", *RACE_COLUMNS, *WEATHER_VALUES), "race_id")
         .join(laps, ENTRY_KEY, "left")
         .join(tables.drivers.select("driver_id", "driver_code", "dob"), "driver_id", "left")
         .join(tables.constructors, "constructor_id", "left")
+        .join(races.select("race_id", *RACE_COLUMNS, *WEATHER_VALUES), "race_id")
         .withColumns({name: unmarked(F.col(name)) for name in ("finish", "driver_code", "dob")})
     )
 
