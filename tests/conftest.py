@@ -38,12 +38,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -66,6 +66,12 @@ def odd_sets(spark, odd_dir, tmp_path_factory) -> ModellingSets:
     return _stored_sets(spark, odd_dir, str(tmp_path_factory.mktemp("odd-sets")))
 
 
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 def _stored_sets(spark, data_dir: str, folder: str) -> ModellingSets:
     ModellingSets.build(spark, data_dir).write(folder)
     return ModellingSets.read(spark, folder)
