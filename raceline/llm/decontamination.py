@@ -9,7 +9,6 @@ Length and positional bounds thin out those candidates, and the words themselves
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +36,12 @@ from raceline.llm.frames import (
     map_texts,
     workspace,
 )
+from raceline.llm.sieve import Sieve
 from raceline.operators.keyed import distinct_keys, per_key
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# The bitmap that tasks sift shingles with has this many bits per shingle, up to a fixed size. A fuller bitmap only
-# lets more rows through to the join.
+# Every shingle of the corpus is sifted, so the sieves are made sparse enough to pass one stranger in a thousand.
 SIEVE_BITS_PER_SHINGLE = 1024
-MAX_SIEVE_BITS = 1 << 27
 
 _PROBES_SCHEMA = (
     "n_words long, probes array<struct<token long, position long, support long, context_start long, context string>>"
@@ -103,24 +101,6 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, matching: PassageMatchi
     return docs.join(contaminated, document_key(docs) == contaminated["key"], "left_anti")
 
 
-class _Sieve(NamedTuple):
-    """A bitmap that passes every token it was built from and few others."""
-
-    cells: np.ndarray
-
-    def passes(self, tokens: np.ndarray) -> np.ndarray:
-        return (self.cells[tokens >> 6 & (len(self.cells) - 1)] >> (tokens & 63) & 1).astype(bool)
-
-
-def _build_sieve(tokens: DataFrame) -> _Sieve:
-    bits = min(MAX_SIEVE_BITS, 1 << (SIEVE_BITS_PER_SHINGLE * (tokens.count() + 1)).bit_length())
-    cells = np.zeros(bits // 64, np.int64)
-    cell = F.shiftright("token", 6).bitwiseAND(len(cells) - 1).alias("cell")
-    filled = tokens.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, int(token & 63))) AS bits")).toArrow()
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return _Sieve(cells)
-
-
 def _match(docs: DataFrame, items: DataFrame, matching: PassageMatching) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Every row's number of words, the matching windows, and the items that each passage comes from."""
     texts = keyed_texts(docs)
@@ -132,10 +112,10 @@ def _match(docs: DataFrame, items: DataFrame, matching: PassageMatching) -> tupl
         listed = tokenized.select("passage", "size", "width", F.posexplode("tokens").alias("offset", "token"))
         shingles = save(listed.groupBy("passage", "size", "width", "token").agg(F.min("offset").alias("offset")), "all")
         widths, reach = shingles.select(F.collect_set("width"), F.max(F.col("size") - F.col("width"))).first()
-        known = _build_sieve(shingles)
+        known = Sieve.of(shingles, "token", SIEVE_BITS_PER_SHINGLE)
 
         prefixes = _prefixes(shingles, texts, partial(_count_known, widths, known), matching, save)
-        probe = partial(_probes, widths, reach or 0, known, _build_sieve(prefixes))
+        probe = partial(_probes, widths, reach or 0, known, Sieve.of(prefixes, "token", SIEVE_BITS_PER_SHINGLE))
         probed = save(map_texts(texts, probe, _PROBES_SCHEMA), "probes")
         candidates = probed.select("key", "n_words", F.inline("probes")).join(prefixes, "token")
         matches = keep(_verify(_bound(candidates, matching), matching), "benchmark-matches")
@@ -223,7 +203,7 @@ def _passage_tokens(shingle_words: int, passages: pa.Array) -> dict:
     return {"size": sizes, "width": widths, "tokens": lists(offsets_of(counts), tokens)}
 
 
-def _known_shingles(words: Words, widths: list[int], known: _Sieve) -> np.ndarray:
+def _known_shingles(words: Words, widths: list[int], known: Sieve) -> np.ndarray:
     """The place among all words, the text and the token of every shingle that passes the sieve, ordered by place."""
     word_hashes, found = words.hashes(), [np.zeros((3, 0), np.int64)]
     for width in widths:
@@ -235,13 +215,13 @@ def _known_shingles(words: Words, widths: list[int], known: _Sieve) -> np.ndarra
     return together[:, np.argsort(together[0], kind="stable")]
 
 
-def _count_known(widths: list[int], known: _Sieve, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_known(widths: list[int], known: Sieve, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         _, _, tokens = _known_shingles(split_words(chunk["text"], BETWEEN_PUNCTUATION), widths, known)
         yield pa.record_batch(list(np.unique(tokens, return_counts=True)), ["token", "uses"])
 
 
-def _probes(widths: list[int], reach: int, known: _Sieve, prefixes: _Sieve, texts: pa.Array) -> dict:
+def _probes(widths: list[int], reach: int, known: Sieve, prefixes: Sieve, texts: pa.Array) -> dict:
     """Each place of a prefix shingle, the words that a window over it could span, and the known shingles there."""
     words = split_words(texts, BETWEEN_PUNCTUATION)
     shingles = _known_shingles(words, widths, known)
