@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from raceline.operators.keyed import per_key
 from raceline.sources.storage import materialize
 
 
@@ -21,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     grows with the logarithm of its length.
     """
     least = F.least(F.col("node"), F.min("neighbour"))
-    labels = edges.groupBy("node").agg(least.alias("component"), least.alias("was"))
+    labels = per_key(edges, ["node"], least.alias("component"), least.alias("was"))
     while True:
         changed = labels.where(F.col("component") != F.col("was"))
         asked = (

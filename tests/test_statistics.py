@@ -7,9 +7,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from raceline.operators import components
 from raceline.operators.bootstrap import bootstrap_mean
-from raceline.operators.components import connected_components
+from raceline.operators.components import connected_components, undirected
 from raceline.operators.correlation import correlate
+from raceline.operators.quantiles import exact_quantiles
 from raceline.plans.features.correlation import (
     correlated_feature_groups,
     feature_correlation_matrix,
@@ -18,7 +20,8 @@ from raceline.plans.features.correlation import (
 from raceline.plans.insights.profiles import approx_distinct_entrants, approx_feature_quantiles
 from raceline.plans.scoring.diagnostics import score_bootstrap_interval
 from raceline.session import small_table
-from tests.support import assert_same_rows, sql_frame
+from raceline.sources.storage import materialize
+from tests.support import assert_same_rows, configured, sql_frame
 
 CATEGORIES = ["constructor_name", "race_name", "weather_desc"]
 NOT_FEATURES = ["result_id", "race_id", "driver_id", "constructor_id", "series_id", "driver_code"]
@@ -101,6 +104,22 @@ def test_components_follow_long_chains(spark):
     assert_same_rows(connected_components(edges).collect(), expected)
 
 
+def test_the_steps_for_a_chain_grow_with_its_logarithm(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(components, "materialize", lambda rows, name: steps.append(name) or materialize(rows, name))
+    chain = random.Random(5).sample(range(2_000), 2_000)
+    links = small_table(spark, zip(chain, chain[1:], strict=False), "one int, other int")
+    assert connected_components(undirected(links, "one", "other")).where("component = 0").count() == 2_000
+    assert len(steps) <= 22
+
+
+def test_exact_quantiles_are_the_values_that_fill_each_share(spark):
+    rows = spark.range(1, 1_001).selectExpr("id * id AS square", "if(id > 900, id, 7) AS tied", "int(NULL) AS unknown")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = exact_quantiles(rows, rows.columns, 4)
+    assert found == {"square": [250**2, 500**2, 750**2], "tied": [7], "unknown": []}
+
+
 def test_quantile_estimates_are_within_half_a_percent_in_rank(spark, medium_dir):
     seasons = dict(list(sql_frame("race_feature_table", medium_dir).groupby("season")))
     estimates = approx_feature_quantiles(spark, medium_dir).collect()
