@@ -1,5 +1,7 @@
 """Tables that follow the race results: qualifying laps, classification, season scores and podium forecasts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,18 +9,20 @@ from raceline.functions.cells import position
 from raceline.functions.labels import TRAIN, podium_label
 from raceline.learning.classifiers import PodiumModel
 from raceline.learning.evaluation import PLACING_COLUMNS, place
-from raceline.operators.keyed import per_key
+from raceline.operators.keyed import join_apart, last_per_key, per_key
 from raceline.operators.ordered import Ordering
 from raceline.operators.podium import COUNT_COLUMNS, class_counts, with_precision
-from raceline.plans.features.encoding import ModellingSets
+from raceline.plans.features.encoding import ModellingSets, with_split_and_label
 from raceline.plans.features.entries import ENTRY_KEY, LAPS, first_timed, timed_laps
 from raceline.plans.features.fills import RACE_ORDER, fill_positions
+from raceline.plans.features.table import feature_rows
 from raceline.plans.ingest.calendar import SEASON_KEY, last_rounds
 from raceline.plans.models.serving import fit_serving_model
 from raceline.plans.scoring.scores import CANDIDATE_RACE, place_forecasts, score_seasons, with_actual
-from raceline.sources.storage import is_complete, output_folder, store
+from raceline.sources.storage import is_complete, materialize, output_folder, store
 from raceline.sources.tables import Tables
-from raceline.streaming.runner import fill_inbox, open_stream, recompute_groups, watch
+from raceline.sources.versioned import near_values_of
+from raceline.streaming.runner import deliver, open_stream, recompute_groups
 
 QUALIFIED_SCHEMA = (
     "result_id bigint, race_id bigint, driver_id bigint, constructor_id bigint, grid int, qualify_id bigint, "
@@ -64,22 +68,28 @@ def stream_race_classification(spark: SparkSession, data_dir: str, *, output_dir
     return recompute_groups(positions, ["race_id"], classify, CLASSIFICATION_SCHEMA, ["result_id"], job_dir)
 
 
+def tally_results(places: DataFrame, races: DataFrame, results: DataFrame) -> DataFrame:
+    """What some results add to each candidate's counts in their races, and the last rounds that they reach."""
+    placed = with_actual(places.where(near_values_of(results, "result_id")), results)
+    counts = placed.groupBy(*CANDIDATE_RACE, *SEASON_KEY).agg(*class_counts())
+    rounds = last_rounds(races.where(near_values_of(results, "race_id")), results)
+    return counts.unionByName(rounds, allowMissingColumns=True)
+
+
 def stream_season_scores(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep every candidate's season score current as results come in. A late result revises its race's precision.
 
-    The first run settles all places. A batch is logged only as counts per race and the last round per season.
+    The first run settles all places and stores them by result id, so a batch reads only those near its own results.
+    It is logged as counts per race and the last round per season, and only the series that it touches are rescored.
     """
     tables, job_dir = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/season_scores"
     race = [*CANDIDATE_RACE, *SEASON_KEY]
     if not is_complete(spark, f"{job_dir}/places"):
         placed = place_forecasts(tables.forecasts).join(tables.races, "race_id")
-        store(placed.select(*race, "result_id", "predicted"), f"{job_dir}/places")
+        settled = materialize(placed.select(*race, "result_id", "predicted"), "places")
+        store(settled.orderBy("result_id"), f"{job_dir}/places")
     places = spark.read.parquet(f"{job_dir}/places")
 
-    def tally(results: DataFrame) -> DataFrame:
-        counts = with_actual(places, results).groupBy(*race).agg(*class_counts())
-        return counts.unionByName(last_rounds(tables.races, results), allowMissingColumns=True)
-
     def rescore(tallies: DataFrame) -> DataFrame:
         counts = tallies.where(F.isnull("last_round")).groupBy(*race).agg(*(F.sum(n).alias(n) for n in COUNT_COLUMNS))
         rounds = per_key(tallies, SEASON_KEY, F.max("last_round").alias("last_round"))
@@ -87,20 +97,33 @@ def stream_season_scores(spark: SparkSession, data_dir: str, *, output_dir: str
 
     results = open_stream(tables, "race_results", job_dir).select("result_id", "race_id", "finish")
     keys = ["candidate_id", *SEASON_KEY]
-    return recompute_groups(results, ["season", "series_id"], rescore, SEASON_SCORE_SCHEMA, keys, job_dir, tally)
+    tally = partial(tally_results, places, tables.races)
+    return recompute_groups(results, SEASON_KEY, rescore, SEASON_SCORE_SCHEMA, keys, job_dir, tally)
 
 
 def stream_podium_forecast(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Score entries with a stored classifier as they arrive, and keep each race's predicted podium current.
 
-    The first run stores a model of the training seasons and puts all later entries in the job's `inbox`. Further
-    runs keep that model and take whatever feature rows have been added there.
+    The first run stores a model of the training seasons, and further runs keep it. Every run feeds the stream with
+    the later seasons' entries that are new, or whose features have changed because laps, weather or a neighbour in the
+    fills came late. The newest `revision` of an entry counts.
     """
     job_dir = f"{output_folder(spark, output_dir)}/podium_forecast"
-    if not is_complete(spark, f"{job_dir}/inbox"):
-        sets = ModellingSets.build(spark, data_dir)
+    features, inbox = feature_rows(Tables(spark, data_dir)), f"{job_dir}/inbox"
+    entries, revision = with_split_and_label(features).where(F.col("split") != TRAIN), 0
+    entries = entries.withColumn("digest", F.xxhash64(F.to_json(F.struct(*entries.columns))))
+    if is_complete(spark, inbox):
+        delivered = spark.read.parquet(inbox).select("result_id", "digest", "revision")
+        known = last_per_key(delivered, ["result_id"], ["revision"])
+        entries = materialize(join_apart(entries, known, ["result_id", "digest"], "left_anti"), "new-entries")
+        revision = (delivered.agg(F.max("revision")).first()[0] or 0) + 1
+    else:
+        sets = ModellingSets.encode(features)
         fit_serving_model(sets, sets.train).save(f"{job_dir}/model")
-        fill_inbox(sets.features.where(F.col("split") != TRAIN), f"{job_dir}/inbox")
-    entries = watch(spark.read.parquet(f"{job_dir}/inbox"), f"{job_dir}/inbox")
-    forecasts = PodiumModel.load(f"{job_dir}/model").forecast(entries, PLACING_COLUMNS)
-    return recompute_groups(forecasts, ["race_id"], place, PODIUM_SCHEMA, ["result_id"], job_dir)
+
+    def place_newest(forecasts: DataFrame) -> DataFrame:
+        return place(last_per_key(forecasts, ["result_id"], ["revision"]))
+
+    stream = deliver(entries.withColumn("revision", F.lit(revision)), inbox)
+    forecasts = PodiumModel.load(f"{job_dir}/model").forecast(stream, [*PLACING_COLUMNS, "revision"])
+    return recompute_groups(forecasts, ["race_id"], place_newest, PODIUM_SCHEMA, ["result_id"], job_dir)

@@ -24,20 +24,22 @@ MAX_BATCH_FILES = 10_000
 
 
 def open_stream(tables: Tables, name: str, job_dir: str) -> DataFrame:
-    """A table as a stream. A folder is watched where it lies. A single file is split into the job's inbox, once."""
+    """A table as a stream. A folder is watched where it lies. Of a single file, the new rows go to the job's inbox."""
     spark, rows, path = tables.spark, getattr(tables, name), table_path(tables.data_dir, name)
     if is_folder(spark, path):
         return watch(rows, path)
     inbox = f"{job_dir}/inbox/{name}"
-    if not is_complete(spark, inbox):
-        fill_inbox(rows, inbox)
-    return watch(spark.read.schema(rows.schema).parquet(inbox), inbox)
+    return deliver(rows.exceptAll(spark.read.parquet(inbox)) if is_complete(spark, inbox) else rows, inbox)
 
 
-def fill_inbox(rows: DataFrame, inbox: str) -> None:
-    """Write the rows, unchanged, as enough files to be streamed in several batches."""
-    per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
-    writer(rows).mode("overwrite").option("maxRecordsPerFile", per_file).parquet(inbox)
+def deliver(rows: DataFrame, inbox: str) -> DataFrame:
+    """Add rows to an inbox, as enough files to be streamed in several batches, and return the inbox as a stream."""
+    spark, count = rows.sparkSession, rows.count()
+    is_open = is_complete(spark, inbox)
+    if count or not is_open:
+        files = writer(rows).option("maxRecordsPerFile", math.ceil(count / BACKLOG_BATCHES))
+        files.mode("append" if is_open else "overwrite").parquet(inbox)
+    return watch(spark.read.schema(rows.schema).parquet(inbox), inbox)
 
 
 def watch(backlog: DataFrame, folder: str) -> DataFrame:
@@ -91,7 +93,7 @@ def recompute_groups(
     This is for results that depend on a group's whole history. Holding that in a state store would put a hot group
     in one task, so each batch is logged instead, after `condense`, and `compute` runs as an ordinary batch plan
     over the logged rows of just the groups that the batch touched. They are looked up by the first `group`
-    column, which must be an integer and should grow with time.
+    column, which must be an integer of which a batch holds few values.
     """
     spark = stream.sparkSession
     log = SortedLog(spark, f"{job_dir}/arrivals", condense(small_table(spark, [], stream.schema)).schema, group[0])

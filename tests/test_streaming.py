@@ -1,22 +1,27 @@
 """Streaming jobs end with the batch result, whatever the order of arrival and wherever they were stopped."""
 
-import shutil
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from raceline.catalog import jobs
-from raceline.streaming.results import stream_podium_forecast
-from raceline.streaming.weather import stream_weather_upsert
+from raceline.learning.classifiers import PodiumModel
+from raceline.learning.evaluation import PLACING_COLUMNS, place
+from raceline.session import small_table
+from raceline.sources.tables import Tables
+from raceline.streaming.results import stream_podium_forecast, stream_season_scores, tally_results
+from raceline.streaming.weather import stream_weather_ingest, stream_weather_upsert
 from tests.odd_tables import odd_tables
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    configured,
     data_files,
+    executed_plan,
     side_by_side,
     sql_rows,
     write_table,
+    write_tables,
 )
 
 STREAMED_TABLES = {
@@ -82,21 +87,45 @@ def test_a_backlog_takes_several_batches_and_keyless_documents_are_set_aside(spa
     assert_same_rows(spark.read.parquet(f"{tmp_path}/weather_upsert/quarantine").select("file_id").collect(), keyless)
 
 
-def test_a_late_entry_revises_its_race_under_the_stored_model(spark, odd_dir, tmp_path):
-    before = stream_podium_forecast(spark, odd_dir, output_dir=str(tmp_path)).collect()
-    inbox, model = (tmp_path / "podium_forecast" / name for name in ("inbox", "model"))
-    model_files, leader = data_files(model), next(row for row in before if row.predicted == 1)
-
-    # The leader's twin has the same chances and a lower driver id, so it must take over the win.
-    entry = spark.read.parquet(str(inbox)).where(F.col("result_id") == leader.result_id)
-    twin_id = F.lit(-(10**10))
-    entry.withColumns({"result_id": twin_id, "driver_id": twin_id}).write.parquet(str(tmp_path / "late"))
-    for file in data_files(tmp_path / "late"):
-        shutil.copy(file, inbox)
-    forget_last_batch(tmp_path)
-
-    after = stream_podium_forecast(spark, odd_dir, output_dir=str(tmp_path)).collect()
-    assert len(after) == len(before) + 1
-    assert [row.result_id for row in after if row.race_id == leader.race_id and row.predicted == 1] == [-(10**10)]
-    assert_same_rows(*([row for row in rows if row.race_id != leader.race_id] for rows in (after, before)))
+def test_rows_added_to_a_single_file_are_streamed_once(spark, tmp_path):
+    files = odd_tables()["weather_files"]
+    for arrived in (files[::2], files, files):
+        data_dir = write_tables(tmp_path / "tables", {"weather_files": arrived})
+        table = stream_weather_ingest(spark, data_dir, output_dir=str(tmp_path / "output"))
+        assert_matches_sql(table, "stream_weather_ingest", data_dir)
+
+
+def test_a_batch_of_results_reads_only_the_places_near_it(spark, odd_dir, tmp_path):
+    stream_season_scores(spark, odd_dir, output_dir=str(tmp_path))
+    tables, places = Tables(spark, odd_dir), spark.read.parquet(f"{tmp_path}/season_scores/places")
+    stored = [row.result_id for row in places.orderBy("_metadata.file_name", "_metadata.row_index").collect()]
+    assert stored == sorted(stored)
+    far_apart = [(stored[0], 1, "1"), (stored[-1], 1, "2")]
+    batch = small_table(spark, far_apart, "result_id long, race_id long, finish string")
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(tally_results(places, tables.races, batch))
+    (scan,) = [line for line in plan.splitlines() if "FileScan" in line and "predicted" in line]
+    assert all(f"(result_id,{stored[end]})" in scan.partition("PushedFilters")[2] for end in (0, -1))
+
+
+def test_late_results_and_laps_revise_their_races_under_the_stored_model(spark, odd_sets, tmp_path):
+    tables, data_dir, output_dir = odd_tables(), tmp_path / "tables", tmp_path / "output"
+    model, late_tables = output_dir / "podium_forecast" / "model", ("race_results", "qualifying")
+    for name, rows in tables.items():
+        write_table(data_dir / f"{name}.parquet" / "early.parquet", name, rows[::2] if name in late_tables else rows)
+    before = stream_podium_forecast(spark, str(data_dir), output_dir=str(output_dir)).collect()
+    model_files = data_files(model)
+
+    for name in late_tables:
+        write_table(data_dir / f"{name}.parquet" / "late.parquet", name, tables[name][1::2])
+    forget_last_batch(output_dir)
+    after = stream_podium_forecast(spark, str(data_dir), output_dir=str(output_dir))
+    at_once = place(PodiumModel.load(str(model)).forecast(odd_sets.rows.where("split != 'train'"), PLACING_COLUMNS))
+    assert_same_rows(after.collect(), at_once.select(*after.columns).collect())
+    places = dict(after.select("result_id", "predicted").collect())
+    assert len(places) > len(before) and any(places[row.result_id] != row.predicted for row in before)
     assert data_files(model) == model_files
+
+    files = data_files(output_dir)
+    stream_podium_forecast(spark, str(data_dir), output_dir=str(output_dir))
+    assert data_files(output_dir) == files
