@@ -22,7 +22,8 @@ def exact_quantiles(rows: DataFrame, columns: Sequence[str], parts: int) -> dict
         sizes = ranged.groupBy("no", "range").agg(F.sum("count").alias("size"))
         before = F.sum("size").over(column.orderBy("range")) - F.col("size")
         offsets = sizes.select("no", "range", before.alias("before"), F.sum("size").over(column).alias("total"))
-        reached = ranged.join(offsets, ["no", "range"]).withColumn("upto", F.col("before") + F.sum("count").over(inside))
+        upto = F.col("before") + F.sum("count").over(inside)
+        reached = ranged.join(offsets, ["no", "range"]).withColumn("upto", upto)
         fills_a_share = f"least(upto * {parts} div total, {parts - 1}) > (upto - count) * {parts} div total"
         found = reached.where(fills_a_share).select("no", "value").collect()
     return {name: sorted(value for no, value in found if no == number) for number, name in enumerate(columns)}

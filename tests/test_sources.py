@@ -31,7 +31,8 @@ def test_csv_keeps_every_text_and_digit(spark, tmp_path):
 
 def test_a_large_file_is_split_unless_it_has_line_breaks_in_cells(spark, tmp_path):
     plain = [text for text in AWKWARD_TEXT if not set("\n\r\ufeff") & set(text or "")]
-    parts = [[(text, n) for n, text in enumerate(texts)] for texts in (plain * 300, ["a\nb"] * 3_000, ["\ufeffa"] * 3_000)]
+    columns = (plain * 300, ["a\nb"] * 3_000, ["\ufeffa"] * 3_000)
+    parts = [[(text, number) for number, text in enumerate(texts)] for texts in columns]
     files = [small_table(spark, rows, "text string, number int").coalesce(1) for rows in parts]
     for name, file in zip("abc", files):
         write_csv(file, str(tmp_path / f"part={name}"))
