@@ -60,7 +60,7 @@ def normalise(sentence: Column) -> Column:
 
 
 def match_rules(ids: Column) -> Column:
-    """The licences that a sequence of identifiers states. Each rule in turn puts its licence in place of its matches."""
+    """The licences that a sequence of identifiers states. Each rule in turn replaces its matches by its licence."""
 
     def apply(sequence: Column, rule: Rule) -> Column:
         steps = (rf"(?:<\Q{step.rstrip('?')}\E>){'?' * step.endswith('?')}" for step in rule.sequence.split())

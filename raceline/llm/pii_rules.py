@@ -21,9 +21,9 @@ def _any_of(words: str) -> str:
 GIVEN_NAMES = _any_of(
     "ahmed alice ana andrea andreas anna anne antonio barbara bob carlos carmen charles chen christopher claire daniel "
     "david elena elizabeth emily emma fatima francisco george hans helen isabel ivan james jane javier jean jennifer "
-    "jessica john jorge jose josé joseph juan julia karen klaus laura linda lisa luis manuel margaret maria maría marie "
-    "mark mary matthew michael michel mohammed monika nancy nicolas olivia patricia paul pedro peter philippe pierre "
-    "priya richard robert sabine sarah sofia sophie stefan steven susan thomas ursula wei william wolfgang yuki"
+    "jessica john jorge jose josé joseph juan julia karen klaus laura linda lisa luis manuel margaret maria maría "
+    "marie mark mary matthew michael michel mohammed monika nancy nicolas olivia patricia paul pedro peter philippe "
+    "pierre priya richard robert sabine sarah sofia sophie stefan steven susan thomas ursula wei william wolfgang yuki"
 )
 # Words that make a capitalised pair the name of a place, a body or a work.
 IMPERSONAL_WORDS = _any_of(

@@ -12,10 +12,11 @@ from tests.llm.corpus import documents, lower_ascii, prose
 
 
 class PlainTree:
-    """Context-tree weighting by its definition: a bit's chance is the ratio of the root's probability with and without."""
+    """Context-tree weighting by its definition: a bit's chance is the factor by which it changes the root."""
 
     def __init__(self, texts, depth):
-        self.depth, self.counts, self.log_kt, self.children = depth, defaultdict(lambda: [0, 0]), Counter(), defaultdict(set)
+        self.depth, self.counts = depth, defaultdict(lambda: [0, 0])
+        self.log_kt, self.children = Counter(), defaultdict(set)
         for text in texts:
             for (context, prefix), bit in self.decisions(text):
                 for cut in range(depth + 1):

@@ -44,7 +44,7 @@ NOTICES = {
     "// SPDX-License-Identifier: Apache-2.0": (["Apache-2.0"], "permissive"),
     "LICENSED!! UNDER!! THE!! APACHE!! LICENSE,!! VERSION!! 2.0": (["Apache-2.0"], "permissive"),
     "It is subject to the terms of the Mozilla Public\nLicense, v. 2.0. See there.": (["MPL-2.0"], "copyleft"),
-    "Released under the MIT License. Pictures are licensed under CC BY-NC 4.0.": (["MIT", "CC-BY-NC-4.0"], "restricted"),
+    "Released under the MIT License. Art is licensed under CC BY-NC 4.0.": (["MIT", "CC-BY-NC-4.0"], "restricted"),
     "Available under a Creative Commons Attribution-ShareAlike 3.0 License.": (["CC-BY-SA-3.0"], "copyleft"),
     "This is free and unencumbered software released into the public domain.": (["Unlicense"], "public_domain"),
     "© 2021 Example Ltd. All rights reserved.": (["All-Rights-Reserved"], "proprietary"),

@@ -34,10 +34,12 @@ def test_clusters_copies_and_awkward_rows_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_VALUES", 300)
     random = np.random.default_rng(5)
     centres = random.normal(size=(6, 4))
-    points = (centres[random.integers(6, size=900)] + random.normal(0, 0.2, (900, 4))) * random.uniform(0.5, 2, (900, 1))
+    points = centres[random.integers(6, size=900)] + random.normal(0, 0.2, (900, 4))
+    points *= random.uniform(0.5, 2, (900, 1))
     points[::3] = points[0]
     rows = list(enumerate(points.tolist(), -100))
-    odd = [None, [1.0, None], [math.nan] * 4, [math.inf, 0.0], [1e30], [], [0.0] * 4, [-0.0001], [0.1] * 5, [0, 0, 0, 0, 1e6 + 0.001]]
+    odd = [None, [1.0, None], [math.nan] * 4, [math.inf, 0.0], [1e30], [], [0.0] * 4, [-0.0001], [0.1] * 5]
+    odd.append([0, 0, 0, 0, 1e6 + 0.001])
     rows += [(1000 + 10 * i, vector) for i, vector in enumerate(odd)]
     rows += [rows[0], rows[1], (20, [1.0, 2.0]), (None, [9.0] * 4), (2000, [0, 0, 0, 0, 1e6 + 0.003])]
     assert_same_rows(search(spark, rows), brute_force(rows))

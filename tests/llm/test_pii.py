@@ -84,7 +84,8 @@ def test_an_empty_table_and_one_without_candidates(spark):
 def test_reliabilities_are_recovered_without_labels_and_beat_a_majority():
     source, accuracies = np.random.default_rng(7), np.array([0.95, 0.85, 0.6, 0.6, 0.65])
     truth = source.choice([-1, 1], 40_000)
-    votes = truth[:, None] * np.where(source.random((40_000, 5)) < accuracies, 1, -1) * (source.random((40_000, 5)) < 0.8)
+    votes = truth[:, None] * np.where(source.random((40_000, 5)) < accuracies, 1, -1)
+    votes *= source.random((40_000, 5)) < 0.8
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     estimated = estimate_accuracies(patterns, counts)
     assert estimated == pytest.approx(accuracies, abs=0.02)
