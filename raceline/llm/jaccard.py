@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from raceline.llm.arrays import BETWEEN_WHITESPACE, lists, offsets_of, run_starts, shingle_hashes, split_words
 from raceline.llm.frames import Save, ceil_share, document_key, keep, keyed_texts, map_texts, spare_name, workspace
 from raceline.llm.jaccard_tiles import LINKS_SCHEMA, link_tiles
+from raceline.llm.sieve import Sieve
 from raceline.operators.components import connected_components, undirected
 from raceline.operators.keyed import per_key
 
@@ -67,8 +68,7 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     texts = keyed_texts(docs)
     with workspace(docs.sparkSession, "jaccard") as save:
         members, suspects = _screen(texts, width, percent, save)
-        chosen = texts.join(suspects.select("key", "node"), "key").select("node", "text").dropDuplicates(["node"])
-        shingles = save(map_texts(chosen, partial(_shingle_lists, width), "shingles array<long>"), "shingles")
+        shingles = save(_whole_sets(texts, suspects, width), "shingles")
         ranked = save(_rank_by_rarity(shingles, suspects, percent), "ranked")
         blocked = _assign_blocks(ranked)
         links = save(_tiles(blocked).mapInArrow(partial(link_tiles, percent), LINKS_SCHEMA), "links")
@@ -128,6 +128,13 @@ def _distinct_sets(members: DataFrame) -> DataFrame:
     return filled.groupBy("set_id", "size").agg(F.count("*").alias("copies"), F.min("key").alias("key"))
 
 
+def _whole_sets(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
+    """Each suspect's `node` and `shingles`. Most other texts are sifted out before they would be shuffled."""
+    likely = Sieve.of(suspects, "key.hash").sift(texts, "key.hash")
+    chosen = likely.join(suspects.select("key", "node"), "key").select("node", "text").dropDuplicates(["node"])
+    return map_texts(chosen, partial(_shingle_lists, width), "shingles array<long>")
+
+
 def _rank_by_rarity(shingles: DataFrame, suspects: DataFrame, percent: int) -> DataFrame:
     """Give each set its shared shingles, the `prefix` of which a partner must hold one, its `band` and its `cell`.
 
