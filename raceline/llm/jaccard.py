@@ -28,7 +28,7 @@ from raceline.operators.keyed import per_key
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 # A block holds about this many sets at most, or this many shingles if that comes first.
-BLOCK_SETS = 256
+BLOCK_SETS = 1024
 BLOCK_SHINGLES = 1 << 18
 # A set's probe is longer than its prefix by one shingle in this many. A longer probe sets more documents aside.
 PROBE_EXTENSION = 16

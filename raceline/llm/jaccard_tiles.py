@@ -52,8 +52,12 @@ def similar_pairs(left: Block, right: Block, percent: int, diagonal: bool) -> tu
     needed = -(-percent * (left.sizes[:, None] + right.sizes) // (100 + percent))
     possible = overlap_bounds(left, right) >= needed
     rows, columns = np.nonzero(np.triu(possible, 1) if diagonal else possible)
-    similar = _overlaps(left, right, rows, columns) >= needed[rows, columns]
-    return rows[similar], columns[similar]
+    needed, overlaps = needed[rows, columns], np.zeros(len(rows), np.int64)
+    if len(rows) > len(left.nodes) + len(right.nodes):
+        overlaps = _least_overlaps(left, right)[rows, columns]
+    open_pairs = overlaps < needed
+    overlaps[open_pairs] = _overlaps(left, right, rows[open_pairs], columns[open_pairs])
+    return rows[overlaps >= needed], columns[overlaps >= needed]
 
 
 def overlap_bounds(left: Block, right: Block) -> np.ndarray:
@@ -65,6 +69,14 @@ def overlap_bounds(left: Block, right: Block) -> np.ndarray:
     return np.minimum((left_counts + right_counts - differing) // 2, np.minimum(left_counts, right_counts))
 
 
+def _least_overlaps(left: Block, right: Block) -> np.ndarray:
+    """A lower bound that settles most pairs in a crowd of near copies: what both must have of the crowd's core."""
+    shingles, holders = np.unique(np.concatenate([left.shingles, right.shingles]), return_counts=True)
+    core = shingles[2 * holders > len(left.nodes) + len(right.nodes)]
+    left_held, right_held = (sums(np.isin(block.shingles, core), block.offsets) for block in (left, right))
+    return left_held[:, None] + right_held - len(core)
+
+
 def _overlaps(left: Block, right: Block, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     overlaps = np.zeros(len(rows), np.int64)
     lengths = np.diff(right.offsets)

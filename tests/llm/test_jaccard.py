@@ -21,7 +21,8 @@ def brute_force(rows, width=5, percent=80):
     for _, text in rows:
         found = re.findall(r"[^\x20\x09-\x0D]+", lower_ascii(text))
         sets.append({tuple(found[i : i + width]) for i in range(max(1, len(found) - width + 1))} - {()})
-    links = [(i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if a and 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b))]
+    pairs = combinations(enumerate(sets), 2)
+    links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b))]
     labels, degrees = components(len(rows), links), Counter(end for link in links for end in link)
     least = {}
     for (doc_id, _), label in zip(rows, labels):
@@ -48,7 +49,8 @@ def awkward_corpus():
     # 80 of 100 shingles are just enough, and 79 are not.
     texts += [prose("edge", 104), prose("edge", 84), prose("under", 104), prose("under", 83)]
     texts += [prose("long", 30_000), prose("long", 29_000), prose("long", 9_000) + " " + prose("tail", 20_000)]
-    texts += [None, None, "", " \n\t", "One", "oNE", "two words", "two\v\fwords ", "words two", "É", "é", "a " * 50, "a " * 9]
+    texts += [None, None, "", " \n\t", "One", "oNE", "two words", "two\v\fwords ", "words two", "É", "é"]
+    texts += ["a " * 50, "a " * 9]
     source.shuffle(texts)
     rows = list(enumerate(texts, -5))
     return rows + [rows[0], rows[0], (3, "another text under a used id"), (None, "one"), (None, "alone"), (None, None)]
@@ -85,8 +87,9 @@ def test_a_threshold_of_zero_is_refused(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sets(st.integers(-40, 40).map(lambda x: x * 7919), min_size=1), min_size=1, max_size=8))
-def test_bitmaps_never_understate_an_overlap(sets):
+@given(st.lists(st.sets(st.integers(1, 200)).map(lambda some: some | {-7}), min_size=1), st.integers(0, 40))
+def test_the_bounds_of_a_tile_never_change_its_pairs(sets, core):
+    sets = [members ^ set(range(1, core)) for members in sets]
     sizes = np.array([len(members) for members in sets])
     shingles = np.concatenate([sorted(members) for members in sets])
     block = Block(np.arange(len(sets)), sizes, np.ones_like(sizes), shingles, offsets_of(sizes))
