@@ -19,11 +19,12 @@ from raceline.llm.arrays import (
     run_starts,
     split_words,
     sums,
+    utf8,
 )
 
 BLOCKS = 8
-# In lines of at least this many distinct words, each block leaves out its own eighth of the line.
-MIN_WORDS_TO_LEAVE_OUT = 5
+# A word has one vote for every so many of its bytes.
+PIECE_BYTES = 8
 FINGERPRINTS_SCHEMA = "lines array<struct<position int, digest binary, signature array<long>>>"
 
 _LOWEST_BITS = np.uint64(0x0101010101010101)
@@ -35,7 +36,7 @@ def normal_words(lines: pa.Array) -> Words:
     return split_words(pc.utf8_lower(lines), BETWEEN_PUNCTUATION)
 
 
-def fingerprints(block_bits: int, texts: pa.Array) -> dict:
+def fingerprints(block_bits: int, percent: int, texts: pa.Array) -> dict:
     """For every line that has words: its `position`, a 128-bit `digest` of its normal form and its `signature`."""
     lines = pc.split_pattern(texts.fill_null(""), "\n")
     line_counts = pc.list_value_length(lines).to_numpy()
@@ -49,7 +50,7 @@ def fingerprints(block_bits: int, texts: pa.Array) -> dict:
     fields = {
         "position": pa.array(ranges(0, line_counts)[worded], pa.int32()),
         "digest": byte_strings(digests.tobytes(), 16 * np.arange(count + 1)).cast(pa.binary()),
-        "signature": lists(BLOCKS * np.arange(count + 1), _simhash(words, hashes, block_bits).ravel()),
+        "signature": lists(BLOCKS * np.arange(count + 1), _simhash(words, block_bits, percent).ravel()),
     }
     records = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return {"lines": lists(offsets_of(worded)[offsets_of(line_counts)], records)}
@@ -93,16 +94,18 @@ def _normal_forms(lines: pa.Array) -> list[str]:
     return words.joined(words.offsets[:-1], np.diff(words.offsets)).to_pylist()
 
 
-def _simhash(words: Words, hashes: np.ndarray, block_bits: int) -> np.ndarray:
+def _simhash(words: Words, block_bits: int, percent: int) -> np.ndarray:
     """A row of `BLOCKS` numbers per line, each bit of which is the majority vote of the line's distinct words.
 
-    One changed word flips so many bits of a short line's SimHash that no block would survive. So the words of the
-    line's j-th eighth have no vote in block j, and the block of the changed word stays as it was.
+    A long word votes with each of its pieces, so that the distance between signatures follows the edit distance.
     """
     n_lines = len(words.offsets) - 1
-    line, voters, eighth = _voters(words, hashes)
+    line, word, eighth = _distinct_words(words, percent)
+    piece_hashes, piece_offsets = _pieces(words.vocabulary)
+    n_pieces = np.diff(piece_offsets)[word]
+    voters = piece_hashes[ranges(piece_offsets[word], n_pieces)]
+    line, eighth = np.repeat(line, n_pieces), np.repeat(eighth, n_pieces)
     starts = np.searchsorted(line, np.arange(n_lines + 1))
-    eighth[np.diff(starts)[line] < MIN_WORDS_TO_LEAVE_OUT] = BLOCKS
     left_out = np.bincount(line * (BLOCKS + 1) + eighth, minlength=n_lines * (BLOCKS + 1))
     turnout = np.diff(starts)[:, None] - left_out.reshape(n_lines, BLOCKS + 1)[:, :BLOCKS]
     may_vote = np.packbits(np.repeat(~np.eye(BLOCKS + 1, BLOCKS, dtype=bool), block_bits, 1), axis=1).view(np.uint64)
@@ -126,13 +129,32 @@ def _simhash(words: Words, hashes: np.ndarray, block_bits: int) -> np.ndarray:
     return signatures.view(np.int64)[:, :, 0]
 
 
-def _voters(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The line, hash and eighth of each line's distinct words. The eighth is `BLOCKS` for a word found in several."""
-    lengths, line = np.diff(words.offsets), owners(words.offsets)
-    eighth = ranges(0, lengths) * BLOCKS // lengths[line]
+def _distinct_words(words: Words, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The line and id of each line's distinct words, and the block in which they have no vote, or `BLOCKS` for none.
+
+    One changed word flips so many bits of a short line's SimHash that no block would survive. So the words of the
+    line's j-th eighth have no vote in block j, which then stays as it was whatever happens there. An eighth longer than
+    the allowed edits does vote, or else all lines of one template would share a bucket without being alike.
+    """
+    counts, line = np.diff(words.offsets), owners(words.offsets)
+    eighth = ranges(0, counts) * BLOCKS // counts[line]
+    spaced = pc.binary_length(words.vocabulary).to_numpy()[words.ids] + 1
+    lengths = np.bincount(line * BLOCKS + eighth, spaced, len(counts) * BLOCKS).reshape(-1, BLOCKS)
+    replaceable = 100 * (lengths - 1) <= (100 - percent) * (lengths.sum(axis=1, keepdims=True) - 1)
+
     ordered = np.sort(line << 34 | words.ids.astype(np.int64) << 3 | eighth)
     is_first = run_starts(ordered >> 3)
     first, last = ordered[is_first], ordered[np.roll(is_first, -1)]
-    hash_of = np.empty(len(words.vocabulary), np.uint64)
-    hash_of[words.ids] = hashes
-    return first >> 34, hash_of[first >> 3 & 0x7FFFFFFF], np.where(first == last, first & 7, BLOCKS)
+    line, eighth = first >> 34, first & 7
+    return line, first >> 3 & 0x7FFFFFFF, np.where((first == last) & replaceable[line, eighth], eighth, BLOCKS)
+
+
+def _pieces(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every piece of each word, with its place in the word, and the offsets of the words' pieces."""
+    data, offsets = utf8(vocabulary)
+    lengths = np.diff(offsets)
+    piece_offsets = offsets_of(-(-lengths // PIECE_BYTES))
+    padded = np.zeros(piece_offsets[-1] * PIECE_BYTES, np.uint8)
+    padded[ranges(piece_offsets[:-1] * PIECE_BYTES, lengths)] = data
+    places = ranges(0, np.diff(piece_offsets)).astype(np.uint64)
+    return mix(padded.view(np.uint64) + places * GOLDEN_GAMMA), piece_offsets

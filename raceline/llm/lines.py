@@ -49,7 +49,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching(), count_
     """
     texts = keyed_texts(docs)
     with workspace(docs.sparkSession, "lines") as save:
-        found = map_texts(texts, partial(fingerprints, matching.block_bits), FINGERPRINTS_SCHEMA)
+        found = map_texts(texts, partial(fingerprints, matching.block_bits, matching.percent), FINGERPRINTS_SCHEMA)
         occurrences = save(found.select("key", F.inline("lines")), "occurrences")
         distinct = occurrences.groupBy("digest").agg(
             F.count("*").alias("copies"),

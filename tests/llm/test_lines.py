@@ -24,7 +24,8 @@ def levenshtein(first, second):
 
 
 def signatures(lines, block_bits=32):
-    return np.array([found[0]["signature"] for found in fingerprints(block_bits, pa.array(lines))["lines"].to_pylist()])
+    found = fingerprints(block_bits, 80, pa.array(lines))["lines"].flatten()
+    return np.array(found.field("signature").to_pylist())
 
 
 def normal_form(line):
@@ -96,13 +97,13 @@ def test_an_empty_table(spark):
 
 
 def test_texts_without_words_have_no_fingerprints():
-    assert fingerprints(32, pa.array([None, "", "--\n\n"], pa.string()))["lines"].to_pylist() == [[], [], []]
+    assert fingerprints(32, 80, pa.array([None, "", "--\n\n"], pa.string()))["lines"].to_pylist() == [[], [], []]
 
 
 @pytest.mark.parametrize("block_bits", [32, 40, 64])
 def test_one_changed_word_leaves_a_block_and_unrelated_lines_differ_in_half_their_bits(block_bits):
     lengths = [*range(5, 40), 300, 1000]
-    originals = [words(length, length) for length in lengths]
+    originals = [[word.encode().hex()[:6] for word in words(length, length)] for length in lengths]
     changed = [[*line[: len(line) // 3], "other", *line[len(line) // 3 + 1 :]] for line in originals]
     before, after = (signatures([" ".join(line) for line in lines], block_bits) for lines in (originals, changed))
     assert (before == after).any(axis=1).all()
@@ -110,6 +111,13 @@ def test_one_changed_word_leaves_a_block_and_unrelated_lines_differ_in_half_thei
     assert 0.44 < unrelated < 0.53
 
 
+def test_unlike_lines_of_one_template_hardly_ever_share_a_bucket():
+    source = random.Random(8)
+    hashed = signatures([f"request {source.getrandbits(160):040x} was served from the cache" for _ in range(2_000)])
+    sizes = np.concatenate([np.unique(block, return_counts=True)[1] for block in hashed.T])
+    assert (sizes * (sizes - 1) // 2).sum() < len(hashed)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.text("abé", max_size=80), st.text("abé", max_size=80))
 def test_the_edit_distance_is_exact(first, second):
