@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from raceline.llm.arrays import SPACE, byte_strings, flat, lists, offsets_of, ranges, run_starts, utf8
+from raceline.llm.arrays import SPACE, byte_strings, flat, lists, offsets_of, ranges, utf8
 from raceline.llm.trie import NONE, DoubleArrayTrie
 
 WHITESPACE_MARKER = "▁"
