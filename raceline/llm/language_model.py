@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from raceline.llm.arrays import BETWEEN_WHITESPACE, chunks, offsets_of, ranges, split_words, sums, utf8
@@ -29,6 +29,8 @@ BEFORE_TEXT, END_OF_TEXT = 0xFE, 0xFF
 BLOCK_BYTES = 64 << 20
 BLOCK_KEYS = 1 << 20
 
+# A block is numbered by the task that cut it, in the bits from here up, and by its place in that task.
+_TASK_SHIFT = 32
 _SIGN_BIT = np.uint64(1 << 63)
 _BLOCKS_SCHEMA = "block long, documents binary, key long, count long"
 _SCORES_SCHEMA = "n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
@@ -64,7 +66,11 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = DEPTH) -> DataFr
         answers = keep(requests.select("block", "key").join(model, "key"), "model-values")
         documents = keep(blocks.where(F.col("key").isNull()).select("block", "documents"), "document-blocks")
 
-    together = documents.groupBy("block").cogroup(answers.groupBy("block"))
+    # Hashing so few and so large keys would load tasks unevenly, so the blocks that one task cut go to one task again.
+    task = F.shiftright("block", _TASK_SHIFT).cast("int")
+    tasks = 1 + (documents.agg(F.max(task)).first()[0] or 0)
+    sides = (side.withColumn("task", task).repartitionById(tasks, "task") for side in (documents, answers))
+    together = GroupedData.cogroup(*(side.groupBy("task", "block") for side in sides))
     schema = f"{rows.drop('text').schema.toDDL()}, {_SCORES_SCHEMA}".replace(" NOT NULL", "")
     return together.applyInArrow(partial(_score_block, depth, n_tokens, n_distinct), schema)
 
@@ -93,7 +99,7 @@ class _Tally:
 
 def _cut_blocks(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's documents, a compressed chunk to a row, and then a row for each of its keys."""
-    block, tally, size = TaskContext.get().partitionId() << 32, _Tally(), 0
+    block, tally, size = TaskContext.get().partitionId() << _TASK_SHIFT, _Tally(), 0
     for chunk in chunks(batches):
         trains = ~chunk["held_out"].to_numpy(zero_copy_only=False)
         for keys, offsets in (_grams(chunk["text"], depth), _tokens(chunk["text"])):
