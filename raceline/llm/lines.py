@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from raceline.llm.frames import Save, bind, document_key, keep, keyed_texts, map_texts, spare_name, workspace
 from raceline.llm.line_similarity import BLOCKS, FINGERPRINTS_SCHEMA, are_similar, fingerprints
+from raceline.llm.sieve import Sieve
 from raceline.operators.components import connected_components, undirected
-from raceline.operators.keyed import distinct_keys, per_key
+from raceline.operators.keyed import per_key
 
 WORD_CHARACTER = r"[0-9A-Za-z[^\x00-\x7F]]"
 
@@ -78,7 +79,7 @@ def _group(lines: DataFrame, texts: DataFrame, matching: LineMatching, save: Sav
     the bucket. The pairs never formed lie within one component, so the groups are those of comparing all pairs.
     """
     members = save(_crowded_buckets(lines, save), "members")
-    wording = save(_wording(lines.join(distinct_keys(members, ["node"]), "node", "left_semi"), texts), "wording")
+    wording = save(_wording(members, texts), "wording")
 
     most_frequent = F.max(F.struct("copies", "node", "signature")).alias("other")
     first_pairs = _close_pairs(members.join(per_key(members, ["bucket"], most_frequent), "bucket"), matching)
@@ -103,22 +104,23 @@ def _group(lines: DataFrame, texts: DataFrame, matching: LineMatching, save: Sav
 
 def _crowded_buckets(lines: DataFrame, save: Save) -> DataFrame:
     """A row for each line in each bucket that holds more than one."""
-    blocks = lines.select("node", F.posexplode("signature").alias("block", "bits"))
     # The top bits tell the blocks apart. Narrow blocks leave zeros below them, which makes the shuffle smaller.
-    entries = blocks.selectExpr("node", "shiftleft(bigint(block), 61) ^ bits AS bucket")
-    crowded = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    members = entries.join(save(crowded, "crowded"), "bucket", "left_semi")
-    return members.join(lines.select("node", "copies", "signature"), "node")
+    buckets = F.array(*(F.expr(f"shiftleft({block}L, 61) ^ signature[{block}]") for block in range(BLOCKS)))
+    sizes = lines.select(F.explode(buckets).alias("bucket")).groupBy("bucket").count()
+    crowded = save(sizes.where(F.col("count") > 1).select("bucket"), "crowded")
+    likely = Sieve.of(crowded, "bucket", bits_per_row=256).passing(buckets)
+    return lines.drop("digest").withColumn("bucket", F.explode(likely)).join(crowded, "bucket", "left_semi")
 
 
-def _wording(lines: DataFrame, texts: DataFrame) -> DataFrame:
+def _wording(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Each `node` with its `line`, read from the document where it first occurs."""
-    wanted = lines.groupBy("first.key").agg(F.collect_list(F.struct("node", "first.position")).alias("wanted"))
+    wanted = members.groupBy("first.key").agg(F.collect_set(F.struct("node", "first.position")).alias("wanted"))
 
     def pick(all_lines: Column) -> Column:
         return F.transform("wanted", lambda at: F.struct(at["node"], F.get(all_lines, at["position"])))
 
-    picked = texts.join(wanted, "key").select(F.inline(bind(F.split("text", "\n"), pick)))
+    likely = Sieve.of(members, "first.key.hash").sift(texts, "key.hash")
+    picked = likely.join(wanted, "key").select(F.inline(bind(F.split("text", "\n"), pick)))
     return picked.toDF("node", "line").dropDuplicates(["node"])
 
 

@@ -8,9 +8,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from raceline.llm.arrays import flat, lists, offsets_of
+
 MAX_BITS = 1 << 27
 
 
@@ -32,10 +34,25 @@ class Sieve(NamedTuple):
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         return (self.cells[hashes >> 6 & (len(self.cells) - 1)] >> (hashes & 63) & 1).astype(bool)
 
-    def sift(self, rows: DataFrame, hashes: str) -> DataFrame:
-        """The rows whose hash passes. Only that column goes through Python."""
+    def passing(self, hash_lists: Column) -> Column:
+        """Of each array of hashes, those that pass."""
+
+        def thin(column: pa.Array) -> pa.Array:
+            hashes, offsets = flat(column)
+            passed = self.passes(hashes)
+            return lists(offsets_of(passed)[offsets], hashes[passed])
+
+        return F.arrow_udf(thin, "array<long>")(hash_lists)
+
+    def sift(self, rows: DataFrame, hashes: Column | str) -> DataFrame:
+        """The rows whose hash passes."""
+        return self.split(rows, hashes)[0]
+
+    def split(self, rows: DataFrame, hashes: Column | str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose hash passes, and the others. Only that column goes through Python."""
 
-        def passes(values: pa.Array) -> pa.Array:
+        def test(values: pa.Array) -> pa.Array:
             return pa.array(self.passes(values.to_numpy()))
 
-        return rows.where(F.arrow_udf(passes, "boolean")(hashes))
+        passes = F.arrow_udf(test, "boolean")(hashes)
+        return rows.where(passes), rows.where(~passes)
