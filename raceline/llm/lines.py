@@ -58,7 +58,9 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching(), count_
             F.first("signature").alias("signature"),
         )
         lines = save(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct")
-        removals = keep(_removals(occurrences, lines, _group(lines, texts, matching, save)), "removed-lines")
+        members = save(_crowded_buckets(lines, save), "members")
+        components = _group(members, texts, matching, save)
+        removals = keep(_removals(occurrences, _keepers(lines, members, components, save)), "removed-lines")
 
     key, positions = spare_name(docs, "key"), spare_name(docs, "positions")
     marked = docs.join(removals.toDF(key, positions), document_key(docs) == F.col(key), "left")
@@ -71,14 +73,13 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching(), count_
     ).drop(key, positions)
 
 
-def _group(lines: DataFrame, texts: DataFrame, matching: LineMatching, save: Save) -> DataFrame:
+def _group(members: DataFrame, texts: DataFrame, matching: LineMatching, save: Save) -> DataFrame:
     """The `component` of every line with a link.
 
     A bucket holds the lines that agree on one block. They are first compared with its most frequent line only, which
     connects a crowd of near copies at linear cost. Then those outside the bucket's largest component meet the rest of
     the bucket. The pairs never formed lie within one component, so the groups are those of comparing all pairs.
     """
-    members = save(_crowded_buckets(lines, save), "members")
     wording = save(_wording(members, texts), "wording")
 
     most_frequent = F.max(F.struct("copies", "node", "signature")).alias("other")
@@ -95,8 +96,9 @@ def _group(lines: DataFrame, texts: DataFrame, matching: LineMatching, save: Sav
         .select("bucket", F.struct("component", "node", "signature").alias("other"))
     )
     apart = labelled.join(save(strays, "strays"), "bucket").where(F.col("component") != F.col("other.component"))
-    other_pairs = _close_pairs(apart, matching).join(compared, ["left", "right"], "left_anti")
-    bridges = save(_compare(other_pairs, wording, matching).where("similar").drop("similar"), "bridges")
+    other_pairs = save(_close_pairs(apart, matching).join(compared, ["left", "right"], "left_anti"), "other-pairs")
+    involved = wording.join(undirected(other_pairs, "left", "right"), "node", "left_semi")
+    bridges = save(_compare(other_pairs, involved, matching).where("similar").drop("similar"), "bridges")
     if bridges.isEmpty():
         return components
     return connected_components(undirected(bridges.union(components.select("node", "component")), "left", "right"))
@@ -109,7 +111,7 @@ def _crowded_buckets(lines: DataFrame, save: Save) -> DataFrame:
     sizes = lines.select(F.explode(buckets).alias("bucket")).groupBy("bucket").count()
     crowded = save(sizes.where(F.col("count") > 1).select("bucket"), "crowded")
     likely = Sieve.of(crowded, "bucket", bits_per_row=256).passing(buckets)
-    return lines.drop("digest").withColumn("bucket", F.explode(likely)).join(crowded, "bucket", "left_semi")
+    return lines.withColumn("bucket", F.explode(likely)).join(crowded, "bucket", "left_semi")
 
 
 def _wording(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -144,14 +146,17 @@ def _compare(pairs: DataFrame, wording: DataFrame, matching: LineMatching) -> Da
     return worded.mapInArrow(verify, "left long, right long, similar boolean")
 
 
-def _removals(occurrences: DataFrame, lines: DataFrame, components: DataFrame) -> DataFrame:
+def _keepers(lines: DataFrame, members: DataFrame, components: DataFrame, save: Save) -> DataFrame:
+    """For the `digest` of every line that has a copy or a link, the first occurrence in its group as `keeper`."""
+    columns = ["node", "digest", "first"]
+    not_alone = lines.where(F.col("copies") > 1).select(columns).union(members.select(columns)).distinct()
+    grouped = not_alone.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    repeated = save(grouped.drop("node"), "repeated")
+    return repeated.join(per_key(repeated, ["component"], F.min("first").alias("keeper")), "component")
+
+
+def _removals(occurrences: DataFrame, keepers: DataFrame) -> DataFrame:
     """Each document's key and the positions of its lines that are not the first of their group."""
-    repeated = (
-        lines.join(components, "node", "left")
-        .where((F.col("copies") > 1) | F.col("component").isNotNull())
-        .select("digest", "first", F.coalesce("component", "node").alias("component"))
-    )
-    keepers = repeated.join(per_key(repeated, ["component"], F.min("first").alias("keeper")), "component")
     later = occurrences.join(keepers, "digest").where(F.struct("key", "position") != F.col("keeper"))
     return later.groupBy("key").agg(F.collect_set("position").alias("positions"))
 
