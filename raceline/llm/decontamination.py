@@ -95,10 +95,11 @@ def contamination_report(docs: DataFrame, items: DataFrame, matching: PassageMat
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, matching: PassageMatching = PassageMatching()) -> DataFrame:
-    """Keep the rows, with all their columns, that `contamination_report` finds clean."""
+    """Keep the rows, with all their columns, that `contamination_report` finds clean. Most are not even shuffled."""
     _, matches, _ = _match(docs, items, matching)
-    contaminated = distinct_keys(matches, ["key"])
-    return docs.join(contaminated, document_key(docs) == contaminated["key"], "left_anti")
+    contaminated, key = distinct_keys(matches, ["key"]), document_key(docs)
+    likely, clean = Sieve.of(contaminated, "key.hash").split(docs, key["hash"])
+    return clean.union(likely.join(contaminated, key == contaminated["key"], "left_anti"))
 
 
 def _match(docs: DataFrame, items: DataFrame, matching: PassageMatching) -> tuple[DataFrame, DataFrame, DataFrame]:

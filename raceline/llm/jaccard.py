@@ -53,12 +53,14 @@ def jaccard_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = S
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Keep one row, with all its columns, of every group that `jaccard_groups` finds: the one with the least id.
 
-    Between different texts under that id, a hash of the text decides.
+    Between different texts under that id, a hash of the text decides. Most rows without a copy are not even shuffled.
     """
-    key = spare_name(docs, "key")
-    leaders = _grouped(docs, width, percent).where(F.col("key") == F.col("leader")).select(F.col("key").alias(key))
-    once = docs.withColumn(key, document_key(docs)).dropDuplicates([key])
-    return once.join(leaders.distinct(), key, "left_semi").drop(key)
+    follows = F.bool_or(F.col("key") != F.col("leader")).alias("follows")
+    by_key = per_key(_grouped(docs, width, percent), ["key"], F.count("*").alias("rows"), follows)
+    surplus, key = keep(by_key.where("follows OR rows > 1"), "surplus-documents"), spare_name(docs, "key")
+    likely, alone = Sieve.of(surplus, "key.hash").split(docs, document_key(docs)["hash"])
+    once = likely.withColumn(key, document_key(docs)).dropDuplicates([key])
+    return alone.union(once.join(surplus.where("follows").select(F.col("key").alias(key)), key, "left_anti").drop(key))
 
 
 def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -131,7 +133,7 @@ def _distinct_sets(members: DataFrame) -> DataFrame:
 def _whole_sets(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
     """Each suspect's `node` and `shingles`. Most other texts are sifted out before they would be shuffled."""
     likely = Sieve.of(suspects, "key.hash").sift(texts, "key.hash")
-    chosen = likely.join(suspects.select("key", "node"), "key").select("node", "text").dropDuplicates(["node"])
+    chosen = likely.dropDuplicates(["key"]).join(suspects.select("key", "node"), "key").select("node", "text")
     return map_texts(chosen, partial(_shingle_lists, width), "shingles array<long>")
 
 
