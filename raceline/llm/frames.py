@@ -63,13 +63,11 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
-def map_texts(
-    rows: DataFrame, compute: Callable[[pa.Array], dict], schema: str, chunk_bytes: int = CHUNK_BYTES
-) -> DataFrame:
+def map_texts(rows: DataFrame, compute: Callable[[pa.Array], dict], schema: str) -> DataFrame:
     """Replace the column `text` by the columns in `schema`, which `compute` makes for a chunk of texts at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, chunk_bytes):
+        for chunk in chunks(batches):
             others = {name: chunk[name] for name in chunk.column_names if name != "text"}
             yield pa.record_batch(others | compute(chunk["text"]))
 

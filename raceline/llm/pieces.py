@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from raceline.llm.arrays import CHUNK_BYTES, flat, sums
+from raceline.llm.arrays import flat, sums
 from raceline.llm.frames import limit_batches, map_texts
 from raceline.llm.unigram import Piece, UnigramModel
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
-# Larger chunks than usual, since a word is segmented only once per chunk.
-ENCODING_CHUNK_BYTES = 2 * CHUNK_BYTES
 
 _ENCODED_COLUMNS = {"ids": "array<int>", "n_tokens": "long", "n_fallback": "long"}
 
@@ -61,7 +59,7 @@ def encode_texts(docs: DataFrame, model: UnigramModel, verify: bool = False) ->
         return result
 
     schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    return map_texts(docs.drop(*columns), encode, schema, ENCODING_CHUNK_BYTES)
+    return map_texts(docs.drop(*columns), encode, schema)
 
 
 def decode_texts(encoded: DataFrame, model: UnigramModel) -> DataFrame:
