@@ -56,10 +56,22 @@ def fingerprints(block_bits: int, percent: int, texts: pa.Array) -> dict:
     return {"lines": lists(offsets_of(worded)[offsets_of(line_counts)], records)}
 
 
+def normal_forms(lines: pa.Array) -> dict:
+    """The normal form of each line as one string `line`, and its `length` in letters."""
+    words = normal_words(lines)
+    forms = words.joined(words.offsets[:-1], np.diff(words.offsets))
+    return {"line": forms, "length": pc.utf8_length(forms)}
+
+
+def allowed_edits(length: int | np.ndarray, percent: int) -> int | np.ndarray:
+    """The greatest edit distance of two alike lines, the longer of which has this length."""
+    return length * (100 - percent) // 100
+
+
 def are_similar(percent: int, firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-    """For pairs of lines: whether 1 - edit distance / greater length of their normal forms is `percent` or more."""
-    pairs = zip(_normal_forms(firsts), _normal_forms(seconds), strict=True)
-    return pa.array([within_edits(a, b, max(len(a), len(b)) * (100 - percent) // 100) for a, b in pairs], pa.bool_())
+    """For pairs of normal forms: whether 1 - edit distance / greater length is `percent` or more."""
+    pairs = zip(firsts.to_pylist(), seconds.to_pylist(), strict=True)
+    return pa.array([within_edits(a, b, allowed_edits(max(len(a), len(b)), percent)) for a, b in pairs], pa.bool_())
 
 
 def within_edits(first: str, second: str, allowed: int) -> bool:
@@ -70,7 +82,9 @@ def within_edits(first: str, second: str, allowed: int) -> bool:
         shared = len(os.path.commonprefix([first, second]))
         first, second = first[shared:][::-1], second[shared:][::-1]
     shorter, longer = sorted([first, second], key=len)
-    return len(longer) <= allowed or _edit_distance(longer, shorter) <= allowed
+    # Cutting equally many letters off both never raises the distance, so a part is enough to reject most pairs.
+    cuts = (2 * len(shorter) // 3, 0)
+    return len(longer) <= allowed or all(_edit_distance(longer[cut:], shorter[cut:]) <= allowed for cut in cuts)
 
 
 def _edit_distance(pattern: str, text: str) -> int:
@@ -89,11 +103,6 @@ def _edit_distance(pattern: str, text: str) -> int:
     return len(text) + up.bit_count() - down.bit_count()
 
 
-def _normal_forms(lines: pa.Array) -> list[str]:
-    words = normal_words(lines)
-    return words.joined(words.offsets[:-1], np.diff(words.offsets)).to_pylist()
-
-
 def _simhash(words: Words, block_bits: int, percent: int) -> np.ndarray:
     """A row of `BLOCKS` numbers per line, each bit of which is the majority vote of the line's distinct words.
 

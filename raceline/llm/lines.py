@@ -1,31 +1,48 @@
 """Fuzzy line deduplication: of every group of alike lines in a corpus, only the first occurrence stays.
 
-Two distinct lines are linked if their SimHashes agree on a whole block, differ in few bits overall, and their edit
-similarity reaches the threshold. By the pigeonhole principle, signatures that differ in fewer bits than there are
-blocks always share one. Groups are the connected components of the links.
+Two distinct lines are linked if their edit similarity reaches the threshold, and groups are the connected components of
+the links. SimHash blocks connect the closest copies first, at linear cost. An exact search over all lines of like
+length then finds every link that is still missing; its work grows with the square of the number of distinct lines.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raceline.llm.frames import Save, bind, document_key, keep, keyed_texts, map_texts, spare_name, workspace
-from raceline.llm.line_similarity import BLOCKS, FINGERPRINTS_SCHEMA, are_similar, fingerprints
+from raceline.llm.line_similarity import (
+    BLOCKS,
+    FINGERPRINTS_SCHEMA,
+    allowed_edits,
+    are_similar,
+    fingerprints,
+    normal_forms,
+)
+from raceline.llm.line_tiles import tile_links
 from raceline.llm.sieve import Sieve
 from raceline.operators.components import connected_components, undirected
 from raceline.operators.keyed import per_key
+from raceline.session import small_table
 
 WORD_CHARACTER = r"[0-9A-Za-z[^\x00-\x7F]]"
+# The exact search cuts the lines into bands of about so many letters, and a task holds two bands.
+BAND_LETTERS = 6_000_000
+# What a line weighs besides its letters, which bounds the number of short lines in a band.
+LINE_WEIGHT = 64
+
+_LINKS_SCHEMA = "left long, right long"
 
 
 @dataclass(frozen=True)
 class LineMatching:
     """When two lines are linked.
 
-    `percent` is the least edit similarity, and `max_differing` the greatest share of signature bits that may differ.
+    `percent` is the least edit similarity, and alone decides the result. The others say which pairs are tried ahead
+    of the exact search: those that share a block and differ in at most the share `max_differing` of signature bits.
     `block_bits` should exceed the binary logarithm of the number of distinct lines, or unrelated lines meet by chance.
     """
 
@@ -59,8 +76,8 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching(), count_
         )
         lines = save(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct")
         members = save(_crowded_buckets(lines, save), "members")
-        components = _group(members, texts, matching, save)
-        removals = keep(_removals(occurrences, _keepers(lines, members, components, save)), "removed-lines")
+        components = _group(members, save(_wording(lines, texts), "wording"), matching, save)
+        removals = keep(_removals(occurrences, _keepers(lines, components, save)), "removed-lines")
 
     key, positions = spare_name(docs, "key"), spare_name(docs, "positions")
     marked = docs.join(removals.toDF(key, positions), document_key(docs) == F.col(key), "left")
@@ -73,37 +90,66 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching(), count_
     ).drop(key, positions)
 
 
-def _group(members: DataFrame, texts: DataFrame, matching: LineMatching, save: Save) -> DataFrame:
+def _group(members: DataFrame, wording: DataFrame, matching: LineMatching, save: Save) -> DataFrame:
     """The `component` of every line with a link.
 
-    A bucket holds the lines that agree on one block. They are first compared with its most frequent line only, which
-    connects a crowd of near copies at linear cost. Then those outside the bucket's largest component meet the rest of
-    the bucket. The pairs never formed lie within one component, so the groups are those of comparing all pairs.
+    A bucket holds the lines that agree on one block. They are compared with its most frequent line only, which
+    connects a crowd of near copies at linear cost. The exact search then skips the pairs within one component, so the
+    groups are those of comparing all pairs.
     """
-    wording = save(_wording(members, texts), "wording")
-
     most_frequent = F.max(F.struct("copies", "node", "signature")).alias("other")
     first_pairs = _close_pairs(members.join(per_key(members, ["bucket"], most_frequent), "bucket"), matching)
-    compared = save(_compare(first_pairs, wording, matching), "compared")
-    components = connected_components(undirected(compared.where("similar"), "left", "right"))
-
-    labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = labelled.groupBy("bucket", "component").count()
-    largest = per_key(sizes, ["bucket"], F.max(F.struct("count", "component"))["component"].alias("largest"))
-    strays = (
-        labelled.join(largest, "bucket")
-        .where(F.col("component") != F.col("largest"))
-        .select("bucket", F.struct("component", "node", "signature").alias("other"))
-    )
-    apart = labelled.join(save(strays, "strays"), "bucket").where(F.col("component") != F.col("other.component"))
-    other_pairs = save(_close_pairs(apart, matching).join(compared, ["left", "right"], "left_anti"), "other-pairs")
-    involved = wording.join(undirected(other_pairs, "left", "right"), "node", "left_semi")
-    bridges = save(_compare(other_pairs, involved, matching).where("similar").drop("similar"), "bridges")
+    involved = save(wording.join(members, "node", "left_semi").select("node", "line"), "involved")
+    links = save(_compare(first_pairs, involved, matching).where("similar"), "links")
+    components = connected_components(undirected(links, "left", "right"))
+
+    labelled = wording.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    bridges = _bridges(labelled, matching.percent, save)
     if bridges.isEmpty():
         return components
     return connected_components(undirected(bridges.union(components.select("node", "component")), "left", "right"))
 
 
+def _bridges(labelled: DataFrame, percent: int, save: Save) -> DataFrame:
+    """Pairs of components that connect all alike lines.
+
+    Every band meets itself, then the next one, and so on while their lengths allow a link. Each such gap is a job of
+    its own, so the shuffle files never hold a line more than twice.
+    """
+    spark = labelled.sparkSession
+    banded, spans = _length_bands(labelled)
+    least = [shortest - allowed_edits(shortest, percent) for shortest, _ in spans]
+    bridges = small_table(spark, [], _LINKS_SCHEMA)
+    for gap in count():
+        tiles = [{band, band + gap} for band in range(len(spans) - gap) if least[band + gap] <= spans[band][1]]
+        if not tiles:
+            return bridges
+        # Tiles of long lines take longest, so they start first.
+        seats = [(band, tile) for tile, bands in enumerate(reversed(tiles)) for band in bands]
+        seated = banded.join(F.broadcast(small_table(spark, seats, "band int, tile int")), "band")
+        dealt = seated.repartitionById(len(tiles), "tile").groupBy("tile")
+        found = dealt.applyInArrow(lambda tile: tile_links(percent, tile), _LINKS_SCHEMA)
+        bridges = save(bridges.union(found), f"bridges-{gap}")
+
+
+def _length_bands(labelled: DataFrame) -> tuple[DataFrame, list[list[int]]]:
+    """The lines with their `band`, and each band's least and greatest length. A common length fills several bands."""
+    shares, spans, room = [], [], 0
+    # A corpus of n letters has fewer than sqrt(2 n) different lengths.
+    for length, n_lines in sorted(labelled.groupBy("length").count().collect()):
+        weight = n_lines * (length + LINE_WEIGHT)
+        parts = min(n_lines, -(-weight // BAND_LETTERS))
+        if weight > room:
+            spans += [[length, length] for _ in range(parts)]
+            room = BAND_LETTERS
+        room -= weight
+        spans[-1][1] = length
+        shares.append((length, len(spans) - parts, parts))
+    table = small_table(labelled.sparkSession, shares, "length int, first_band int, parts int")
+    band = F.col("first_band") + F.pmod(F.hash("line"), F.col("parts"))
+    return labelled.join(F.broadcast(table), "length").select("line", "length", "component", band.alias("band")), spans
+
+
 def _crowded_buckets(lines: DataFrame, save: Save) -> DataFrame:
     """A row for each line in each bucket that holds more than one."""
     # The top bits tell the blocks apart. Narrow blocks leave zeros below them, which makes the shuffle smaller.
@@ -114,16 +160,15 @@ def _crowded_buckets(lines: DataFrame, save: Save) -> DataFrame:
     return lines.withColumn("bucket", F.explode(likely)).join(crowded, "bucket", "left_semi")
 
 
-def _wording(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each `node` with its `line`, read from the document where it first occurs."""
-    wanted = members.groupBy("first.key").agg(F.collect_set(F.struct("node", "first.position")).alias("wanted"))
+def _wording(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each `node` with its normal form `line` and that form's `length`, from the document where it first occurs."""
+    wanted = lines.groupBy("first.key").agg(F.collect_set(F.struct("node", "first.position")).alias("wanted"))
 
     def pick(all_lines: Column) -> Column:
         return F.transform("wanted", lambda at: F.struct(at["node"], F.get(all_lines, at["position"])))
 
-    likely = Sieve.of(members, "first.key.hash").sift(texts, "key.hash")
-    picked = likely.join(wanted, "key").select(F.inline(bind(F.split("text", "\n"), pick)))
-    return picked.toDF("node", "line").dropDuplicates(["node"])
+    picked = texts.join(wanted, "key").dropDuplicates(["key"]).select(F.inline(bind(F.split("text", "\n"), pick)))
+    return map_texts(picked.toDF("node", "text"), normal_forms, "line string, length int")
 
 
 def _close_pairs(meetings: DataFrame, matching: LineMatching) -> DataFrame:
@@ -146,12 +191,10 @@ def _compare(pairs: DataFrame, wording: DataFrame, matching: LineMatching) -> Da
     return worded.mapInArrow(verify, "left long, right long, similar boolean")
 
 
-def _keepers(lines: DataFrame, members: DataFrame, components: DataFrame, save: Save) -> DataFrame:
+def _keepers(lines: DataFrame, components: DataFrame, save: Save) -> DataFrame:
     """For the `digest` of every line that has a copy or a link, the first occurrence in its group as `keeper`."""
-    columns = ["node", "digest", "first"]
-    not_alone = lines.where(F.col("copies") > 1).select(columns).union(members.select(columns)).distinct()
-    grouped = not_alone.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    repeated = save(grouped.drop("node"), "repeated")
+    not_alone = lines.join(components, "node", "left").where((F.col("copies") > 1) | F.col("component").isNotNull())
+    repeated = save(not_alone.select("digest", "first", F.coalesce("component", "node").alias("component")), "repeated")
     return repeated.join(per_key(repeated, ["component"], F.min("first").alias("keeper")), "component")
 
 

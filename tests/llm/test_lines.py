@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from raceline.llm.line_similarity import BLOCKS, fingerprints, within_edits
+from raceline.llm.line_similarity import fingerprints, within_edits
+from raceline.llm.line_tiles import tile_links
 from raceline.llm.lines import LineMatching, dedup_lines
 from tests.llm.corpus import CLASHING_NAMES, components, documents, prose, words
 from tests.support import assert_same_rows
@@ -35,13 +36,11 @@ def normal_form(line):
 def brute_force(rows, matching):
     """Compare all pairs of lines, then walk through the corpus in order."""
     forms = sorted({normal_form(line) for _, text in rows for line in text.split("\n")} - {""})
-    hashed = signatures(forms, matching.block_bits).tolist()
 
     def linked(i, j):
-        differing = [(a ^ b).bit_count() for a, b in zip(hashed[i], hashed[j])]
-        close = 0 in differing and sum(differing) <= matching.max_differing * BLOCKS * matching.block_bits
-        longer = max(len(forms[i]), len(forms[j]))
-        return close and 100 * levenshtein(forms[i], forms[j]) <= (100 - matching.percent) * longer
+        shorter, longer = sorted([len(forms[i]), len(forms[j])])
+        allowed = (100 - matching.percent) * longer
+        return 100 * (longer - shorter) <= allowed and 100 * levenshtein(forms[i], forms[j]) <= allowed
 
     links = [pair for pair in combinations(range(len(forms)), 2) if linked(*pair)]
     group_of, seen, result = dict(zip(forms, components(len(forms), links))), set(), []
@@ -71,6 +70,51 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     assert_same_rows(result.collect(), brute_force(rows, matching))
 
 
+def mistyped(source, line, edits, letters="xyzé語"):
+    """The line with random letters replaced, inserted and dropped, made up for the tests."""
+    for _ in range(edits):
+        at, (dropped, added) = source.randrange(len(line) + 1), source.choice([(1, 1), (0, 1), (1, 0)])
+        line = line[:at] + source.choice(letters) * added + line[at + dropped :]
+    return line or letters[0]
+
+
+def test_edits_all_over_a_line_are_found_across_bands(spark, monkeypatch):
+    monkeypatch.setattr("raceline.llm.lines.BAND_LETTERS", 1_000)
+    source = random.Random(5)
+    lines = [prose(("spread", number), 40)[:length] for number, length in enumerate([60] * 12 + [45, 70, 100, 160])]
+    lines += [mistyped(source, line, len(line) // share) for line in lines for share in (7, 5, 3)]
+    rows = list(enumerate(lines))
+    result = dedup_lines(documents(spark, rows)).select("doc_id", "text", "n_removed")
+    assert_same_rows(result.collect(), brute_force(rows, LineMatching()))
+
+
+def tile_groups(lines, percent=80):
+    columns = {"line": lines, "length": list(map(len, lines)), "component": range(len(lines)), "band": [0] * len(lines)}
+    return components(len(lines), zip(*tile_links(percent, pa.table(columns)).to_pydict().values()))
+
+
+@pytest.mark.parametrize("percent", [0, 50, 80, 90, 100])
+def test_a_tile_finds_the_groups_of_comparing_all_pairs(percent):
+    source = random.Random(percent)
+    lines = ["".join(source.choices("abé 語", k=source.randint(1, 30))) for _ in range(40)]
+    lines += [mistyped(source, line, len(line) // share) for line in lines for share in (8, 4, 2)]
+    pairs = combinations(enumerate(lines), 2)
+    links = [(i, j) for (i, a), (j, b) in pairs if 100 * levenshtein(a, b) <= (100 - percent) * max(len(a), len(b))]
+    assert tile_groups(lines, percent) == components(len(lines), links)
+
+
+@pytest.mark.parametrize("length", [5, 10, 65, 125, 130, 640, 2_500])
+def test_a_tile_links_lines_right_up_to_the_threshold(length):
+    # Made-up damage that moves or spoils as many pieces of the line as the allowed edits can.
+    line, allowed = prose(length, length)[:length], length // 5
+    spoiled = "".join("#" if place % 5 == 2 else letter for place, letter in enumerate(line))
+    half = allowed // 2
+    for alike in (spoiled, line[allowed:], line[:-allowed], line[half:] + "#" * half, ("#" * half + line)[:length]):
+        assert tile_groups([line, alike]) == tile_groups([alike, line]) == [0, 0]
+    for unlike in ("#" + spoiled[1:], line[allowed + 1 :]):
+        assert tile_groups([line, unlike]) == [0, 1]
+
+
 def test_hand_worked_and_awkward_rows(spark):
     banner, long = "Subscribe to our weekly newsletter for more stories.", prose("long", 20_000)
     cases = [
