@@ -36,7 +36,7 @@ def normal_words(lines: pa.Array) -> Words:
     return split_words(pc.utf8_lower(lines), BETWEEN_PUNCTUATION)
 
 
-def fingerprints(block_bits: int, percent: int, texts: pa.Array) -> dict:
+def fingerprints(block_bits: int, texts: pa.Array) -> dict:
     """For every line that has words: its `position`, a 128-bit `digest` of its normal form and its `signature`."""
     lines = pc.split_pattern(texts.fill_null(""), "\n")
     line_counts = pc.list_value_length(lines).to_numpy()
@@ -50,7 +50,7 @@ def fingerprints(block_bits: int, percent: int, texts: pa.Array) -> dict:
     fields = {
         "position": pa.array(ranges(0, line_counts)[worded], pa.int32()),
         "digest": byte_strings(digests.tobytes(), 16 * np.arange(count + 1)).cast(pa.binary()),
-        "signature": lists(BLOCKS * np.arange(count + 1), _simhash(words, block_bits, percent).ravel()),
+        "signature": lists(BLOCKS * np.arange(count + 1), _simhash(words, block_bits).ravel()),
     }
     records = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return {"lines": lists(offsets_of(worded)[offsets_of(line_counts)], records)}
@@ -103,13 +103,13 @@ def _edit_distance(pattern: str, text: str) -> int:
     return len(text) + up.bit_count() - down.bit_count()
 
 
-def _simhash(words: Words, block_bits: int, percent: int) -> np.ndarray:
+def _simhash(words: Words, block_bits: int) -> np.ndarray:
     """A row of `BLOCKS` numbers per line, each bit of which is the majority vote of the line's distinct words.
 
     A long word votes with each of its pieces, so that the distance between signatures follows the edit distance.
     """
     n_lines = len(words.offsets) - 1
-    line, word, eighth = _distinct_words(words, percent)
+    line, word, eighth = _distinct_words(words)
     piece_hashes, piece_offsets = _pieces(words.vocabulary)
     n_pieces = np.diff(piece_offsets)[word]
     voters = piece_hashes[ranges(piece_offsets[word], n_pieces)]
@@ -138,18 +138,18 @@ def _simhash(words: Words, block_bits: int, percent: int) -> np.ndarray:
     return signatures.view(np.int64)[:, :, 0]
 
 
-def _distinct_words(words: Words, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The line and id of each line's distinct words, and the block in which they have no vote, or `BLOCKS` for none.
 
     One changed word flips so many bits of a short line's SimHash that no block would survive. So the words of the
     line's j-th eighth have no vote in block j, which then stays as it was whatever happens there. An eighth longer than
-    the allowed edits does vote, or else all lines of one template would share a bucket without being alike.
+    the rest of its line does vote, since a block without it would say little about the line.
     """
     counts, line = np.diff(words.offsets), owners(words.offsets)
     eighth = ranges(0, counts) * BLOCKS // counts[line]
     spaced = pc.binary_length(words.vocabulary).to_numpy()[words.ids] + 1
     lengths = np.bincount(line * BLOCKS + eighth, spaced, len(counts) * BLOCKS).reshape(-1, BLOCKS)
-    replaceable = 100 * (lengths - 1) <= (100 - percent) * (lengths.sum(axis=1, keepdims=True) - 1)
+    replaceable = 2 * lengths <= lengths.sum(axis=1, keepdims=True)
 
     ordered = np.sort(line << 34 | words.ids.astype(np.int64) << 3 | eighth)
     is_first = run_starts(ordered >> 3)

@@ -25,7 +25,7 @@ def levenshtein(first, second):
 
 
 def signatures(lines, block_bits=32):
-    found = fingerprints(block_bits, 80, pa.array(lines))["lines"].flatten()
+    found = fingerprints(block_bits, pa.array(lines))["lines"].flatten()
     return np.array(found.field("signature").to_pylist())
 
 
@@ -88,6 +88,18 @@ def test_edits_all_over_a_line_are_found_across_bands(spark, monkeypatch):
     assert_same_rows(result.collect(), brute_force(rows, LineMatching()))
 
 
+def test_one_typo_is_found_in_short_unspaced_and_template_lines(spark):
+    # The lines, request ids and typos are made up for the test.
+    source = random.Random(6)
+    lines = [prose(("short", number), 2 + number % 6) for number in range(30)]
+    lines += ["".join(words(("unspaced", count), count)) for count in range(2, 12)]
+    lines += ["".join(chr(source.randrange(0x4E00, 0x9FFF)) for _ in range(length)) for length in (5, 12, 40)]
+    lines += [f"request {source.getrandbits(160):040x} was served from the cache" for _ in range(200)]
+    rows = list(enumerate(lines + [mistyped(source, line, 1) for line in lines]))
+    result = dedup_lines(documents(spark, rows)).where("n_removed = 0").select("doc_id", "text")
+    assert_same_rows(result.collect(), rows[: len(lines)])
+
+
 def tile_groups(lines, percent=80):
     columns = {"line": lines, "length": list(map(len, lines)), "component": range(len(lines)), "band": [0] * len(lines)}
     return components(len(lines), zip(*tile_links(percent, pa.table(columns)).to_pydict().values()))
@@ -141,13 +153,13 @@ def test_an_empty_table(spark):
 
 
 def test_texts_without_words_have_no_fingerprints():
-    assert fingerprints(32, 80, pa.array([None, "", "--\n\n"], pa.string()))["lines"].to_pylist() == [[], [], []]
+    assert fingerprints(32, pa.array([None, "", "--\n\n"], pa.string()))["lines"].to_pylist() == [[], [], []]
 
 
 @pytest.mark.parametrize("block_bits", [32, 40, 64])
 def test_one_changed_word_leaves_a_block_and_unrelated_lines_differ_in_half_their_bits(block_bits):
     lengths = [*range(5, 40), 300, 1000]
-    originals = [[word.encode().hex()[:6] for word in words(length, length)] for length in lengths]
+    originals = [words(length, length) for length in lengths]
     changed = [[*line[: len(line) // 3], "other", *line[len(line) // 3 + 1 :]] for line in originals]
     before, after = (signatures([" ".join(line) for line in lines], block_bits) for lines in (originals, changed))
     assert (before == after).any(axis=1).all()
