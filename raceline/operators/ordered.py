@@ -18,7 +18,8 @@ from raceline.session import small_table
 from raceline.sources.storage import materialize
 
 MIN_SLICE_ROWS = 5_000
-MAX_SLICE_ROWS = 4_000_000
+# The sort and each window of a scan hold a whole slice at the same time, and spill it if it does not fit.
+MAX_SLICE_ROWS = 200_000
 # Bounds the cut points held in the plan and the summary rows that are broadcast.
 MAX_SLICES = 16_384
 PROBES_PER_SLICE = 32

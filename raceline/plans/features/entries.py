@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raceline.functions.cells import lap_millis, position, unmarked
-from raceline.operators.keyed import first_per_key, join_all_matches, per_key
+from raceline.operators.keyed import HOT_ROWS, first_per_key, is_hot, join_all_matches, join_first_match, per_key
 from raceline.operators.ordered import Ordering, number_rows
 from raceline.plans.ingest.calendar import in_era
 from raceline.plans.weather.matching import with_stored_weather, with_weather, write_weather_table
@@ -20,6 +20,7 @@ ENTRY_ORDER = ["season", "race_name", "race_id", "result_id"]
 
 SESSIONS = ("q1", "q2", "q3")
 LAPS = tuple(f"{session}_ms" for session in SESSIONS)
+RESULT_COLUMNS = ("result_id", *ENTRY_KEY, "grid", "finish")
 RACE_COLUMNS = ("series_id", "season", "round_no", "race_name", "race_date")
 
 
@@ -57,14 +58,22 @@ def join_entries(tables: Tables, races: DataFrame, laps: DataFrame) -> DataFrame
     The races bring their weather along, so the largest table is shuffled by race only once. They come last, so that
     the other joins move narrow rows.
     """
-    return (
-        tables.race_results.select("result_id", *ENTRY_KEY, "grid", "finish")
-        .join(laps, ENTRY_KEY, "left")
-        .join(tables.drivers.select("driver_id", "driver_code", "dob"), "driver_id", "left")
-        .join(tables.constructors, "constructor_id", "left")
-        .join(races.select("race_id", *RACE_COLUMNS, *WEATHER_VALUES), "race_id")
-        .withColumns({name: unmarked(F.col(name)) for name in ("finish", "driver_code", "dob")})
-    )
+    timed = tables.race_results.select(*RESULT_COLUMNS).join(laps, ENTRY_KEY, "left")
+    return _with_race(_with_driver_and_car(timed, tables), races)
+
+
+def timed_entries(tables: Tables, races: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """The rows of `join_entries` with the `first_laps`.
+
+    A race of ordinary size meets its results and qualifying rows in one shuffle. Only a race too large for a task
+    takes a shuffle for each lookup, which lets Spark split it.
+    """
+    results, qualifying = tables.race_results, tables.qualifying
+    hot = is_hot(results.select("race_id").union(qualifying.select("race_id")), "race_id", hot_rows)
+    entered = _with_driver_and_car(results.where(~hot).select(*RESULT_COLUMNS), tables)
+    ordinary = join_first_match(entered, timed_laps(qualifying.where(~hot)), ENTRY_KEY, "qualify_id")
+    large = join_entries(tables.replacing(race_results=results.where(hot)), races, first_laps(qualifying.where(hot)))
+    return large.unionByName(_with_race(ordinary, races))
 
 
 def race_entry_table(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -137,3 +146,13 @@ def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(F.greatest(sessions, F.lit(1)) * F.greatest(documents, F.lit(1))).alias("unguarded_rows"),
         )
     )
+
+
+def _with_driver_and_car(results: DataFrame, tables: Tables) -> DataFrame:
+    drivers = tables.drivers.select("driver_id", "driver_code", "dob")
+    return results.join(drivers, "driver_id", "left").join(tables.constructors, "constructor_id", "left")
+
+
+def _with_race(entries: DataFrame, races: DataFrame) -> DataFrame:
+    joined = entries.join(races.select("race_id", *RACE_COLUMNS, *WEATHER_VALUES), "race_id")
+    return joined.withColumns({name: unmarked(F.col(name)) for name in ("finish", "driver_code", "dob")})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from raceline.functions.cells import calendar_date, finite, position
 from raceline.functions.clock import age_in_years
-from raceline.plans.features.entries import ENTRY_KEY, LAPS, entry_ordering, era_results, first_laps, join_entries
+from raceline.plans.features.entries import ENTRY_KEY, LAPS, entry_ordering, era_results, timed_entries
 from raceline.plans.features.fills import fill_gaps
 from raceline.plans.ingest.calendar import in_era
 from raceline.plans.weather.matching import with_stored_weather, with_weather
@@ -48,7 +48,7 @@ def feature_rows(tables: Tables, races: DataFrame | None = None, weather_dir: st
     """
     races = in_era(tables.races) if races is None else races
     observed = with_stored_weather(races, weather_dir) if weather_dir else with_weather(races, tables.weather_files)
-    entries = clean_entries(join_entries(tables, observed, first_laps(tables.qualifying)))
+    entries = clean_entries(timed_entries(tables, observed))
     filled = fill_gaps(entries, entry_ordering(tables, races))
     return filled.select(*FEATURE_TABLE_COLUMNS, "position_filled", "lap_filled")
 

@@ -51,6 +51,14 @@ def test_a_key_with_most_of_the_rows_is_spread_over_the_slices(spark):
     assert frame["task"].nunique() >= min(spark.sparkContext.defaultParallelism, 8)
 
 
+def test_slices_stay_small_however_few_cores_there_are(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 2)
+    rows = spark.range(3_000_000)
+    ordering = Ordering.balanced(rows, ["id"])
+    sizes = ordering.distribute(ordering.label(rows)).groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] < 400_000
+
+
 def test_text_is_ordered_by_code_point_with_nulls_first(spark):
     teams = [None, "", "Z", "a", "a ", "é", "Ａ", "\U0001f3c1"]
     rows = [(team, row_id) for team in teams for row_id in range(100)]
