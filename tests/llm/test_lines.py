@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from raceline.llm.line_similarity import fingerprints, within_edits
 from raceline.llm.line_tiles import tile_links
 from raceline.llm.lines import LineMatching, dedup_lines
+from raceline.sources.storage import store
 from tests.llm.corpus import CLASHING_NAMES, components, documents, prose, words
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured
 
 
 def levenshtein(first, second):
@@ -88,6 +89,22 @@ def test_edits_all_over_a_line_are_found_across_bands(spark, monkeypatch):
     assert_same_rows(result.collect(), brute_force(rows, LineMatching()))
 
 
+def test_no_step_shuffles_the_wording_more_than_once(spark, monkeypatch, tmp_path):
+    shuffles = {}
+
+    def counted_store(rows, path):
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        moved = re.findall(r"\) Exchange\nInput.*", plan)
+        shuffles[path.rpartition("/")[2]] = sum(bool(re.search(r"\b(text|line|valueSet)#", each)) for each in moved)
+        return store(rows, path)
+
+    monkeypatch.setattr("raceline.llm.frames.store", counted_store)
+    docs = store(documents(spark, [(number, prose(number, 12)) for number in range(20)]), str(tmp_path / "docs"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        dedup_lines(docs)
+    assert shuffles["wording"] == shuffles["bridges-0"] == shuffles["involved"] == 1
+
+
 def test_one_typo_is_found_in_short_unspaced_and_template_lines(spark):
     # The lines, request ids and typos are made up for the test.
     source = random.Random(6)
