@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -144,6 +145,19 @@ def test_a_tile_links_lines_right_up_to_the_threshold(length):
         assert tile_groups([line, unlike]) == [0, 1]
 
 
+@pytest.mark.parametrize(("count", "length", "megabytes"), [(6_000, 320, 60), (2, 20_000, 25)])
+def test_a_tile_holds_one_compact_index_at_a_time(count, length, megabytes):
+    source = random.Random(count)
+    lines = ["".join(source.choices("abcdefghijklmnopqrstuvwxyz", k=length)) for _ in range(count)]
+    tracemalloc.start()
+    try:
+        groups = tile_groups([*lines, lines[-1] + "s"])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert groups == [*range(count), count - 1] and peak < megabytes * 1e6
+
+
 def test_hand_worked_and_awkward_rows(spark):
     banner, long = "Subscribe to our weekly newsletter for more stories.", prose("long", 20_000)
     cases = [
