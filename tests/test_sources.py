@@ -10,7 +10,7 @@ import pytest
 from raceline.plans.ingest.raw_tables import load_table, raw_tables_load, typed_tables
 from raceline.session import small_table
 from raceline.sources.csv_files import HeaderError, read_csv, read_csv_text, write_csv
-from raceline.sources.landing import LANDED_SCHEMA, LandingStore
+from raceline.sources.landing import LANDED_SCHEMA, LandingStore, read_landing_folders
 from raceline.sources.storage import materialize, scratch_folder, shared_folder, store
 from raceline.sources.tables import Tables
 from raceline.sources.versioned import KeyedTable, SortedLog
@@ -21,6 +21,17 @@ AWKWARD_TEXT = [None, "", " ", " a ", '"', '""', 'a,"b"', "\\", "\\N", '\\"', "#
 AWKWARD_TEXT += ["a\nb", "a\rb", "a\r\nb", "\n", "\ta\0b", "\ufeffa"]
 
 
+def test_many_small_documents_are_read_by_a_few_tasks_per_core(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    documents = [(f"{number}.json", f"[{number}]") for number in range(10 * cores)]
+    for name, body in documents:
+        (tmp_path / name).write_text(body)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        landed = read_landing_folders(spark, str(tmp_path)).select("file_name", "body")
+        assert cores <= landed.rdd.getNumPartitions() <= 4 * cores
+        assert_same_rows(landed.collect(), documents)
+
+
 def test_csv_keeps_every_text_and_digit(spark, tmp_path):
     numbers = [None, 0.1 + 0.2, 1e-300, math.inf, -math.inf]
     rows = [(text, number, len(text or "")) for text in AWKWARD_TEXT for number in numbers]
