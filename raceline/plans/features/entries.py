@@ -69,9 +69,10 @@ def timed_entries(tables: Tables, races: DataFrame, hot_rows: int = HOT_ROWS) ->
     takes a shuffle for each lookup, which lets Spark split it.
     """
     results, qualifying = tables.race_results, tables.qualifying
-    hot = is_hot(results.select("race_id").union(qualifying.select("race_id")), "race_id", hot_rows)
+    race_ids = results.select("race_id").union(qualifying.select("race_id"))
+    hot = is_hot(race_ids, "race_id", hot_rows)
     entered = _with_driver_and_car(results.where(~hot).select(*RESULT_COLUMNS), tables)
-    ordinary = join_first_match(entered, timed_laps(qualifying.where(~hot)), ENTRY_KEY, "qualify_id")
+    ordinary = join_first_match(entered, timed_laps(qualifying.where(~hot)), ENTRY_KEY, "qualify_id", race_ids.count())
     large = join_entries(tables.replacing(race_results=results.where(hot)), races, first_laps(qualifying.where(hot)))
     return large.unionByName(_with_race(ordinary, races))
 
