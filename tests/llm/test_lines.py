@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from raceline.llm.line_similarity import fingerprints, within_edits
 from raceline.llm.line_tiles import tile_links
-from raceline.llm.lines import LineMatching, dedup_lines
+from raceline.llm.lines import LineMatching, _wording, dedup_lines
 from raceline.sources.storage import store
 from tests.llm.corpus import CLASHING_NAMES, components, documents, prose, words
 from tests.support import assert_same_rows, configured
@@ -210,3 +210,15 @@ def test_unlike_lines_of_one_template_hardly_ever_share_a_bucket():
 def test_the_edit_distance_is_exact(first, second):
     distance = levenshtein(first, second)
     assert within_edits(first, second, distance) and not within_edits(first, second, distance - 1)
+
+
+def test_only_documents_with_a_line_in_a_shared_bucket_are_fetched_for_the_first_links(spark, monkeypatch):
+    def counted_wording(lines, texts):
+        fetched.append(texts.count())
+        return _wording(lines, texts)
+
+    fetched, rows = [], [(number, prose(number, 40)) for number in range(50)]
+    rows.append((50, rows[0][1][:-1] + "0"))
+    monkeypatch.setattr("raceline.llm.lines._wording", counted_wording)
+    assert [row.doc_id for row in dedup_lines(documents(spark, rows)).where("n_removed > 0").collect()] == [50]
+    assert 2 <= fetched[0] < 10 and fetched[1] == len(rows)
