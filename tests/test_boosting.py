@@ -1,5 +1,6 @@
 """Boosted trees against a recursive greedy booster, and on held-out rows."""
 
+import gc
 from dataclasses import replace
 from unittest.mock import Mock
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from raceline.learning import boosting
 from raceline.learning.boosting import Boosting, choose_bins, fit_boosted
 from raceline.learning.features import NUMBERS
-from raceline.learning.passes import run_pass
+from raceline.learning.passes import run_pass, to_blocks
 from raceline.learning.training import training_set
 from raceline.learning.trees import Tree, loss_slopes, slope_histogram
 from raceline.operators.podium import CLASS_CHANCES
@@ -172,3 +173,9 @@ def test_rows_reach_the_same_leaves_in_large_and_small_blocks(kind):
         expected = 2 * expected + ((held < low[expected]) | (held > high[expected]))
     for count in (20_000, 100, 0):
         np.testing.assert_array_equal(Tree(tuple(levels)).route(bins[:, :count]), expected[:count])
+
+
+def test_a_worker_has_few_objects_to_search_for_garbage_after_a_pass(spark):
+    blocks = to_blocks(spark.range(1, numPartitions=1), lambda batches: [(len(batch),) for batch in batches])
+    (searched,) = run_pass(blocks, 1, 1, lambda block: [(0, np.array([len(gc.get_objects())]))], cells=1)[0]
+    assert searched < 35_000
