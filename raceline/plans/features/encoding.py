@@ -12,7 +12,7 @@ from raceline.operators.ordered import Ordering, number_rows
 from raceline.plans.features.table import category_rows, feature_rows
 from raceline.session import small_table
 from raceline.settings import VALIDATION_SEASON
-from raceline.sources.storage import materialize, output_folder, store, writer
+from raceline.sources.storage import materialize, output_folder, store, store_in_folders
 from raceline.sources.tables import Tables
 
 SET_COLUMNS = (
@@ -66,8 +66,7 @@ class ModellingSets:
         store(self.vocabulary, f"{output_dir}/vocabulary")
         store(self.feature_names.orderBy("slot"), f"{output_dir}/feature_names")
         rows = self.rows.select(*SET_COLUMNS, F.lit(self.feature_count).alias("feature_count"), *UNENCODED_COLUMNS)
-        writer(rows).mode("overwrite").partitionBy("split").parquet(f"{output_dir}/sets")
-        return rows.sparkSession.read.schema(rows.schema).parquet(f"{output_dir}/sets").select(*rows.columns)
+        return store_in_folders(rows, f"{output_dir}/sets", "split", len((TRAIN, VALIDATION, LATER)))
 
     @property
     def train(self) -> DataFrame:
