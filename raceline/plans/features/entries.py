@@ -1,5 +1,7 @@
 """Race entries: each result joined with its race, car, driver, qualifying laps and weather."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +31,9 @@ def era_results(results: DataFrame, races: DataFrame) -> DataFrame:
     return results.join(in_era(races), "race_id")
 
 
-def entry_ordering(tables: Tables, races: DataFrame | None = None) -> Ordering:
-    """`ENTRY_ORDER`, cut so that the results of the given races, by default the era's, are shared evenly."""
-    races = in_era(tables.races) if races is None else races
+def entry_ordering(tables: Tables) -> Ordering:
+    """`ENTRY_ORDER`, cut so that the results of the era's races are shared evenly."""
+    races = in_era(tables.races)
     return Ordering.balanced(tables.race_results, ENTRY_ORDER, lambda probes: probes.join(races, "race_id"))
 
 
@@ -62,11 +64,18 @@ def join_entries(tables: Tables, races: DataFrame, laps: DataFrame) -> DataFrame
     return _with_race(_with_driver_and_car(timed, tables), races)
 
 
-def timed_entries(tables: Tables, races: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+def timed_entries(
+    tables: Tables,
+    races: DataFrame,
+    hot_rows: int = HOT_ROWS,
+    per_race: Callable[[DataFrame], DataFrame] = lambda entries: entries,
+) -> DataFrame:
     """The rows of `join_entries` with the `first_laps`.
 
     A race of ordinary size meets its results and qualifying rows in one shuffle. Only a race too large for a task
     takes a shuffle for each lookup, which lets Spark split it.
+
+    `per_race` may add columns while each ordinary race is whole in its task. In a large race they are null.
     """
     results, qualifying = tables.race_results, tables.qualifying
     race_ids = results.select("race_id").union(qualifying.select("race_id"))
@@ -74,7 +83,7 @@ def timed_entries(tables: Tables, races: DataFrame, hot_rows: int = HOT_ROWS) ->
     entered = _with_driver_and_car(results.where(~hot).select(*RESULT_COLUMNS), tables)
     ordinary = join_first_match(entered, timed_laps(qualifying.where(~hot)), ENTRY_KEY, "qualify_id", race_ids.count())
     large = join_entries(tables.replacing(race_results=results.where(hot)), races, first_laps(qualifying.where(hot)))
-    return large.unionByName(_with_race(ordinary, races))
+    return large.unionByName(per_race(_with_race(ordinary, races)), allowMissingColumns=True)
 
 
 def race_entry_table(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from raceline.functions.cells import position
 from raceline.operators.ordered import Ordering, scan_in_order
 from raceline.plans.features.entries import ENTRY_KEY, ENTRY_ORDER, LAPS, entry_ordering, era_results, first_laps
+from raceline.sources.storage import materialize
 from raceline.sources.tables import Tables
 
 RACE_ORDER = ["race_id", "result_id"]
@@ -28,14 +29,47 @@ def fill_gaps(entries: DataFrame, ordering: Ordering, within: Sequence[str] = ()
 
     `position_filled` and `lap_filled` mark the rows that had no position or first lap of their own.
     """
-    marks = {"position_filled": F.isnull("raw_position"), "lap_filled": F.isnull("q1_ms")}
     return (
         fill_positions(entries, ordering, within, last_lap=F.col("q1_ms"))
-        .withColumns(marks | _laps_from(F.col("last_lap")))
+        .withColumns(_fill_marks() | _laps_from(F.col("last_lap")))
         .drop("raw_position", "last_lap")
     )
 
 
+def carry_in_race(entries: DataFrame) -> DataFrame:
+    """Number each race's joined entries, and add the position and first lap that the race itself can give each."""
+    race = Window.partitionBy("season", "race_id", "race_name").orderBy("result_id")
+    so_far, step = race.rowsBetween(Window.unboundedPreceding, Window.currentRow), F.col("race_step")
+    return entries.withColumn("race_step", F.row_number().over(race)).withColumns(
+        {
+            "next_step": F.lead(step).over(race),
+            "race_position": F.last(position(F.col("finish")) - step, ignorenulls=True).over(so_far) + step,
+            "race_lap": F.last("q1_ms", ignorenulls=True).over(so_far),
+        }
+    )
+
+
+def fill_across_races(entries: DataFrame) -> DataFrame:
+    """The rows of `fill_gaps` in `ENTRY_ORDER`, for entries of which any whole races have had `carry_in_race`.
+
+    A row that its own race has filled is settled, and moves no more. Only the others are scanned in order, along with
+    the last row of each race, which hands its filled values on.
+    """
+    settled = F.isnotnull("race_position") & F.isnotnull("race_lap") & F.isnotnull("next_step")
+    known = {"raw_position": F.coalesce("race_position", "raw_position"), "q1_ms": F.coalesce("race_lap", "q1_ms")}
+    marked = entries.withColumns(_fill_marks() | known | {"settled": settled})
+    stored = materialize(marked.drop("race_position", "race_lap", "next_step"), "entries")
+    rest = stored.where(~F.col("settled"))
+    scanned = fill_positions(rest, Ordering.balanced(rest, [*ENTRY_ORDER, "race_step"]), last_lap=F.col("q1_ms"))
+    return (
+        stored.where("settled")
+        .withColumns({"last_lap": F.col("q1_ms"), "final_position": F.col("raw_position")})
+        .unionByName(scanned)
+        .withColumns(_laps_from(F.col("last_lap")))
+        .drop("raw_position", "last_lap", "race_step", "settled")
+    )
+
+
 def finish_position_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give unclassified cars the positions after the last classified one, and trace each fill to its source row.
 
@@ -95,5 +129,9 @@ def _source_row(value: str) -> Column:
     return F.when(F.col(value).isNotNull(), F.struct(value, "result_id", "race_id"))
 
 
+def _fill_marks() -> dict[str, Column]:
+    return {"position_filled": F.isnull("raw_position"), "lap_filled": F.isnull("q1_ms")}
+
+
 def _laps_from(first_lap: Column) -> dict[str, Column]:
     return {"q1_ms": first_lap, "q2_ms": F.coalesce("q2_ms", first_lap), "q3_ms": F.coalesce("q3_ms", first_lap)}

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from raceline.functions.cells import calendar_date, finite, position
 from raceline.functions.clock import age_in_years
-from raceline.plans.features.entries import ENTRY_KEY, LAPS, entry_ordering, era_results, timed_entries
-from raceline.plans.features.fills import fill_gaps
+from raceline.plans.features.entries import ENTRY_KEY, LAPS, era_results, timed_entries
+from raceline.plans.features.fills import carry_in_race, fill_across_races
 from raceline.plans.ingest.calendar import in_era
 from raceline.plans.weather.matching import with_stored_weather, with_weather
 from raceline.sources.storage import output_folder, store
@@ -48,8 +48,7 @@ def feature_rows(tables: Tables, races: DataFrame | None = None, weather_dir: st
     """
     races = in_era(tables.races) if races is None else races
     observed = with_stored_weather(races, weather_dir) if weather_dir else with_weather(races, tables.weather_files)
-    entries = clean_entries(timed_entries(tables, observed))
-    filled = fill_gaps(entries, entry_ordering(tables, races))
+    filled = fill_across_races(clean_entries(timed_entries(tables, observed, per_race=carry_in_race)))
     return filled.select(*FEATURE_TABLE_COLUMNS, "position_filled", "lap_filled")
 
 
@@ -63,7 +62,7 @@ def category_rows(tables: Tables) -> DataFrame:
 
 
 def write_feature_table(features: DataFrame, output_dir: str) -> DataFrame:
-    """Store the table as `features`. Its files follow the seasons, so a season filter skips most of them."""
+    """Store the table as `features`. Its rows lie in long runs of one season, which a season filter can skip."""
     return store(features.select(*FEATURE_TABLE_COLUMNS), f"{output_dir}/features")
 
 
