@@ -4,13 +4,14 @@ Every version of the table is stored with a manifest: a digest of its input rows
 Comparing manifests shows what is new, whatever time it is stamped with, and tells a repeated refresh from a later one.
 """
 
+import math
 from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raceline.operators.keyed import distinct_keys, join_apart
+from raceline.operators.keyed import distinct_keys, sift
 from raceline.plans.features.entries import LAPS
 from raceline.plans.features.table import FEATURE_TABLE_COLUMNS, feature_rows
 from raceline.plans.ingest.calendar import in_era
@@ -23,6 +24,8 @@ from raceline.sources.versioned import BatchLog, KeyedTable
 
 DEFAULT_CUTOFF = datetime(2022, 7, 1)
 ARRIVAL_COLUMNS = {"race_results": "posted_at", "qualifying": "posted_at", "weather_files": "landed_at"}
+# A task sorts this many feature rows and their stored versions in memory. With more, it would spill them to disk.
+MAX_COMPARED_ROWS = 500_000
 
 MANIFEST_SCHEMA = "table_name string, day date, row_count bigint, digest bigint"
 STORED_SCHEMA = (
@@ -60,19 +63,23 @@ def refresh(table: KeyedTable, tables: Tables, days: DataFrame, version: int) ->
         *(F.max(F.when(~F.col(mark), season)) for mark in ("position_filled", "lap_filled"))
     )
     races = tables.races.where(season >= min(anchor or FIRST_SEASON for anchor in anchors.first()))
-    recent = tables.replacing(qualifying=join_apart(tables.qualifying, races, ["race_id"], "left_semi"))
+    recent = tables.replacing(
+        race_results=sift(tables.race_results, races, "race_id"), qualifying=sift(tables.qualifying, races, "race_id")
+    )
 
     def whole(columns) -> Column:
         return F.struct(*columns)
 
+    rebuilt = feature_rows(recent, races).where(season >= touched)
     before = stored.where(season >= touched).select("result_id", whole(stored.columns).alias("before"))
+    tasks = math.ceil(rebuilt.count() / MAX_COMPARED_ROWS)
+    if tasks > int(tables.spark.conf.get("spark.sql.shuffle.partitions")):
+        rebuilt, before = (side.repartition(tasks, "result_id") for side in (rebuilt, before))
     published_before = whole(F.col("before")[name].alias(name) for name in FEATURE_TABLE_COLUMNS)
     # A row whose fill marks alone differ is stored, but has no change to report.
     kind = F.when(F.isnull("before"), "insert").when(published_before != whole(FEATURE_TABLE_COLUMNS), "update")
     changes = materialize(
-        feature_rows(recent, races)
-        .where(season >= touched)
-        .join(before, "result_id", "left")
+        rebuilt.join(before, "result_id", "left")
         .where(~F.col("before").eqNullSafe(whole(stored.columns)))
         .select(*stored.columns, kind.alias("change_kind")),
         "feature-changes",
