@@ -55,13 +55,13 @@ def forecast_per_series(sets: ModellingSets, recipe: Recipe, hot_rows: int = HOT
     """
     learn = (F.col("split") == TRAIN) & F.col("label").isNotNull()
     used = sets.rows.where(learn | (F.col("split") == VALIDATION)).withColumn("learn", learn)
-    large = (F.count("*") > hot_rows).alias("large")
-    sizes = per_key(used, ["series_id"], F.count_if("learn").alias("train_rows"), large)
-    series = materialize(sizes.where(F.col("train_rows") > 0), "series")
+    sizes = per_key(used, ["series_id"], F.count_if("learn").alias("train_rows"), F.count("*").alias("size"))
+    series = materialize(sizes.where(F.col("train_rows") > 0).withColumn("large", F.col("size") > hot_rows), "series")
     keep = [*PLACING_COLUMNS, "series_id", "train_rows"]
 
-    ordinary = join_apart(used, series.where(~F.col("large")), ["series_id"])
-    forecasts = forecast_by_group(ordinary, "series_id", recipe, keep)
+    ordinary = series.where(~F.col("large"))
+    total_rows = ordinary.agg(F.sum("size")).first()[0] or 0
+    forecasts = forecast_by_group(join_apart(used, ordinary, ["series_id"]), "series_id", recipe, keep, total_rows)
     if series.where("large").isEmpty():
         return forecasts
     shared = join_apart(used, series.where("large"), ["series_id"])
