@@ -9,7 +9,7 @@ from raceline.functions.labels import LATER
 from raceline.learning.classifiers import Multinomial, PodiumModel, fit_classifiers
 from raceline.learning.evaluation import PLACING_COLUMNS, place
 from raceline.learning.training import training_set
-from raceline.operators.keyed import join_apart
+from raceline.operators.keyed import join_apart, sift
 from raceline.operators.ordered import Ordering, number_rows
 from raceline.operators.podium import PLACE_CHANCES, assign_podium
 from raceline.plans.features.encoding import ModellingSets
@@ -58,7 +58,8 @@ def upcoming_features(tables: Tables, run_date: date) -> DataFrame:
     raced = tables.race_results.select("race_id").distinct()
     planned = tables.races.where(F.col("race_date") >= run_date)
     races = materialize(planned.join(raced, "race_id", "left_anti"), "upcoming")
-    qualifying = join_apart(tables.qualifying, races, ["race_id"], "left_semi")
+    likely = sift(tables.qualifying, races, "race_id")
+    qualifying = materialize(join_apart(likely, races, ["race_id"], "left_semi"), "upcoming-laps")
     sortable = {lap: F.coalesce(F.col(lap).cast("int"), F.lit(_NO_TIME)) for lap in LAPS}
     qualified = materialize(first_laps(qualifying).withColumns(sortable), "qualified")
     grid_order = Ordering.balanced(qualified, ["race_id", *reversed(LAPS), "qualify_id"])

@@ -1,5 +1,7 @@
 """The model jobs: sound probabilities, podiums by the rule, and skill on seasons that they did not learn from."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -14,6 +16,7 @@ from raceline.plans.models.serving import upcoming_features
 from raceline.settings import SNAPSHOT_DATE
 from raceline.sources.tables import Tables
 from tests import brute_force
+from tests.odd_tables import UPCOMING_RACE
 from tests.support import assert_same_rows, csv_rows, database, side_by_side, sql_frame
 
 # The jobs that place entries, and the splits whose rows they return.
@@ -175,3 +178,15 @@ def test_a_forest_repeats_itself_whatever_the_order_of_the_rows_and_the_size_of_
             models = fit_classifiers(training, [Forest(features_per_split="sqrt", trees=5, depth=3)])
         forecasts.append(models.forecast(odd_sets.validation, ["result_id"]).collect())
     assert_same_rows(*forecasts)
+
+
+def test_upcoming_entries_are_built_without_returning_to_all_qualifying_rows(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("raceline.plans.models.serving.feature_rows", build := Mock())
+    tables = Tables(spark, odd_dir)
+    upcoming_features(tables, SNAPSHOT_DATE)
+    narrowed, races = build.call_args.args
+    upcoming = {row.race_id for row in races.collect()}
+    assert UPCOMING_RACE in upcoming
+    expected = [row for row in tables.qualifying.collect() if row.race_id in upcoming]
+    assert_same_rows(narrowed.qualifying.select(*tables.qualifying.columns).collect(), expected)
+    assert not set(narrowed.qualifying.inputFiles()) & set(tables.qualifying.inputFiles())
