@@ -1,6 +1,7 @@
 """Boosted trees against a recursive greedy booster, and on held-out rows."""
 
 import gc
+import tracemalloc
 from dataclasses import replace
 from unittest.mock import Mock
 
@@ -16,6 +17,8 @@ from raceline.learning.passes import run_pass, to_blocks
 from raceline.learning.training import training_set
 from raceline.learning.trees import Tree, loss_slopes, slope_histogram
 from raceline.operators.podium import CLASS_CHANCES
+from raceline.operators.quantiles import exact_quantiles
+from raceline.session import run_together
 from raceline.sources.storage import exists
 from tests import brute_force
 from tests.support import with_many_constructors
@@ -179,3 +182,26 @@ def test_a_worker_has_few_objects_to_search_for_garbage_after_a_pass(spark):
     blocks = to_blocks(spark.range(1, numPartitions=1), lambda batches: [(len(batch),) for batch in batches])
     (searched,) = run_pass(blocks, 1, 1, lambda block: [(0, np.array([len(gc.get_objects())]))], cells=1)[0]
     assert searched < 35_000
+
+
+def test_learners_side_by_side_share_one_search_for_the_bins(spark, odd_sets, monkeypatch):
+    monkeypatch.setattr("raceline.learning.training.exact_quantiles", search := Mock(wraps=exact_quantiles))
+    with training_set(odd_sets.train, odd_sets.space) as training:
+        one, other = run_together(spark, [lambda: choose_bins(training)] * 2)
+        assert search.call_count == 1 and one.widths == other.widths
+        assert choose_bins(replace(training, rows=training.rows.where("grid = 1"))).widths != one.widths
+
+
+def test_slopes_are_rounded_to_grains_without_copies():
+    source = np.random.default_rng(4)
+    margins, labels = source.normal(0, 6, (4, 50_000)), source.integers(0, 4, 50_000, np.int8)
+    tracemalloc.start()
+    try:
+        slopes = loss_slopes(margins, labels)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    predicted = brute_force.softmax(margins.T).T
+    plain = np.vstack([predicted - np.eye(4)[labels].T, 2 * predicted * (1 - predicted)])
+    np.testing.assert_array_equal(slopes, np.rint(plain * 2**16) / 2**16)
+    assert peak < 1.5 * slopes.nbytes
