@@ -43,7 +43,7 @@ def publish_from_stored_model(model_dir: str, features: DataFrame, path: str) ->
 
 def saved_model_later_seasons(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Train on the train and validation seasons, store the `model`, load it afresh and predict all later seasons."""
-    sets, folder = ModellingSets.build(spark, data_dir), output_folder(spark, output_dir)
+    sets, folder = ModellingSets.build(spark, data_dir, keep=PLACING_COLUMNS), output_folder(spark, output_dir)
     is_later = F.col("split") == LATER
     fit_serving_model(sets, sets.rows.where(~is_later)).save(f"{folder}/model")
     return publish_from_stored_model(f"{folder}/model", sets.features.where(is_later), f"{folder}/later_predictions")
