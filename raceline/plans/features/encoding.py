@@ -195,4 +195,5 @@ def widen(sets: ModellingSets) -> DataFrame:
 
 def one_hot_wide_table(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the encoded table as `wide_features`, with one named 0/1 column per category, for tools that need it so."""
-    return store(widen(ModellingSets.build(spark, data_dir)), f"{output_folder(spark, output_dir)}/wide_features")
+    sets = ModellingSets.build(spark, data_dir, keep=["result_id", "driver_code"])
+    return store(widen(sets), f"{output_folder(spark, output_dir)}/wide_features")
