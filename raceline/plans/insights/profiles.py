@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from raceline.functions.cells import position
 from raceline.functions.labels import podium_label, split_of
-from raceline.learning.features import NUMBERS
+from raceline.learning.features import NUMBERS, SLOT_COLUMNS
 from raceline.plans.features.entries import ENTRY_ORDER, entry_ordering, era_results
 from raceline.plans.features.fills import fill_positions
-from raceline.plans.features.table import feature_rows
+from raceline.plans.features.table import IDENTIFIERS, feature_rows
 from raceline.sources.tables import Tables
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -50,7 +50,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     by_percent = F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), "estimates")).alias("pct", "estimate")
     return (
-        feature_rows(Tables(spark, data_dir))
+        feature_rows(Tables(spark, data_dir), unread=[*IDENTIFIERS, *SLOT_COLUMNS])
         .groupBy("season")
         .agg(F.array(*sketched).alias("features"))
         .select("season", F.inline("features"))
